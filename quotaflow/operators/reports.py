@@ -13,9 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotaflow.functions import exact_sum, finite_or_null, nan_to_null, sum0
+from quotaflow.functions import finite_or_null, nan_to_null, sum0
 from quotaflow.operators.commission import principal_of
 from quotaflow.policy import Policy
+from quotaflow.session import checkpoint_dir
 
 
 def quarter_of(month: Column) -> Column:
@@ -53,7 +54,7 @@ def rep_directory(reps: DataFrame, leaders: bool = True, unit: str | None = None
     return (
         r.groupBy(F.col("name").alias("rep"))
         .agg(F.max_by(F.struct(*cols), "rep_id").alias("r"))
-        .select("rep", *[F.col(f"r.{c}").alias(c) for c in cols])
+        .select("rep", *[F.col(f"r.{c}").alias("rep_unit" if c == "unit" else c) for c in cols])
     )
 
 
@@ -121,9 +122,9 @@ def threshold_scorecard(ledger: DataFrame, reps: DataFrame, policy: Policy) -> D
 def rep_product_summary(ledger: DataFrame, reps: DataFrame) -> DataFrame:
     """For every rep, product family by month of each quarter at the full line
     amount, over the lines where the rep is any participant."""
-    rows = rows_per_rep(ledger, rep_directory(reps).select("rep", "unit"))
+    rows = rows_per_rep(ledger, rep_directory(reps).select("rep", F.col("rep_unit").alias("_rep_unit")))
     return with_total(
-        rows.groupBy("rep", "unit", "year", quarter_of(F.col("month")).alias("quarter"), "product_family").agg(
+        rows.groupBy("rep", F.col("_rep_unit").alias("unit"), "year", quarter_of(F.col("month")).alias("quarter"), "product_family").agg(
             *quarter_months(F.col("amount"))
         )
     ).select("rep", "unit", "year", "quarter", "product_family", "m1", "m2", "m3", "total")
@@ -217,7 +218,9 @@ def rep_dashboard(ledger: DataFrame, reps: DataFrame, policy: Policy) -> DataFra
     participates, quota pass for gated-unit reps, and the rep's own
     commission in USD and PEN."""
     directory = rep_directory(reps)
-    rows = rows_per_rep(ledger, directory.select("rep", "unit", "quarterly_threshold"))
+    rows = rows_per_rep(
+        ledger, directory.select("rep", "rep_unit", F.col("quarterly_threshold").alias("_rep_quarterly"))
+    )
     own = F.filter("participants", lambda x: x["name"] == F.col("rep"))
     fx = F.coalesce(nan_to_null(F.col("fx_rate")), F.lit(0.0))
     rows = rows.withColumns(
@@ -229,12 +232,14 @@ def rep_dashboard(ledger: DataFrame, reps: DataFrame, policy: Policy) -> DataFra
     out = rows.groupBy("rep", "year", quarter_of(F.col("month")).alias("quarter")).agg(
         sum0(F.col("amount")).alias("sales"),
         sum0(F.when(F.col("product_family") == F.lit(policy.gated_product), F.col("amount"))).alias("gated_sales"),
-        F.first("unit").alias("unit"),
-        F.first("quarterly_threshold").alias("quarterly_threshold"),
+        F.first("rep_unit").alias("rep_unit"),
+        F.first("_rep_quarterly").alias("quarterly_threshold"),
         sum0(F.when(F.col("_c_any"), F.col("_c_usd"))).alias("commission_usd"),
         sum0(F.when(F.col("_c_any"), F.col("_c_pen"))).alias("commission_pen"),
     )
-    passed = F.when(F.col("unit") == F.lit(policy.gated_unit), F.col("gated_sales") > F.col("quarterly_threshold"))
+    passed = F.when(
+        F.col("rep_unit") == F.lit(policy.gated_unit), F.col("gated_sales") > F.col("quarterly_threshold")
+    )
     return out.select(
         "rep", "year", "quarter", "sales", "gated_sales", passed.alias("passed"), "commission_usd", "commission_pen"
     )
@@ -272,6 +277,10 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     ranked = df.repartitionByRange(*order).sortWithinPartitions(*order)
     ranked = ranked.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     ranked = ranked.withColumn("_k", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
+    # Partition ids and row numbers must come from one materialisation: the
+    # counts and the rows below read the same checkpointed data.
+    checkpoint_dir(df.sparkSession)
+    ranked = ranked.checkpoint(eager=True)
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
