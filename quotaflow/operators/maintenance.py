@@ -29,7 +29,7 @@ def validate_edits(edits: DataFrame, ledger: DataFrame, policy: Policy) -> DataF
     known = ledger.select("line_id").join(wanted, "line_id", "left_semi").withColumn("_known", F.lit(True))
     e = edits.join(known, "line_id", "left")
     parts = F.col("participants")
-    names = F.transform(parts, lambda x: x["name"])
+    names = F.filter(F.transform(parts, lambda x: x["name"]), lambda n: n.isNotNull())
     bad_share = F.exists(
         parts, lambda x: x["share"].isNull() | (x["share"] < F.lit(0.0)) | (x["share"] > F.lit(policy.max_share))
     )

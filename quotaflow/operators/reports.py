@@ -27,10 +27,10 @@ def month_in_quarter(month: Column) -> Column:
     return ((month - F.lit(1)) % F.lit(3)) + F.lit(1)
 
 
-def quarter_months(amount: Column, month: Column = F.col("month")) -> list[Column]:
+def quarter_months(amount: Column, month: Column | None = None) -> list[Column]:
     """m1, m2, m3 aggregates: sums of ``amount`` (missing as 0) in the first,
     second and third month of the quarter."""
-    pos = month_in_quarter(month)
+    pos = month_in_quarter(F.col("month") if month is None else month)
     return [sum0(F.when(pos == F.lit(i), amount)).alias(f"m{i}") for i in (1, 2, 3)]
 
 

@@ -444,3 +444,13 @@ def refresh_on_arrival(spark: SparkSession, root: str) -> DataFrame:
     from quotaflow.streaming.refresh import run_refresh_on_arrival
 
     return run_refresh_on_arrival(spark, Tables(spark, root), root, _run_dir(spark, "refresh"), POLICY)
+
+
+def rep_commission_totals_from_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Commission per rep and quarter in USD and PEN, computed on a ledger
+    rebuilt from the raw sources (without writing it)."""
+    from quotaflow.plans.rebuild import ledger_from_report
+
+    t = Tables(spark, root)
+    ledger = ledger_from_report(_report(spark, root).withColumn("src_ord", F.lit(None).cast("bigint")), t.reps, POLICY)
+    return rp.rep_commission_totals(ledger)

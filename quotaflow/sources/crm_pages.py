@@ -36,7 +36,7 @@ def crm_user_directory(user_pages: DataFrame) -> DataFrame:
     the highest page, then the later position in that page."""
     parsed = user_pages.select("page_no", F.from_json("body", schemas.CRM_USER_PAGE_BODY).alias("b"))
     listings = parsed.select("page_no", F.posexplode("b.result").alias("pos", "u")).select(
-        F.col("u.ID").cast("bigint").alias("user_id"),
+        F.col("u.ID").try_cast("bigint").alias("user_id"),
         F.concat(F.col("u.NAME"), F.lit(" "), F.col("u.LAST_NAME")).alias("name"),
         F.struct("page_no", "pos").alias("ord"),
     )
