@@ -102,6 +102,11 @@ def append_run_log(entry: DataFrame, log_root: str) -> None:
     entry.coalesce(1).write.mode("append").parquet(log_root)
 
 
+# Marker of a missing value in the CRM text snapshot, so that a missing value
+# and an empty text stay distinct after a round trip.
+NULL_MARK = "\\N"
+
+
 def write_crm_snapshot(crm: DataFrame, path: str) -> None:
     """Save the newest CRM export as ';'-separated UTF-8 text with a header,
     the layout the CRM itself exports; a run without fresh CRM input reads it
@@ -113,8 +118,7 @@ def write_crm_snapshot(crm: DataFrame, path: str) -> None:
         .option("header", True)
         .option("sep", ";")
         .option("encoding", "UTF-8")
-        .option("emptyValue", "")
-        .option("nullValue", None)
+        .option("nullValue", NULL_MARK)
         .csv(path)
     )
 
@@ -126,6 +130,7 @@ def read_crm_snapshot(spark: SparkSession, path: str) -> DataFrame:
         spark.read.option("header", True)
         .option("sep", ";")
         .option("encoding", "UTF-8")
+        .option("nullValue", NULL_MARK)
         .schema(", ".join(f"`{c}` string" for c in cols))
         .csv(path)
     )
