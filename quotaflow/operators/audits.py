@@ -91,13 +91,30 @@ def credit_note_audit(erp: DataFrame, billing: DataFrame, policy: Policy) -> Dat
     ).withColumn("is_issue", ~F.col("found") | F.coalesce(F.col("residual") > 0, F.lit(False)))
 
 
+def owner_matches():
+    """(rep 1 matches CRM owner 1, rep 2 matches CRM owner 2), ignoring case,
+    accents and surrounding white space; null compares as ''."""
+    return (
+        fold_name(F.col("rep1")) == fold_name(F.col("crm_owner1")),
+        fold_name(F.col("rep2")) == fold_name(F.col("crm_owner2")),
+    )
+
+
+def is_service_line(policy: Policy):
+    return F.coalesce(F.col("product").contains(policy.service_token), F.lit(False))
+
+
+def service_owner_ok(policy: Policy):
+    owner = F.lit(policy.service_owner)
+    return F.col("rep1").eqNullSafe(owner) & F.col("rep2").eqNullSafe(owner)
+
+
 def reconcile_owners(report: DataFrame) -> DataFrame:
     """Report lines with an order reference: the two filled reps beside the
     two CRM owners of the order, compared by position ignoring case, accents
     and surrounding white space (null compares as '')."""
     rows = report.where(F.col("order_ref").isNotNull())
-    m1 = fold_name(F.col("rep1")) == fold_name(F.col("crm_owner1"))
-    m2 = fold_name(F.col("rep2")) == fold_name(F.col("crm_owner2"))
+    m1, m2 = owner_matches()
     return rows.select(
         "line_id", "year", "month", "doc_date", "invoice_no", "order_ref", "rep1", "rep2",
         "crm_owner1", "crm_owner2", m1.alias("rep1_matches"), m2.alias("rep2_matches"),
@@ -108,9 +125,8 @@ def reconcile_owners(report: DataFrame) -> DataFrame:
 def service_owner_audit(report: DataFrame, policy: Policy) -> DataFrame:
     """Service lines; an issue unless both reps are the designated service
     owner (a missing rep is an issue)."""
-    owner = F.lit(policy.service_owner)
-    rows = report.where(F.coalesce(F.col("product").contains(policy.service_token), F.lit(False)))
-    ok = F.col("rep1").eqNullSafe(owner) & F.col("rep2").eqNullSafe(owner)
+    rows = report.where(is_service_line(policy))
+    ok = service_owner_ok(policy)
     return rows.select(
         "line_id", "year", "month", "doc_date", "invoice_no", "product", "order_ref", "rep1", "rep2",
         "leader", (~ok).alias("is_issue"),
@@ -121,6 +137,11 @@ def service_owner_audit(report: DataFrame, policy: Policy) -> DataFrame:
 INCOMPLETE_FIELDS = ("rep1", "rep2", "margin", "order_ref", "product")
 
 
+def field_missing(name: str):
+    """Whether an incomplete-row field is missing on a report line."""
+    return _blank(name)
+
+
 def _blank(name: str):
     c = F.col(name)
     if name == "margin":

@@ -262,16 +262,32 @@ def document_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def inherit_credit_margin(lines: DataFrame, policy: Policy) -> DataFrame:
+def margin_donors(erp_keyed: DataFrame, billing: DataFrame) -> DataFrame:
+    """Raw margin of the last line of every ERP invoice number. The last line
+    of an invoice pairs its last ERP row with its last billing line, so the
+    donor is the raw margin of the invoice's highest-``src_ord`` billing line
+    (null when it has none); invoices absent from the ERP have no lines and
+    so no donor. Computed from the two sources, not from the joined lines."""
+    last_raw = (
+        billing.where(F.col("invoice_no").isNotNull())
+        .groupBy(F.col("invoice_no").alias("_ref"))
+        .agg(F.max_by(nan_to_null(F.col("raw_margin")), "src_ord").alias("_donor_raw"))
+    )
+    invoices = erp_keyed.where(F.col("invoice_no").isNotNull()).select(F.col("invoice_no").alias("_ref")).distinct()
+    return invoices.join(last_raw, "_ref", "left").withColumn("_has_donor", F.lit(True))
+
+
+def inherit_credit_margin(lines: DataFrame, policy: Policy, donors: DataFrame | None = None) -> DataFrame:
     """``raw`` margin per line (NaN as null). A credit note with no margin of
     its own (null or 0) takes the raw margin of the last line of the invoice
     it cancels, when that invoice has lines; one hop only."""
     lines = lines.withColumn("raw", nan_to_null(F.col("raw_margin")))
-    donors = (
-        lines.where(F.col("invoice_no").isNotNull())
-        .groupBy(F.col("invoice_no").alias("_ref"))
-        .agg(F.max_by("raw", "line_ord").alias("_donor_raw"), F.lit(True).alias("_has_donor"))
-    )
+    if donors is None:
+        donors = (
+            lines.where(F.col("invoice_no").isNotNull())
+            .groupBy(F.col("invoice_no").alias("_ref"))
+            .agg(F.max_by("raw", "line_ord").alias("_donor_raw"), F.lit(True).alias("_has_donor"))
+        )
     is_cn = F.col("doc_type") == F.lit(policy.credit_note_type)
     needs = is_cn & (F.col("raw").isNull() | (F.col("raw") == 0))
     joined = lines.join(donors, F.col("ref_invoice_no") == F.col("_ref"), "left")
@@ -307,19 +323,57 @@ def margin_adjusted_lines(erp: DataFrame, billing: DataFrame, policy: Policy) ->
 _BACKFILLED = ("rep1", "rep2", "unit", "leader")
 
 
-def backfill_by_deal(lines: DataFrame) -> DataFrame:
+def _usable(c):
+    return F.col(c).isNotNull() & (F.col(c) != "")
+
+
+def deal_donors(erp_keyed: DataFrame, billing: DataFrame, headers: DataFrame, units: DataFrame) -> DataFrame:
+    """Per deal, the first non-null, non-empty rep 1, rep 2, leader and unit
+    in line order, computed without the document-by-line fan-out.
+
+    Reps and leader come from the order header of each billing line: the
+    first usable value per invoice (lowest billing ``src_ord``) is found on the
+    billing side, then the first per deal over its ERP rows. The unit depends
+    only on the invoice, so it is taken over the deal's ERP rows directly."""
+    per_line = billing.where(F.col("invoice_no").isNotNull()).select(
+        "invoice_no", F.col("src_ord").alias("bill_ord"), "order_ref"
+    ).join(order_header_lookup(headers), "order_ref", "inner")
+    per_invoice = per_line.groupBy("invoice_no").agg(
+        *[
+            F.min_by(F.struct(F.col("bill_ord"), F.col(c).alias("v")), F.when(_usable(c), F.col("bill_ord"))).alias(f"_i_{c}")
+            for c in ("rep1", "rep2", "leader")
+        ]
+    )
+    docs = (
+        erp_keyed.where(F.col("deal").isNotNull())
+        .select("deal", F.col("src_ord").alias("erp_ord"), "invoice_no")
+        .join(per_invoice, "invoice_no", "left")
+        .join(units, "invoice_no", "left")
+    )
+    aggs = [
+        F.min_by(
+            F.col(f"_i_{c}.v"),
+            F.when(F.col(f"_i_{c}.v").isNotNull(), F.struct("erp_ord", F.col(f"_i_{c}.bill_ord"))),
+        ).alias(f"_d_{c}")
+        for c in ("rep1", "rep2", "leader")
+    ]
+    aggs.append(F.min_by(F.col("unit"), F.when(_usable("unit"), F.col("erp_ord"))).alias("_d_unit"))
+    return docs.groupBy(F.col("deal").alias("_deal")).agg(*aggs)
+
+
+def backfill_by_deal(lines: DataFrame, donors: DataFrame | None = None) -> DataFrame:
     """Fill a null rep 1, rep 2, unit or leader from the first non-null,
     non-empty value of that column among the lines of the same deal (in line
     order; the donor may come later). '' is neither a donor nor filled, and a
     null deal matches nothing.
 
-    Aggregating donors per deal and joining them back keeps a hot deal on the
-    partial-aggregation path instead of one window partition."""
-    aggs = [
-        F.min_by(F.col(c), F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.col("line_ord"))).alias(f"_d_{c}")
-        for c in _BACKFILLED
-    ]
-    donors = lines.where(F.col("deal").isNotNull()).groupBy(F.col("deal").alias("_deal")).agg(*aggs)
+    Donors are aggregated per deal and joined back, which keeps a hot deal on
+    the partial-aggregation path instead of one window partition."""
+    if donors is None:
+        aggs = [
+            F.min_by(F.col(c), F.when(_usable(c), F.col("line_ord"))).alias(f"_d_{c}") for c in _BACKFILLED
+        ]
+        donors = lines.where(F.col("deal").isNotNull()).groupBy(F.col("deal").alias("_deal")).agg(*aggs)
     joined = lines.join(donors, F.col("deal") == F.col("_deal"), "left")
     filled = {c: F.coalesce(F.col(c), F.col(f"_d_{c}")) for c in _BACKFILLED}
     was_null = F.array(*[F.col(c).isNull() & F.col(f"_d_{c}").isNotNull() for c in _BACKFILLED])
@@ -337,9 +391,10 @@ def enriched_lines(
     status, deal backfill, shared-deal flag and margin adjustment: the rows of
     the report sheet, in working form."""
     keyed = erp_document_keys(erp, policy)
+    units = business_unit_lookup(crm)
     lines = document_lines(erp, billing, policy)
     lines = lines.join(order_header_lookup(headers), "order_ref", "left")
-    lines = lines.join(business_unit_lookup(crm), "invoice_no", "left")
+    lines = lines.join(units, "invoice_no", "left")
     owners = crm_owner_lookup(crm).select(
         "order_ref", F.col("owner1").alias("crm_owner1"), F.col("owner2").alias("crm_owner2")
     )
@@ -349,8 +404,8 @@ def enriched_lines(
         "status",
         status_label(F.col("credit_note_no"), F.col("doc_type"), F.col("billing_status"), policy),
     )
-    lines = inherit_credit_margin(lines, policy)
-    lines = backfill_by_deal(lines)
+    lines = inherit_credit_margin(lines, policy, margin_donors(keyed, billing))
+    lines = backfill_by_deal(lines, deal_donors(keyed, billing, headers, units))
     lines = lines.withColumn(
         "shared_deal",
         F.when(F.col("rep1") == F.col("rep2"), F.lit("No")).otherwise(F.lit("Si")),

@@ -36,26 +36,30 @@ _RULE_COLS = "sheet string, rule string, meaning string, fixed_by string, fixed_
 
 
 def audit_counts(report: DataFrame, erp: DataFrame, billing: DataFrame, crm: DataFrame, policy: Policy) -> DataFrame:
-    """One row per (rule, issues) from the audits; each audit is a single
-    aggregate over its own rows."""
+    """One row per (rule, issues). The report-line audits are counted in a
+    single pass over the report lines; the source audits in one aggregate each."""
     rec = au.reconcile_amounts(erp, billing, policy).agg(
         F.count_if(F.col("amount_diff") > 0).alias("amount_difference"),
         F.count_if(F.col("fx_diff") > 0).alias("rate_difference"),
         F.count_if("is_issue").alias("erp_vs_billing_any"),
     )
-    owners = au.reconcile_owners(report).agg(F.count_if("is_issue").alias("owner_mismatch"))
+    m1, m2 = au.owner_matches()
+    missing = {c: au.field_missing(c) for c in au.INCOMPLETE_FIELDS}
+    any_missing = F.lit(False)
+    for cond in missing.values():
+        any_missing = any_missing | cond
+    on_report = report.agg(
+        F.count_if(F.col("order_ref").isNotNull() & (~m1 | ~m2)).alias("owner_mismatch"),
+        F.count_if(au.is_service_line(policy) & ~au.service_owner_ok(policy)).alias("wrong_service_owner"),
+        F.count_if(missing["order_ref"]).alias("order_not_found"),
+        F.count_if(missing["product"]).alias("product_missing"),
+        F.count_if(missing["margin"]).alias("margin_missing"),
+        F.count_if(any_missing).alias("incomplete_rows"),
+    )
     conflicts = au.owner_conflicts(crm).agg(F.count(F.lit(1)).alias("order_owner_conflict"))
-    service = au.service_owner_audit(report, policy).agg(F.count_if("is_issue").alias("wrong_service_owner"))
     notes = au.credit_note_audit(erp, billing, policy).agg(F.count_if("is_issue").alias("credit_note_residual"))
-    inc = au.incomplete_rows(report).agg(
-        F.count_if(F.col("missing_fields").contains("order_ref")).alias("order_not_found"),
-        F.count_if(F.col("missing_fields").contains("product")).alias("product_missing"),
-        F.count_if(F.col("missing_fields").contains("margin")).alias("margin_missing"),
-        F.count(F.lit(1)).alias("incomplete_rows"),
-    )
-    parts = [rec, owners, conflicts, service, notes, inc]
     stacked = None
-    for p in parts:
+    for p in (rec, on_report, conflicts, notes):
         long = p.select(F.explode(F.map_from_arrays(
             F.array(*[F.lit(c) for c in p.columns]), F.array(*[F.col(c) for c in p.columns])
         )).alias("rule", "issues"))

@@ -185,3 +185,26 @@ def test_global_positions_and_paging(spark):
     page = rp.page_ledger(df, skip=20, limit=10).orderBy("position").collect()
     assert [r.line_id for r in page] == [r[0] for r in expected[20:30]]
     assert {r.total for r in page} == {500}
+
+
+def test_source_side_donors_equal_line_side_donors(spark, sf001):
+    """Backfill and margin donors computed from the sources give the same
+    lines as donors aggregated over the joined lines themselves."""
+    from quotaflow.operators import lines as ln
+    from quotaflow.sources.tables import Tables
+
+    t = Tables(spark, sf001)
+    keyed = ln.erp_document_keys(t.erp_documents, STANDARD_POLICY)
+    units = ln.business_unit_lookup(t.crm_invoices)
+    base = (
+        ln.document_lines(t.erp_documents, t.billing_lines, STANDARD_POLICY)
+        .join(ln.order_header_lookup(t.order_headers), "order_ref", "left")
+        .join(units, "invoice_no", "left")
+    )
+    cols = ["line_id", "rep1", "rep2", "unit", "leader", "backfilled", "raw"]
+    fast = ln.backfill_by_deal(
+        ln.inherit_credit_margin(base, STANDARD_POLICY, ln.margin_donors(keyed, t.billing_lines)),
+        ln.deal_donors(keyed, t.billing_lines, t.order_headers, units),
+    ).select(*cols)
+    slow = ln.backfill_by_deal(ln.inherit_credit_margin(base, STANDARD_POLICY)).select(*cols)
+    assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
