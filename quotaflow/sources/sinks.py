@@ -75,10 +75,17 @@ def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame
     return reader.parquet(version_path(table_root, versions[-1]))
 
 
+# Writers per (year, month) folder: a month is spread over this many tasks so
+# that a busy month is not written by one task, while folders keep few files.
+WRITERS_PER_MONTH = 16
+
+
 def write_ledger_version(df: DataFrame, table_root: str, version: str | None = None) -> str:
     """A ledger version, partitioned by year and month so that dashboard and
     quarter queries prune to the months they read."""
-    return write_version(df, table_root, version, partition_by=("year", "month"))
+    spread = F.pmod(F.xxhash64("line_id"), F.lit(WRITERS_PER_MONTH))
+    clustered = df.repartition("year", "month", spread).sortWithinPartitions("year", "month")
+    return write_version(clustered, table_root, version, partition_by=("year", "month"))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
