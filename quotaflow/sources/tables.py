@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from quotaflow import schemas
 
@@ -27,3 +28,34 @@ class Tables:
         if name in schemas.TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
+
+
+def read_json_records(spark: SparkSession, path: str, name: str, multiline: bool = False) -> DataFrame:
+    """Read a landed JSON export of a table with its declared schema (codes
+    such as '01' stay text). JSON Lines by default; ``multiline`` for files
+    holding one JSON array, which Spark reads one file per task."""
+    return spark.read.schema(schemas.TABLES[name]).option("multiLine", multiline).json(path)
+
+
+def read_sheet_export(spark: SparkSession, path: str, skip_rows: int, name: str, sep: str = ",") -> DataFrame:
+    """Read delimited sheet exports whose header row follows ``skip_rows``
+    banner rows. Each file is split into lines with their positions; banner
+    and header rows are dropped by position, the rest parsed with the declared
+    schema of ``name``. ``src_ord`` follows file and line position. Quoted
+    fields may not span lines."""
+    schema = schemas.TABLES[name]
+    data_fields = [f for f in schema.fields if f.name != "src_ord"]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields)
+    files = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("file"), F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line")
+    )
+    rows = files.where((F.col("pos") > F.lit(skip_rows)) & (F.length("line") > 0))
+    parsed = rows.select(
+        "file", "pos", F.from_csv("line", ddl, {"sep": sep}).alias("r")
+    )
+    # File order, then line order, as one orderable number per row. The rank
+    # runs over the list of files (one row each), not over the lines.
+    ranks = files.select("file").distinct().withColumn("_f", F.dense_rank().over(Window.orderBy("file")))
+    return parsed.join(F.broadcast(ranks), "file").select(
+        (F.col("_f").cast("bigint") * F.lit(1 << 32) + F.col("pos")).alias("src_ord"), "r.*"
+    )

@@ -101,3 +101,23 @@ def test_recalculate_is_idempotent_without_overrides(spark, sf001):
     b = {r.line_id: (r.commission, [(p.name, round(p.share, 9), round(p.commission, 6)) for p in r.participants])
          for r in twice.collect()}
     assert a == b
+
+
+def test_sheet_export_and_json_reads(spark):
+    from quotaflow.sources.tables import read_json_records, read_sheet_export
+
+    root = tempfile.mkdtemp(prefix="quotaflow-sheets-")
+    # Invented order sheet with two banner rows above the header.
+    with open(f"{root}/orders_a.csv", "w") as fh:
+        fh.write("Order sheet\nexported 2026-06-30\norder_ref,rep1,rep2,leader,currency,amount_ex_tax\n"
+                 "OPCI-1,Ana,Beto,,USD,10.5\nOPCI-2,,Caro,Lead,PEN,3\n")
+    with open(f"{root}/orders_b.csv", "w") as fh:
+        fh.write("Order sheet\nexported 2026-06-30\norder_ref,rep1,rep2,leader,currency,amount_ex_tax\nOPCI-3,Dani,,,USD,\n")
+    got = read_sheet_export(spark, root, 2, "order_headers").orderBy("src_ord").collect()
+    assert [r.order_ref for r in got] == ["OPCI-1", "OPCI-2", "OPCI-3"]
+    assert got[0].amount_ex_tax == 10.5 and got[1].rep1 is None and got[2].amount_ex_tax is None
+    assert len({r.src_ord for r in got}) == 3
+    with open(f"{root}/erp.json", "w") as fh:
+        fh.write('[{"src_ord": 1, "series": "F001", "doc_no": "0001", "doc_type": "01", "currency_code": "01", "net_value": 10.0}]')
+    erp = read_json_records(spark, f"{root}/erp.json", "erp_documents", multiline=True).collect()
+    assert erp[0].doc_no == "0001" and erp[0].currency_code == "01"
