@@ -46,8 +46,8 @@ class Policy:
     crm_since: dt.date = dt.date(2025, 3, 1)
     # Reporting date: quarters begun by it are reported.
     as_of: dt.date = dt.date(2026, 6, 30)
-    # Gate per calendar year (True) or, as the original process did, per
-    # month and quarter number across years (False).
+    # Gate per calendar year (True) or per month and quarter number across
+    # years (False).
     gate_by_year: bool = True
 
     def with_(self, **changes) -> "Policy":
