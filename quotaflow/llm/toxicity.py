@@ -181,6 +181,24 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     return train(insults, sorted(some - set(insults)))
 
 
+def calibrated(labelled: DataFrame, weights: np.ndarray, constant: float) -> tuple[np.ndarray, float]:
+    """Move the constant so that the largest margins of whole texts, of which
+    clean ones have many words to err on, fall best on either side of 0."""
+    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = WordScorer(weights, constant)
+        for batch in batches:
+            yield pd.DataFrame({"margin": words.margins(batch["text"].tolist()), "toxic": batch["toxic"]})
+
+    rows = labelled.mapInPandas(measured, "margin double, toxic boolean").toPandas().sort_values("margin")
+    if not weights.any() or rows["toxic"].nunique() < 2:
+        return weights, constant
+    toxic, margin = rows["toxic"].to_numpy(bool), rows["margin"].to_numpy()
+    errors = np.cumsum(toxic) - np.cumsum(~toxic)  # with the cut after each row, less those of a cut before all
+    cut = int(np.argmin(np.where(np.diff(margin, append=margin[-1] + 1) > 0, errors, len(rows))))
+    above = margin[min(cut + 1, len(margin) - 1)]
+    return weights, constant - (margin[cut] + above) / 2
+
+
 def score(docs: DataFrame, labels: DataFrame, held_out: Column | None = None, most: int = TRAINING_DOCUMENTS) -> DataFrame:
     """Add ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) to ``docs(doc_id,
     text)``, learning from ``labels(doc_id, toxic)`` except where ``held_out`` is
@@ -192,7 +210,8 @@ def score(docs: DataFrame, labels: DataFrame, held_out: Column | None = None, mo
         taught = taught.where(~held_out)
     chosen = taught.select(F.col("doc_id").alias("__id"), "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("__id")).select("text", (F.col("toxic") > 0).alias("toxic"))
-    weights, constant = fit(labelled)
+    labelled = saved(labelled, "labelled")
+    weights, constant = calibrated(labelled, *fit(labelled))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordScorer(weights, constant)
