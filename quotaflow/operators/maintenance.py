@@ -133,7 +133,7 @@ def validate_rep_import(raw: DataFrame) -> DataFrame:
 def fresh_rep_id(prefix: str, key: Column) -> Column:
     """A new rep id derived from the request that creates it, so reruns of
     the same batch give the same ids."""
-    return F.concat(F.lit(prefix), F.lpad(F.hex(key), 12, "0"))
+    return F.concat(F.lit(prefix), F.lpad(F.hex(key), 16, "0"))
 
 
 REP_COLUMNS = [
@@ -163,7 +163,7 @@ def upsert_rep_targets(reps: DataFrame, checked: DataFrame) -> tuple[DataFrame,
     th = thresholds_from(F.col("monthly_target"), F.col("threshold_pct"))
     updated = updated.withColumns({k: F.when(touched, v).otherwise(F.col(k)) for k, v in th.items()})
     created = latest.join(reps.select(F.col("name").alias("_n")), "_n", "left_anti").select(
-        fresh_rep_id("rpimp", F.col("_row").cast("bigint")).alias("rep_id"),
+        F.concat(F.lit("rpimp"), F.md5(F.encode("_n", "UTF-8"))).alias("rep_id"),
         F.col("_n").alias("name"),
         F.col("_v.unit").alias("unit"),
         F.col("_v.monthly_target").alias("monthly_target"),

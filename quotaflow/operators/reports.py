@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotaflow.functions import finite_or_null, nan_to_null, sum0
+from quotaflow.functions import finite_or_null, fold_accents, nan_to_null, sum0
 from quotaflow.operators.commission import principal_of
 from quotaflow.policy import Policy
 from quotaflow.session import checkpoint_dir
@@ -466,8 +466,39 @@ def rep_statement_lines(ledger: DataFrame) -> DataFrame:
     )
 
 
-def rep_statement(ledger: DataFrame, rep: str) -> DataFrame:
-    """One rep's statement; a rep with no lines is an error for the caller."""
-    return rep_statement_lines(
-        ledger.where(F.exists("participants", lambda x: x["name"] == F.lit(rep)))
-    ).where(F.col("rep") == F.lit(rep))
+def rep_statement_one(ledger: DataFrame, rep: str) -> DataFrame:
+    """The stored ledger lines that name ``rep`` exactly, with the first two
+    participants side by side. Fails if there are none."""
+    own = ledger.where(F.exists("participants", lambda x: F.coalesce(x["name"] == F.lit(rep), F.lit(False))))
+    if own.isEmpty():
+        raise ValueError(f"no ledger line names the rep {rep!r}")
+    p0, p1 = F.get("participants", F.lit(0)), F.get("participants", F.lit(1))
+    sole_full = (F.size("participants") == 1) & F.coalesce(p0["share"] == 1.0, F.lit(False))
+    return own.select(
+        "line_id", "invoice_no", "doc_date", "year", "month", "status", "customer", "order_ref", "product",
+        "amount", "margin", "adjusted", "fx_rate", "eligible",
+        p0["name"].alias("rep1"), p0["share"].alias("share1"), p0["commission"].alias("commission1"),
+        F.when(sole_full, p0["name"]).otherwise(p1["name"]).alias("rep2"),
+        F.when(sole_full, 0.0).otherwise(p1["share"]).alias("share2"),
+        F.when(sole_full, 0.0).otherwise(p1["commission"]).alias("commission2"),
+    )
+
+
+def rep_name_check(ledger: DataFrame, reps: DataFrame) -> DataFrame:
+    """Every participant name with its number of ledger lines and its record
+    among ``reps``; a name without one gets the ids of reps whose names are equal
+    but for accents, case and white space."""
+    def folded(name: Column) -> Column:
+        return F.trim(F.regexp_replace(F.lower(fold_accents(name)), r"\s+", " "))
+
+    names = ledger.select(F.explode(F.array_distinct(F.transform("participants", lambda p: p["name"]))).alias("name")).where(
+        F.col("name").isNotNull()).groupBy("name").agg(F.count("*").alias("lines"))
+    exact = reps.groupBy("name").agg(F.min(F.struct("rep_id", "unit", "is_leader")).alias("r"))
+    alike = reps.select(folded(F.col("name")).alias("folded"), "rep_id").where(F.col("folded") != "").groupBy("folded").agg(
+        F.array_sort(F.collect_list("rep_id")).alias("alike"))
+    none = F.array().cast("array<string>")
+    return (
+        names.join(exact, "name", "left").withColumn("folded", folded(F.col("name"))).join(alike, "folded", "left")
+        .select("name", "lines", "r.rep_id", "r.unit", "r.is_leader",
+                F.when(F.col("r").isNull(), F.coalesce("alike", none)).otherwise(none).alias("similar"))
+    )

@@ -9,6 +9,8 @@ return what they wrote, read back from storage.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ def _run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_dir(spark)}/{job}/{new_run_id()}"
 
 
+def _stream_dir(spark: SparkSession, job: str, root: str) -> str:
+    """One home per streaming job and input folder, where a later run resumes."""
+    return f"{warehouse_dir(spark)}/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 # ------------------------------------------------------------------ keys and lookups
 
 
@@ -436,14 +443,14 @@ def crm_item_latest(spark: SparkSession, root: str) -> DataFrame:
     """Streaming upsert of the latest state of every CRM item."""
     from quotaflow.streaming.crm_latest import run_crm_item_latest
 
-    return run_crm_item_latest(spark, f"{root.rstrip('/')}/crm_item_pages.parquet", _run_dir(spark, "crm_latest"))
+    return run_crm_item_latest(spark, f"{root.rstrip('/')}/crm_item_pages.parquet", _stream_dir(spark, "crm_latest", root))
 
 
 def refresh_on_arrival(spark: SparkSession, root: str) -> DataFrame:
     """Streaming refresh: per new CRM page batch, rebuild and version the ledger."""
     from quotaflow.streaming.refresh import run_refresh_on_arrival
 
-    return run_refresh_on_arrival(spark, Tables(spark, root), root, _run_dir(spark, "refresh"), POLICY)
+    return run_refresh_on_arrival(spark, Tables(spark, root), root, _stream_dir(spark, "refresh", root), POLICY)
 
 
 def rep_commission_totals_from_rebuild(spark: SparkSession, root: str) -> DataFrame:
@@ -454,3 +461,14 @@ def rep_commission_totals_from_rebuild(spark: SparkSession, root: str) -> DataFr
     t = Tables(spark, root)
     ledger = ledger_from_report(_report(spark, root).withColumn("src_ord", F.lit(None).cast("bigint")), t.reps, POLICY)
     return rp.rep_commission_totals(ledger)
+
+
+def rep_statement_one(spark: SparkSession, root: str, rep: str = "Ilse Marbán") -> DataFrame:
+    """The statement of one named rep; a rep without ledger lines is an error."""
+    return rp.rep_statement_one(Tables(spark, root).ledger, rep)
+
+
+def rep_name_check(spark: SparkSession, root: str) -> DataFrame:
+    """Participant names of the ledger looked up among reps and leaders."""
+    t = Tables(spark, root)
+    return rp.rep_name_check(t.ledger, t.reps)

@@ -88,10 +88,8 @@ def export_rep_statements(spark: SparkSession, t: Tables, run_dir: str, policy:
     tests = statement_threshold_tests(t.ledger, t.reps, policy)
     statements = lines.join(tests, ["rep", "year", "month"], "left")
     path = f"{run_dir}/statements"
-    # Spread each rep over a few writers so a rep with a third of all lines
-    # is not one task, while keeping few files per rep folder.
-    spread = F.pmod(F.xxhash64("line_id"), F.lit(8))
-    statements.repartition("rep", spread).write.mode("overwrite").partitionBy("rep").parquet(path)
+    # Adaptive execution splits a rep with very many lines over several writers.
+    statements.hint("rebalance", F.col("rep")).write.mode("overwrite").partitionBy("rep").parquet(path)
     written = spark.read.parquet(path).groupBy("rep").agg(F.count(F.lit(1)).alias("lines"))
     reps = t.reps.select(F.col("name").alias("rep")).distinct()
     out = reps.join(written, "rep", "full_outer").withColumn("lines", F.coalesce(F.col("lines"), F.lit(0)))

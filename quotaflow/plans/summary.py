@@ -9,30 +9,20 @@ from pyspark.sql import functions as F
 from quotaflow.operators import audits as au
 from quotaflow.policy import Policy
 
-# The eight validation rules: (report sheet, rule, what it means, who
-# corrects it, where, the assistant's action, comment). Owners are roles.
+# The eight validation rules: the audit that counts them, what is wrong with a
+# row that breaks the rule, the team that owns the data, and what it should do.
 RULE_CATALOGUE = [
-    ("erp_vs_billing", "amount_difference", "The amount in the billing workbook does not match the ERP amount.",
-     "Billing", "Billing workbook", "Ask for the billing workbook to be corrected and rerun until the difference is gone.", ""),
-    ("erp_vs_billing", "rate_difference", "The exchange rate in the billing workbook does not match the ERP rate.",
-     "Billing", "Billing workbook", "Ask for the exchange rate to be corrected and rerun.",
-     "Rates carry three decimals; the ERP rate is the reference."),
-    ("crm_vs_orders", "owner_mismatch", "The reps in the order sheet differ from the owners in the CRM invoices.",
-     "Logistics", "CRM invoice and order sheet", "Review with the rep's leader, update the order sheet and rerun.", ""),
-    ("single_owner_per_order", "order_owner_conflict", "One order has several owners, so the commission is ambiguous.",
-     "Logistics", "Order sheet", "Ask for the order to be regularised and rerun.", ""),
-    ("service_owner", "wrong_service_owner", "A service line is assigned to someone other than the service owner.",
-     "Sales management", "CRM invoice and order sheet", "Ask for the assignment to be corrected and rerun.",
-     "A new order number may be needed."),
-    ("summary", "order_not_found", "The invoice could not be related to a registered order.",
-     "Logistics", "Order sheet", "Ask for the order reference to be registered or corrected and rerun.", ""),
-    ("summary", "product_missing", "The CRM product is missing or does not match the order.",
-     "Logistics and billing", "Order sheet and/or billing workbook", "Ask for the CRM product to be updated and rerun.", ""),
-    ("summary", "margin_missing", "No gross margin is registered for the order, so commission cannot be computed.",
-     "Logistics", "Order sheet", "Ask for the gross margin to be registered and rerun.", ""),
+    ("order_owner_conflict", "CRM rows of the order name different deal owners", "logistics", "agree on one pair of owners in the CRM"),
+    ("owner_mismatch", "A rep of the line is not a CRM owner of its order", "logistics", "align the order sheet with the CRM"),
+    ("order_not_found", "The line has no order reference", "logistics", "enter the order reference"),
+    ("margin_missing", "The line has no gross margin", "logistics", "enter the margin, or no commission is due"),
+    ("product_missing", "The line has no product", "billing", "enter the product on the billing line"),
+    ("amount_difference", "Billing lines do not add up to the ERP value", "billing", "correct the billed amounts"),
+    ("rate_difference", "Billing used another exchange rate than the ERP", "billing", "take over the ERP rate"),
+    ("wrong_service_owner", "A service line is paid to a rep outside services", "sales management", "name the service owner as rep"),
 ]
 
-_RULE_COLS = "sheet string, rule string, meaning string, fixed_by string, fixed_in string, action string, comment string"
+_RULE_COLS = "rule string, meaning string, owner string, action string"
 
 
 def audit_counts(report: DataFrame, erp: DataFrame, billing: DataFrame, crm: DataFrame, policy: Policy) -> DataFrame:
@@ -68,14 +58,9 @@ def audit_counts(report: DataFrame, erp: DataFrame, billing: DataFrame, crm: Dat
 
 
 def validation_summary(report: DataFrame, erp: DataFrame, billing: DataFrame, crm: DataFrame, policy: Policy) -> DataFrame:
-    """The rule catalogue with the issue count of each rule, followed by the
-    counts that have no catalogue entry (kind 'audit')."""
-    spark = report.sparkSession
-    catalogue = spark.createDataFrame(RULE_CATALOGUE, _RULE_COLS)
+    """Issue count of every audit; those of the rule catalogue (kind 'rule')
+    with meaning, owner and action. Each audit is counted once."""
+    catalogue = report.sparkSession.createDataFrame(RULE_CATALOGUE, _RULE_COLS)
     counts = audit_counts(report, erp, billing, crm, policy)
-    rules = catalogue.join(counts, "rule", "left").withColumn("kind", F.lit("rule"))
-    extra = counts.join(catalogue.select("rule"), "rule", "left_anti").select(
-        F.lit("audit").alias("kind"), "rule", "issues"
-    )
-    cols = ["kind", "sheet", "rule", "meaning", "fixed_by", "fixed_in", "action", "comment", "issues"]
-    return rules.select(*cols).unionByName(extra, allowMissingColumns=True).select(*cols)
+    kind = F.when(F.col("owner").isNull(), "audit").otherwise("rule")
+    return counts.join(F.broadcast(catalogue), "rule", "left").select(kind.alias("kind"), "rule", "meaning", "owner", "action", "issues")

@@ -45,6 +45,6 @@ def sync_crm_rebuild(spark: SparkSession, t: Tables, run_dir: str, policy: Polic
         rebuild(spark, src, t.ledger, run_dir, policy)
         return sync_log_entry(spark, crm, log_root, kind)
     except Exception as exc:  # the failure itself is the logged outcome
-        entry = sinks.run_log_entry(spark, kind, "error", F.lit(str(exc)[:2000]))
+        entry = sinks.run_log_entry(spark, kind, "error", F.lit(str(exc)))
         sinks.append_run_log(entry, log_root)
         return spark.read.parquet(log_root)

@@ -32,8 +32,9 @@ def build_session(master: str | None = None, app_name: str = "quotaflow", **conf
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder. Only when the session names none
-    (a local run) is a fresh folder created and registered."""
+    """The cluster's shared checkpoint folder. Only a local run whose session
+    names none gets a fresh folder; on a cluster that would be one machine's own
+    disk, so it is an error."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -42,6 +43,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="quotaflow-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local
@@ -52,7 +55,9 @@ def warehouse_dir(spark: SparkSession) -> str:
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/quotaflow-warehouse"
+    # The setting outlives the session; the folder registered from it does not.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return shared.rstrip("/") + "/quotaflow-warehouse"
 
 
 def new_run_id() -> str:

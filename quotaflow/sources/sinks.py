@@ -64,9 +64,16 @@ def write_version(
     return path
 
 
-def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame | None:
-    """The newest complete version of a table, or None when there is none."""
-    versions = list_versions(spark, table_root)
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path in any store that Spark reads is a folder."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
+
+
+def read_latest(spark: SparkSession, table_root: str, schema=None, before: str | None = None) -> DataFrame | None:
+    """The newest complete version of a table (older than ``before``, if given),
+    or None when there is none."""
+    versions = [v for v in list_versions(spark, table_root) if before is None or v < before]
     if not versions:
         return None
     reader = spark.read
@@ -75,16 +82,11 @@ def read_latest(spark: SparkSession, table_root: str, schema=None) -> DataFrame
     return reader.parquet(version_path(table_root, versions[-1]))
 
 
-# Writers per (year, month) folder: a month is spread over this many tasks so
-# that a busy month is not written by one task, while folders keep few files.
-WRITERS_PER_MONTH = 16
-
-
 def write_ledger_version(df: DataFrame, table_root: str, version: str | None = None) -> str:
     """A ledger version, partitioned by year and month so that dashboard and
-    quarter queries prune to the months they read."""
-    spread = F.pmod(F.xxhash64("line_id"), F.lit(WRITERS_PER_MONTH))
-    clustered = df.repartition("year", "month", spread).sortWithinPartitions("year", "month")
+    quarter queries prune to the months they read. Adaptive execution splits a
+    busy month over as many writers as its size asks for."""
+    clustered = df.hint("rebalance", F.col("year"), F.col("month"))
     return write_version(clustered, table_root, version, partition_by=("year", "month"))
 
 
@@ -109,38 +111,12 @@ def append_run_log(entry: DataFrame, log_root: str) -> None:
     entry.coalesce(1).write.mode("append").parquet(log_root)
 
 
-# Marker of a missing value in the CRM text snapshot, so that a missing value
-# and an empty text stay distinct after a round trip.
-NULL_MARK = "\\N"
-
-
 def write_crm_snapshot(crm: DataFrame, path: str) -> None:
-    """Save the newest CRM export as ';'-separated UTF-8 text with a header,
-    the layout the CRM itself exports; a run without fresh CRM input reads it
-    back with ``read_crm_snapshot``."""
-    cols = [f.name for f in schemas.CRM_INVOICES.fields]
-    (
-        crm.select(*[F.col(c).cast("string") for c in cols])
-        .write.mode("overwrite")
-        .option("header", True)
-        .option("sep", ";")
-        .option("encoding", "UTF-8")
-        .option("nullValue", NULL_MARK)
-        .csv(path)
-    )
+    """Save the newest CRM export; a run without fresh CRM input reads it back
+    with ``read_crm_snapshot``, every space and line break as it was."""
+    crm.select(*[f.name for f in schemas.CRM_INVOICES.fields]).write.mode("overwrite").parquet(path)
 
 
 def read_crm_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CRM export (';'-separated, header row) with the declared types."""
-    cols = [f.name for f in schemas.CRM_INVOICES.fields]
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", ";")
-        .option("encoding", "UTF-8")
-        .option("nullValue", NULL_MARK)
-        .schema(", ".join(f"`{c}` string" for c in cols))
-        .csv(path)
-    )
-    return raw.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.CRM_INVOICES.fields]
-    )
+    """The saved CRM export."""
+    return spark.read.schema(schemas.CRM_INVOICES).parquet(path)
