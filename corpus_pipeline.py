@@ -19,7 +19,7 @@ from quotaflow.llm.common import documents, saved
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that do not score as toxic, after learning from the labels."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    return toxicity.score(docs, labels).where("predicted = 0").drop("score", "predicted")
+    return toxicity.score(docs, labels).where("predicted = 0").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -93,48 +93,48 @@ def source_cuts(sized: DataFrame, targets: DataFrame, rows: int) -> DataFrame:
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = SOURCE_WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
-    """Every row of ``docs`` (``doc_id``, ``text``, ``source``; further columns
-    stay) with its part in the mixture.
+    """Every row of ``docs`` (``doc_id``, ``text``, ``source`` and any others) with
+    its part in the mixture.
 
-    Adds the struct ``mix``: ``size`` (words of the text; null and blank texts
+    Returns the struct ``row``, the row as it was, and the struct ``mix``: ``size`` (words of the text; null and blank texts
     have 0), ``source_size``, ``target``, ``epochs`` (times the whole text is
     taken), ``extra`` (words taken from its start besides) and ``taken``, the
     words in all. A source's taken words equal its rounded target, less what
     does not divide among rows that repeat one key. An empty table gives an
     empty result. The choice depends on ``doc_id`` and ``seed`` only.
     """
-    keyed = docs.withColumn("__size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")).withColumn(
-        "__key", F.xxhash64(F.lit(seed), "doc_id"))
-    sized = saved(keyed.select("source", F.col("__key").alias("key"), F.col("__size").alias("size")), "mix-sizes")
+    keyed = docs.select(
+        F.struct(*docs.columns).alias("row"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(F.lit(seed), "doc_id").alias("key"))
+    sized = saved(keyed.select("row.source", "key", "size"), "mix-sizes")
     targets = saved(
         source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_repeats), "mix-targets")
     cuts = saved(source_cuts(sized, targets, sized.count()), "mix-cuts")
-    cut = cuts.select(F.struct(*[c for c in cuts.columns]).alias("__cut"))
-    before = F.col("__key") < F.col("__cut.cut_key")
-    at = F.col("__key") == F.col("__cut.cut_key")
-    epochs = F.col("__cut.epochs") + F.when(before, 1).otherwise(0)
-    extra = F.when(at, F.least("__size", "__cut.cut_words")).otherwise(F.lit(0).cast("long"))
+    cut = cuts.select(F.struct(*[c for c in cuts.columns]).alias("cut"))
+    before = F.col("key") < F.col("cut.cut_key")
+    at = F.col("key") == F.col("cut.cut_key")
+    epochs = F.col("cut.epochs") + F.when(before, 1).otherwise(0)
+    extra = F.when(at, F.least("size", "cut.cut_words")).otherwise(F.lit(0).cast("long"))
     return (
-        keyed.join(cut, keyed["source"].eqNullSafe(F.col("__cut.source")))
-        .withColumn("mix", F.struct(
-            F.col("__size").alias("size"), F.col("__cut.source_size").alias("source_size"), F.col("__cut.target").alias("target"),
-            epochs.alias("epochs"), extra.alias("extra"), (epochs * F.col("__size") + extra).alias("taken")))
-        .select(*[docs[c] for c in docs.columns], "mix")
+        keyed.join(cut, F.col("row.source").eqNullSafe(F.col("cut.source")))
+        .select("row", F.struct(
+            F.col("size").alias("size"), F.col("cut.source_size").alias("source_size"), F.col("cut.target").alias("target"),
+            epochs.alias("epochs"), extra.alias("extra"), (epochs * F.col("size") + extra).alias("taken")).alias("mix"))
     )
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixture itself: every row as often as it is taken, with the columns
     of ``docs``. The one document cut per source keeps its first words only."""
-    mixed = mix(docs, **options)
+    mixed = mix(docs, **options).withColumn("text", F.col("row.text"))
     whole = F.array_repeat(F.col("text"), F.col("mix.epochs").cast("int"))
     parts = F.col("mix.extra") + 1 + F.col("text").rlike(f"^{SPACES}").cast("long")
     after = F.element_at(F.split("text", SPACES, parts.cast("int")), -1)
     start = F.when(F.col("mix.extra") < F.col("mix.size"), F.substr("text", F.lit(1), F.length("text") - F.length(after))).otherwise(F.col("text"))
     texts = F.when(F.col("mix.extra") > 0, F.concat(whole, F.array(start))).otherwise(whole)
-    return mixed.withColumn("text", F.explode(texts)).select(*docs.columns)
+    return mixed.select("row", F.explode(texts).alias("text")).select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def mixture(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document a weighted mixture of all sources takes."""
-    return mix(documents(spark, tables)).select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "mix.epochs", "mix.extra")
+    return mix(documents(spark, tables)).select("row.doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "mix.epochs", "mix.extra")

@@ -132,7 +132,9 @@ def masked(docs: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataFrame:
                         F.when(s["start"] >= state["at"], F.concat(state["parts"], fresh)).otherwise(state["parts"]).alias("parts"))
 
     whole = F.aggregate("secrets", start, cut, lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    return with_secrets(docs, rate).withColumn("text", F.when(F.size("secrets") > 0, whole).otherwise(F.col("text"))).select(*docs.columns)
+    found_in = with_secrets(docs.select("text", F.struct(*docs.columns).alias("row")), rate)
+    text = F.when(F.size("secrets") > 0, whole).otherwise(F.col("text"))
+    return found_in.select(*[text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def joined(spans: Column) -> Column:

@@ -151,14 +151,14 @@ class ChunkCounts(dict):
 def count_tokens(docs: DataFrame, model_file: str, limit: int = TOKEN_LIMIT) -> DataFrame:
     """``docs`` (``text``; all columns stay but the text) with ``n_bytes``
     (UTF-8), ``n_tokens`` and ``over_limit``. Null counts as the empty text,
-    which has no token."""
+    which has no token. Columns that had these names before are replaced."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = ChunkCounts(CountingTransducer(model_file))
         for batch in batches:
             tokens = pa.array([counts.text(t) for t in batch.column("text").to_pylist()], pa.int64())
             yield with_columns(batch.drop_columns(["text"]), n_tokens=tokens)
 
-    sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    sized = docs.drop("n_tokens", "over_limit").withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
     return sized.mapInArrow(counted, schema_of(sized.drop("text"), "n_tokens long")).withColumn("over_limit", F.col("n_tokens") > limit)
 
 

@@ -204,7 +204,8 @@ def score(docs: DataFrame, labels: DataFrame, held_out: Column | None = None, mo
     text)``, learning from ``labels(doc_id, toxic)`` except where ``held_out`` is
     true, and from ``most`` rows at most, chosen by the hash of their id. Null and
     empty texts score as clean; rows without a label or id teach
-    nothing."""
+    nothing. Columns that had these names before are replaced."""
+    docs = docs.drop("score", "predicted")
     taught = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
     if held_out is not None:
         taught = taught.where(~held_out)
