@@ -133,7 +133,8 @@ def validate_rep_import(raw: DataFrame) -> DataFrame:
 def fresh_rep_id(prefix: str, key: Column) -> Column:
     """A new rep id derived from the request that creates it, so reruns of
     the same batch give the same ids."""
-    return F.concat(F.lit(prefix), F.lpad(F.hex(key), 16, "0"))
+    digits = F.hex(key)
+    return F.concat(F.lit(prefix), F.when(F.length(digits) < 12, F.lpad(digits, 12, "0")).otherwise(digits))
 
 
 REP_COLUMNS = [
