@@ -62,7 +62,7 @@ def test_mixture_meets_targets(docs):
         assert abs(sums[source] - target) <= 3
     mixed = mixing.mixed_documents(docs)
     assert mixed.columns == docs.columns
-    assert sum(len(WORD.findall(r.text)) for r in mixed.select("text").collect()) == sum(sums.values())
+    assert sum(len(WORD.findall(r.text or "")) for r in mixed.select("text").collect()) == sum(sums.values())
 
 
 def test_targets_share_excess_again(spark):
