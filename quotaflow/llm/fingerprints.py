@@ -2,10 +2,12 @@
 
 Every word votes with its hash, bit by bit, and weighs as much as it has letters
 beyond the third: short words are the same in all texts of a language. The hash
-of the whole text has one vote too, which decides for texts without longer words. The search keeps one copy of the
-fingerprints per choice of blocks that have to agree. Two fingerprints that
-differ in at most ``radius`` bits leave at least ``BLOCKS - radius`` blocks
-untouched, so they share a key in one of these tables at least.
+of the whole text has one vote too, which decides for texts without longer words.
+
+The search keeps one copy of the fingerprints per choice of blocks that have to
+agree. Two fingerprints that differ in at most ``radius`` bits leave at least
+``BLOCKS - radius`` blocks untouched, so they share a key in one of these tables
+at least.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotaflow.llm.common import SPACES
+from quotaflow.llm.common import word_list
 
 BITS = 64
 LIGHT_LETTERS = 3
@@ -33,9 +35,11 @@ def fingerprints(texts: DataFrame) -> DataFrame:
     so a long text costs no more there than a short one.
     """
     keys = [c for c in texts.columns if c != "text"]
-    words = F.concat(F.array(F.lit("")), F.array_remove(F.split(F.coalesce("text", F.lit("")), SPACES), ""))
+    text = F.coalesce("text", F.lit(""))
     letters, own = F.length("__word"), F.col("__word") == ""
-    votes = texts.select(*keys, F.xxhash64(F.coalesce("text", F.lit(""))).alias("__text"), F.explode(words).alias("__word")).where(
+    # The text is hashed in a step of its own: beside explode() it would be hashed once per word.
+    hashed = texts.select(*keys, F.xxhash64(text).alias("__text"), F.concat(F.array(F.lit("")), word_list(text)).alias("__words"))
+    votes = hashed.select(*keys, "__text", F.explode("__words").alias("__word")).where(
         own | (letters > LIGHT_LETTERS)).select(
         *keys, "__text", F.when(own, F.col("__text")).otherwise(F.xxhash64("__word")).alias("__hash"), own.cast("long").alias("__row"),
         F.when(own, 1).otherwise(letters - LIGHT_LETTERS).cast("long").alias("__weight"))

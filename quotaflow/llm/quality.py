@@ -9,6 +9,8 @@ common) judges a document that is long enough for its shares to mean something.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +29,9 @@ COMMON_WORDS = {
     "fr": ("de", "la", "le", "et", "les", "des", "en", "un", "une", "est"),
     "es": ("de", "la", "que", "el", "en", "y", "los", "las", "un", "con"),
 }
-# Removed from the text one after the other; what is left is the last class.
-CHARACTER_CLASSES = ("[a-z]+", SPACES, r"\p{L}+", "[0-9]+", r"[.,;:!?'\"()-]+", r"[#*$%&|<>]+")
+# Character classes after small letters and white space. They are removed from the
+# text one after the other; what is left is the last class.
+OTHER_CLASSES = (r"\p{L}+", "[0-9]+", r"[.,;:!?'\"()-]+", r"[#*$%&|<>]+")
 
 
 def with_windows(texts: DataFrame) -> DataFrame:
@@ -62,11 +65,11 @@ def repeated_words(windows: Column) -> Column:
 
     def covered(placed: Column) -> Column:
         twice = F.filter(placed, lambda w, i: same(w, F.get(placed, i - 1)) | same(w, F.get(placed, i + 1)))
-        return with_value(F.array_sort(F.transform(twice, lambda w: w["i"])), lambda at: F.aggregate(
+        return with_value(F.sort_array(F.transform(twice, lambda w: w["i"])), lambda at: F.aggregate(
             F.transform(at, lambda a, i: F.least(F.lit(WINDOW_WORDS), F.coalesce(F.get(at, i + 1) - a, F.lit(WINDOW_WORDS)))),
             F.lit(0), lambda n, x: n + x))
 
-    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
     some = F.size(F.array_distinct(windows)) < F.size(windows)
     return F.when(some, with_value(placed, covered)).otherwise(0).cast("long")
 
@@ -88,19 +91,29 @@ def shares(counts: list[Column], total: Column) -> Column:
 
 def with_histograms(texts: DataFrame) -> DataFrame:
     """Add ``classes``, the shares of the character classes of ``text``;
-    ``common``, each language's share of common words in ``n_words``; and the
-    counts ``spaces`` and ``symbols`` of two of the classes."""
-    every = "|".join(sorted({w for words in COMMON_WORDS.values() for w in words}))
-    found = F.regexp_extract_all("text", F.lit(f" (?:{every})(?= )"), F.lit(0))
-    df = texts.withColumn("__rest0", F.col("text")).withColumn("__found", F.array_join(found, ""))
-    steps = range(len(CHARACTER_CLASSES))
+    ``common``, each language's share of common words in its ``words``; and the
+    counts ``spaces`` and ``symbols`` of two of the classes.
+
+    Most of a text is small letters and spaces, which go first and together; the
+    words tell how many of them were spaces.
+    """
+    def among(name: str, words: Iterable[str]) -> Column:
+        return F.filter(name, lambda w: w.isin(*words))
+
+    every = sorted({w for words in COMMON_WORDS.values() for w in words})
+    df = texts.withColumn("__rest", F.regexp_replace("text", "[a-z ]+", "")).withColumn(
+        "spaces", F.length("text") - F.length(F.array_join("words", ""))).withColumn("__found", among("words", every))
+    df = df.withColumn("__rest0", F.regexp_replace("__rest", SPACES, ""))
+    steps = range(len(OTHER_CLASSES))
     for k in steps:  # one column after the other, so that each is worked out once
-        df = df.withColumn(f"__rest{k + 1}", F.regexp_replace(f"__rest{k}", CHARACTER_CLASSES[k], "")).withColumn(
-            f"__n{k}", F.length(f"__rest{k}") - F.length(f"__rest{k + 1}")).drop(f"__rest{k}")
-    last = f"__rest{len(CHARACTER_CLASSES)}"
-    counts = [F.regexp_count("__found", F.lit(rf"\b(?:{'|'.join(words)})\b")) for words in COMMON_WORDS.values()]
-    return df.withColumn("classes", shares([F.col(f"__n{k}") for k in steps] + [F.length(last)], F.length("text"))).withColumn(
-        "common", shares(counts, F.col("n_words"))).withColumns({"spaces": F.col("__n1"), "symbols": F.col("__n5")}).drop("__found", last, *[f"__n{k}" for k in steps])
+        df = df.withColumn(f"__rest{k + 1}", F.regexp_replace(f"__rest{k}", OTHER_CLASSES[k], "")).withColumn(
+            f"__n{k}", F.length(f"__rest{k}") - F.length(f"__rest{k + 1}"))
+    small = F.length("text") - F.col("spaces") - F.length("__rest0")
+    counts = [F.size(among("__found", words)) for words in COMMON_WORDS.values()]
+    return df.withColumns({
+        "classes": shares([small, F.col("spaces"), *[F.col(f"__n{k}") for k in steps], F.length(f"__rest{len(OTHER_CLASSES)}")], F.length("text")),
+        "common": shares(counts, F.col("n_words")), "symbols": F.col(f"__n{len(OTHER_CLASSES) - 1}"),
+    }).drop("__found", "__rest", f"__rest{len(OTHER_CLASSES)}", *[f"__{name}{k}" for name in ("rest", "n") for k in steps])
 
 
 def divergence(p: Column, q: Column) -> Column:
@@ -142,7 +155,7 @@ def judge(docs: DataFrame, most_distance: float = MOST_DISTANCE, least_words: in
         repeated_lines(F.col("text")).alias("n_dup_lines"),
         repeated_words(F.col("windows")).alias("n_repeat_words"))
     counted = saved(counted, "quality")
-    parts = {"classes": len(CHARACTER_CLASSES) + 1, "common": len(COMMON_WORDS)}
+    parts = {"classes": len(OTHER_CLASSES) + 3, "common": len(COMMON_WORDS)}
     means = saved(counted.where(F.col("n_words") >= least_words).groupBy("lang").agg(*[
         F.array(*[F.avg(F.col(name)[i]) for i in range(n)]).alias(f"usual_{name}") for name, n in parts.items()]), "references")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
