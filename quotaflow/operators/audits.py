@@ -161,6 +161,29 @@ def incomplete_rows(report: DataFrame) -> DataFrame:
     return report.where(any_missing).select(*cols, missing.alias("missing_fields"))
 
 
+def report_line_issues(report: DataFrame, policy: Policy) -> DataFrame:
+    """One row per report line and audit that it fails: owners unlike the CRM's,
+    a service line without the service owner, or missing fields (named in
+    ``missing``). All audits share one pass over the lines. A margin is never
+    missing here, as none counts as 0."""
+    m1, m2 = owner_matches()
+    fields = [c for c in INCOMPLETE_FIELDS if c != "margin"]
+    missing = F.concat_ws(", ", *[F.when(is_blank(F.col(c)), F.lit(c)) for c in fields])
+    failed = {
+        "reconcile_owners": F.col("order_ref").isNotNull() & (~m1 | ~m2),
+        "service_owner_audit": is_service_line(policy) & ~service_owner_ok(policy),
+        "incomplete_rows": missing != "",
+    }
+    nothing = F.lit(None).cast("string")
+    issues = [
+        F.when(test, F.struct(F.lit(name).alias("audit"), (missing if name == "incomplete_rows" else nothing).alias("missing")))
+        for name, test in failed.items()
+    ]
+    return report.select("line_id", F.explode(F.array_compact(F.array(*issues))).alias("issue")).select(
+        "issue.audit", "line_id", "issue.missing"
+    )
+
+
 def review_flags(ledger: DataFrame, policy: Policy) -> DataFrame:
     """Flags a reviewer looks at: negative amount, adjusted amount or
     difference; zero or under-target margin; project and service products

@@ -170,7 +170,7 @@ def carry_overrides(new: DataFrame, previous: DataFrame) -> DataFrame:
         .agg(
             F.max_by(
                 F.transform("participants", lambda x: F.struct(x["name"].alias("name"), x["share"].alias("share"))),
-                "src_ord",
+                F.struct("src_ord", "line_id"),
             ).alias("_kept")
         )
     )

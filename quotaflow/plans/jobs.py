@@ -20,8 +20,9 @@ from quotaflow.operators import audits as au
 from quotaflow.operators import commission as cm
 from quotaflow.operators import lines as ln
 from quotaflow.operators import maintenance as mt
+from quotaflow.operators import previews as pv
 from quotaflow.operators import reports as rp
-from quotaflow.plans.rebuild import Sources, numbered_report_lines, rebuild, report_with_overrides as _patch_report
+from quotaflow.plans.rebuild import Sources, audited_rebuild, numbered_report_lines, rebuild, report_with_overrides as _patch_report
 from quotaflow.policy import STANDARD_POLICY, Policy
 from quotaflow.session import new_run_id, warehouse_dir
 from quotaflow.sources import crm_pages, sinks
@@ -38,11 +39,16 @@ def _run_dir(spark: SparkSession, job: str) -> str:
     return f"{warehouse_dir(spark)}/{job}/{new_run_id()}"
 
 
-def _stream_dir(spark: SparkSession, job: str, root: str) -> str:
-    """One home per streaming job and input folder, where a later run resumes."""
+def _home(spark: SparkSession, job: str, root: str) -> str:
+    """One home per job and input folder, where a later run goes on."""
     return f"{warehouse_dir(spark)}/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
 
 
+def _run_log(spark: SparkSession, root: str) -> str:
+    """The run log of the ledger built from an input folder; every run adds to it."""
+    return f"{_home(spark, 'run_log', root)}/entries"
+
+
 # ------------------------------------------------------------------ keys and lookups
 
 
@@ -109,6 +115,22 @@ def _report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+REPORT_SHEET = [
+    "line_id", "invoice_no", "doc_type", "order_ref", "product", "amount", "year", "month", "period", "status", "customer",
+    "deal", "fx_rate", "unit", "rep1", "rep2", "leader", "shared_deal", "margin", "adjusted", "difference",
+]
+
+
+def report_lines_fixed(spark: SparkSession, root: str) -> DataFrame:
+    """The report sheet in a fixed set of columns, one row per document and billing line."""
+    return _report(spark, root).select(*REPORT_SHEET)
+
+
+def report_line_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Every report line that fails an audit of its reps or fields, per audit."""
+    return au.report_line_issues(_report(spark, root), POLICY)
+
+
 def deal_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Report lines with rep 1, rep 2, unit and leader filled from their deal."""
     return _report(spark, root).select(
@@ -390,14 +412,25 @@ def recalculate_ledger(spark: SparkSession, root: str) -> DataFrame:
 def build_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Full rebuild: report lines and a new ledger version with overrides carried, and a run-log entry."""
     t = Tables(spark, root)
-    run = _run_dir(spark, "rebuild")
-    result = rebuild(spark, _sources(t), t.ledger, run, POLICY)
-    entry = sinks.run_log_entry(
-        spark, "manual", "success",
-        F.concat(F.lit("ledger rebuilt: "), F.lit(result.ledger_path)),
-    )
-    sinks.append_run_log(entry, f"{run}/run_log")
-    return result.ledger
+    return audited_rebuild(spark, _sources(t), t.ledger, _run_dir(spark, "rebuild"), _run_log(spark, root), POLICY).ledger
+
+
+def edit_then_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Manual edits applied, then a rebuild on top: the overridden reps and shares that live on."""
+    from quotaflow.plans.maintain import edit_then_rebuild as job
+
+    return job(spark, Tables(spark, root), _run_dir(spark, "edit_then_rebuild"), _run_log(spark, root), POLICY)
+
+
+def rebuild_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per invoice, what a rebuild would add to, drop from or change in the stored ledger."""
+    return pv.rebuild_changes(Tables(spark, root).ledger, _report(spark, root))
+
+
+def quota_import_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible lines and commission per principal and quarter, before and after a quota import."""
+    t = Tables(spark, root)
+    return pv.quota_import_impact(t.ledger, t.reps, t.rep_import, POLICY)
 
 
 def carry_overrides(spark: SparkSession, root: str) -> DataFrame:
@@ -443,14 +476,14 @@ def crm_item_latest(spark: SparkSession, root: str) -> DataFrame:
     """Streaming upsert of the latest state of every CRM item."""
     from quotaflow.streaming.crm_latest import run_crm_item_latest
 
-    return run_crm_item_latest(spark, f"{root.rstrip('/')}/crm_item_pages.parquet", _stream_dir(spark, "crm_latest", root))
+    return run_crm_item_latest(spark, f"{root.rstrip('/')}/crm_item_pages.parquet", _home(spark, "crm_latest", root))
 
 
 def refresh_on_arrival(spark: SparkSession, root: str) -> DataFrame:
     """Streaming refresh: per new CRM page batch, rebuild and version the ledger."""
     from quotaflow.streaming.refresh import run_refresh_on_arrival
 
-    return run_refresh_on_arrival(spark, Tables(spark, root), root, _stream_dir(spark, "refresh", root), POLICY)
+    return run_refresh_on_arrival(spark, Tables(spark, root), root, _home(spark, "refresh", root), POLICY)
 
 
 def rep_commission_totals_from_rebuild(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from quotaflow import schemas
 from quotaflow.operators import commission as cm
 from quotaflow.operators import maintenance as mt
+from quotaflow.operators.previews import carried_overrides
+from quotaflow.plans.rebuild import Sources, audited_rebuild
 from quotaflow.policy import Policy
 from quotaflow.sources import sinks
 from quotaflow.sources.tables import Tables
@@ -16,17 +18,32 @@ from quotaflow.sources.tables import Tables
 _EDIT_OUTPUT = ["line_id", "amount", "adjusted", "difference", "commission", "participants", "manually_edited"]
 
 
-def apply_ledger_edits(spark: SparkSession, t: Tables, run_dir: str, policy: Policy) -> DataFrame:
+def edited_ledger(spark: SparkSession, t: Tables, run_dir: str, policy: Policy) -> DataFrame:
     """Validate the manual edits, quarantine the rejected ones with their
     reason, apply the accepted ones and write the edited ledger as a new
-    version. Returns the edited ledger (read back)."""
+    version of ``<run_dir>/ledger``. Returns that version, read back."""
     checked_path = f"{run_dir}/edit_checks"
     mt.validate_edits(t.ledger_edits, t.ledger, policy).write.mode("overwrite").parquet(checked_path)
     checked = spark.read.parquet(checked_path)
     checked.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{run_dir}/quarantine")
     edited = mt.apply_edits(t.ledger, checked, policy).select(*[f.name for f in schemas.LEDGER.fields])
     path = sinks.write_ledger_version(edited, f"{run_dir}/ledger")
-    return sinks.read_ledger(spark, path).select(*_EDIT_OUTPUT)
+    return sinks.read_ledger(spark, path)
+
+
+def apply_ledger_edits(spark: SparkSession, t: Tables, run_dir: str, policy: Policy) -> DataFrame:
+    """The ledger after the manual edits, in the columns that edits can change."""
+    return edited_ledger(spark, t, run_dir, policy).select(*_EDIT_OUTPUT)
+
+
+def edit_then_rebuild(spark: SparkSession, t: Tables, run_dir: str, log_root: str, policy: Policy) -> DataFrame:
+    """Apply the manual edits, then rebuild the ledger from the raw sources on top
+    of the edited version, so that its overrides live on in the next one.
+    Returns the overrides that the rebuilt ledger carries."""
+    edited = edited_ledger(spark, t, run_dir, policy)
+    src = Sources(t.erp_documents, t.billing_lines, t.order_headers, t.crm_invoices, t.reps)
+    rebuilt = audited_rebuild(spark, src, edited, run_dir, log_root, policy)
+    return carried_overrides(rebuilt.ledger, edited)
 
 
 def import_rep_targets(spark: SparkSession, t: Tables, run_dir: str, policy: Policy) -> DataFrame:

@@ -57,11 +57,12 @@ def publish_report_pack(spark: SparkSession, t: Tables, run_dir: str, segment: s
 
 
 def statement_threshold_tests(ledger: DataFrame, reps: DataFrame, policy: Policy) -> DataFrame:
-    """Per gated-unit rep, year and month: gated sales where the rep
-    participates, tested on the monthly threshold, and the quarter's sales
+    """Per gated-unit rep, year and month with a ledger line of the rep: gated
+    sales (0 if none), tested on the monthly threshold, and the quarter's sales
     tested on the quarterly threshold."""
     directory = rp.rep_directory(reps, unit=policy.gated_unit)
-    counted = ledger.where(F.coalesce(F.lower("product").contains(policy.gated_product.lower()), F.lit(False)))
+    gated = F.lower("product").contains(policy.gated_product.lower())
+    counted = ledger.withColumn("amount", F.when(gated, F.col("amount")).otherwise(0.0))
     monthly = (
         rp.rows_per_rep(counted, directory.select("rep", "monthly_threshold", "quarterly_threshold"))
         .groupBy("rep", "year", "month")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow import schemas
+from quotaflow.operators import audits as au
 from quotaflow.operators import commission as cm
 from quotaflow.operators import lines as ln
 from quotaflow.operators.reports import global_positions
@@ -116,3 +117,19 @@ def rebuild(
         ledger = cm.carry_overrides(ledger, previous_ledger).select(*[f.name for f in schemas.LEDGER.fields])
     ledger_path = sinks.write_ledger_version(ledger, f"{warehouse}/ledger", version)
     return RebuildResult(report_path, ledger_path, report, sinks.read_ledger(spark, ledger_path))
+
+
+def audited_rebuild(
+    spark: SparkSession, src: Sources, previous_ledger: DataFrame, warehouse: str, log_root: str, policy: Policy
+) -> RebuildResult:
+    """Rebuild, write the issues of the report lines under ``report_line_issues``,
+    and add one row to the run log at ``log_root``, also when the rebuild fails."""
+    try:
+        result = rebuild(spark, src, previous_ledger, warehouse, policy)
+        sinks.write_version(au.report_line_issues(result.report, policy), f"{warehouse}/report_line_issues")
+    except Exception as error:
+        sinks.append_run_log(sinks.run_log_entry(spark, "manual", "error", F.lit(str(error))), log_root)
+        raise
+    done = F.lit(f"ledger rebuilt: {result.ledger_path}")
+    sinks.append_run_log(sinks.run_log_entry(spark, "manual", "success", done), log_root)
+    return result
