@@ -1,12 +1,16 @@
 """Scoring texts by prediction by partial matching, trained on the corpus.
 
-The longest context is the whole word: a word seen in training costs its share
-of all training words. Any other word escapes to a byte-context trie and is
-spelled there, byte by byte: each byte is predicted from the longest context of
+The longest context is the language: a word seen in it costs about its share of
+the words of that language. Other words escape to the words of all training
+texts, and words new there too escape to a byte-context trie and are spelled, byte by byte: each byte is predicted from the longest context of
 earlier bytes that knows it. A context that does not know it passes the byte on
 to the next shorter one at the price of an escape (one count for every symbol
 the context knows), and the symbols it does know are left out there.
 
+Only training texts state their language. A text is scored under every language,
+and the probabilities are added up, each weighted by its share of the training
+texts; so the text's own words decide.
+
 Counts of words and contexts are ordinary grouped tables, as large as the
 corpus makes them; nothing of them is collected. Only words that make up at
 least one in ``FREQUENT`` of the training words are broadcast, and there can be
@@ -16,9 +20,10 @@ no more than ``FREQUENT`` of those. All other words meet their counts in a join.
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +33,7 @@ from quotaflow.llm.common import documents, saved, schema_of, with_columns
 
 ORDER = 5
 FREQUENT = 1 << 19
+LANGUAGES = 16  # a language needs this part of the training texts for counts of its own
 SYMBOLS = 257  # all bytes and the end of a word
 START, END = " ", "\n"  # neither occurs inside a word
 TEXT_END = b""  # the token after the last word
@@ -39,22 +45,38 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), TEXT_END]
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """Occurrences of every token of ``docs(text, held_out)`` in the training
-    texts: ``word`` (binary), ``count`` (0 if only held-out texts have it)."""
+def numbered_languages(texts: DataFrame) -> tuple[DataFrame, list[float]]:
+    """Replace ``language`` by a number, and give every language's share of the
+    training texts. Languages of fewer than one text in ``LANGUAGES``, and texts
+    without one, get -1 and count in the words of all texts only."""
+    learnt = texts.where("not held_out")
+    total = learnt.count()
+    common = learnt.where("language is not null").groupBy("language").count().where(F.col("count") * LANGUAGES >= total).orderBy("language").collect()
+    number = F.lit(-1)
+    for k, row in enumerate(common):
+        number = F.when(F.col("language") == row["language"], k).otherwise(number)
+    return texts.withColumn("language", number), [row["count"] / (total + 1) for row in common]
+
+
+def word_counts(docs: DataFrame, languages: int = 0) -> DataFrame:
+    """Occurrences of every token of ``docs(text, held_out, language)`` in the
+    training texts: ``word`` (binary), ``count`` (0 if only held-out texts have
+    it), and ``count_0``, ``count_1`` ... in the texts of each language."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            learnt: Counter = Counter()
-            for text, held_out in zip(batch["text"], batch["held_out"], strict=True):
+            learnt: defaultdict[int, Counter] = defaultdict(Counter)
+            for text, held_out, language in zip(batch["text"], batch["held_out"], batch["language"], strict=True):
                 if held_out:
-                    learnt.update(dict.fromkeys(tokens(text), 0))
+                    learnt[-1].update(dict.fromkeys(tokens(text), 0))
                 else:
-                    learnt.update(tokens(text))
-            yield pd.DataFrame({"word": list(learnt), "count": list(learnt.values())})
+                    learnt[language].update(tokens(text))
+            for language, counts in learnt.items():
+                yield pd.DataFrame({"word": list(counts), "language": language, "count": list(counts.values())})
 
-    partial = docs.select("text", "held_out").mapInPandas(counted, "word binary, count long")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+    partial = docs.select("text", "held_out", "language").mapInPandas(counted, "word binary, language int, count long")
+    return partial.groupBy("word").agg(F.sum("count").alias("count"), *[
+        F.sum(F.when(F.col("language") == k, F.col("count")).otherwise(0)).alias(f"count_{k}") for k in range(languages)])
 
 
 def padded(word: Column, order: int) -> Column:
@@ -118,12 +140,23 @@ def symbol_costs(grams: DataFrame, nodes: list[DataFrame]) -> DataFrame:
     return found.select("gram", (F.col("cost") + left).alias("cost"))
 
 
-def word_scores(counts: DataFrame, order: int = ORDER) -> tuple[DataFrame, int]:
+def word_scores(counts: DataFrame, languages: int = 0, order: int = ORDER) -> tuple[DataFrame, int, list[float]]:
     """``word``, ``count`` and log10 probabilities ``base`` (add-one word counts)
-    and ``score`` of every word of ``counts``; and the training tokens in all."""
+    and ``score`` (the model without a language) of every word of ``counts``; the
+    training tokens in all; and the price of the escape from each language.
+
+    Under language k a word's log10 probability is ``score``, that price and
+    ``gain_k``, which is 0 for the words that the language lacks."""
     counts = saved(counts, "word-counts")
     learnt = counts.where("count > 0")
-    total, different = learnt.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    own = [f"count_{k}" for k in range(languages)]
+    total, different, *sizes = learnt.agg(
+        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"),
+        *[f(c) for c in own for f in (F.sum, lambda c: F.count_if(F.col(c) > 0))]).first()
+    words, kinds = sizes[::2], sizes[1::2]
+    escapes = [math.log10(v / (n + v)) for n, v in zip(words, kinds, strict=True)]
+    gains = [F.log10(1 + F.col(c) * F.lit(float(total + different)) / (F.col("count") * v)).alias(f"gain_{k}")
+             for k, (c, v) in enumerate(zip(own, kinds, strict=True))]
     base = F.log10((F.col("count") + 1) / F.lit(float(total + different + 1)))
     # Shorter contexts learn a word once, when the word itself is new.
     grams = saved(spelled(learnt.select("word"), order).groupBy("gram").agg(F.count("*").alias("count")), "grams")
@@ -132,14 +165,17 @@ def word_scores(counts: DataFrame, order: int = ORDER) -> tuple[DataFrame, int]:
     costs = symbol_costs(spelled(unknown, order).select("gram").distinct(), nodes)
     escape = math.log10(different / (total + different)) if different else 0.0
     spelling = spelled(unknown, order).join(costs, "gram").groupBy("word").agg((F.sum("cost") + escape).alias("score"))
-    known = learnt.select("word", "count", base.alias("base"), F.log10(F.col("count") / F.lit(float(total + different))).alias("score"))
-    new = spelling.select("word", F.lit(0).cast("long").alias("count"), F.lit(-math.log10(total + different + 1)).alias("base"), "score")
-    return saved(known.unionByName(new), "word-scores"), total
+    known = learnt.select("word", "count", base.alias("base"), F.log10(F.col("count") / F.lit(float(total + different))).alias("score"), *gains)
+    new = spelling.select("word", F.lit(0).cast("long").alias("count"), F.lit(-math.log10(total + different + 1)).alias("base"), "score",
+                          *[F.lit(0.0).alias(f"gain_{k}") for k in range(languages)])
+    return saved(known.unionByName(new), "word-scores"), total, escapes
 
 
-def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, frequent: int = FREQUENT) -> DataFrame:
+def score_texts(
+    docs: DataFrame, held_out: Column, language: Column | None = None, order: int = ORDER, frequent: int = FREQUENT,
+) -> DataFrame:
     """Score every text of ``docs(doc_id, text)``, learning from the rows for
-    which ``held_out`` is not true.
+    which ``held_out`` is not true. ``language`` is read from those rows only.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` and
@@ -148,55 +184,68 @@ def score_texts(docs: DataFrame, held_out: Column, order: int = ORDER, frequent:
     that repeat are scored one by one. Without training rows each byte is as
     likely as any other.
     """
-    texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    scores, total = word_scores(word_counts(texts), order)
+    stated = F.lit(None).cast("string") if language is None else language
+    texts, shares = numbered_languages(
+        docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), stated.alias("language")))
+    scores, total, escapes = word_scores(word_counts(texts, len(shares)), len(shares), order)
+    parts = ["base", "score", *(f"gain_{k}" for k in range(len(shares)))]
     least = max(1.0, total / frequent)
-    common = {bytes(r["word"]): (r["base"], r["score"]) for r in scores.where(F.col("count") >= least).toLocalIterator()}
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+    common = scores.where(F.col("count") >= least).select("word", *parts).toArrow()
+    places = {word: at for at, word in enumerate(common["word"].to_pylist())}
+    shared = docs.sparkSession.sparkContext.broadcast((places, np.column_stack([common[c].to_numpy() for c in parts])))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Per text the sums over its frequent words, and its other words with
         their numbers; before them a key of the text's own that is no word."""
-        frequent_words = shared.value
+        frequent_words, values = shared.value
         for batch in batches:
             rows = []
             for text, key in zip(*(batch.column(c).to_pylist() for c in ("text", "text_key")), strict=True):
-                base, score, seen, words, times = 0.0, 0.0, 0, [f" {key}".encode()], [0]
+                found, found_times, words, times = [], [], [f" {key}".encode()], [0]
                 for word, n in Counter(tokens(text)).items():
-                    if value := frequent_words.get(word):
-                        base, score, seen = base + n * value[0], score + n * value[1], seen + n
+                    if (place := frequent_words.get(word)) is not None:
+                        found.append(place)
+                        found_times.append(n)
                     else:
                         words.append(word)
                         times.append(n)
-                rows.append((seen, base, score, words, times))
-            kinds = {"seen": pa.int64(), "base": pa.float64(), "score": pa.float64(), "words": pa.list_(pa.binary()), "times": pa.list_(pa.int64())}
+                sums = np.array(found_times, np.float64) @ values[np.array(found, np.int64)]
+                rows.append((sum(found_times), sums, words, times))
+            kinds = {"seen": pa.int64(), "sums": pa.list_(pa.float64()), "words": pa.list_(pa.binary()), "times": pa.list_(pa.int64())}
             columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
             yield with_columns(batch.drop_columns(["text"]), **{n: pa.array(c, k) for (n, k), c in zip(kinds.items(), columns, strict=True)})
 
-    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    keyed = texts.select("doc_id", "text", "held_out", F.xxhash64("text").alias("text_key"))
     rows = keyed.mapInArrow(summed, schema_of(
-        keyed.drop("text"), "seen long", "base double", "score double", "words array<binary>", "times array<long>"))
+        keyed.drop("text"), "seen long", "sums array<double>", "words array<binary>", "times array<long>"))
     first = F.col("at") == 0
-    parts = rows.select("*", F.posexplode("words").alias("at", "word")).select(
+    words = rows.select("*", F.posexplode("words").alias("at", "word")).select(
         "doc_id", "held_out", "text_key", "word", F.get("times", F.col("at")).alias("n"), first.cast("long").alias("row"),
-        *[F.when(first, F.col(c)).otherwise(F.lit(0)).alias(c) for c in ("seen", "base", "score")]).alias("p")
+        F.when(first, F.col("seen")).otherwise(0).alias("seen"), F.when(first, F.col("sums")).alias("sums")).alias("p")
     rare = scores.where(F.col("count") < least).alias("s")
     known = F.when(F.col("s.count") > 0, F.col("n")).otherwise(0)
+    zero = F.lit(0.0)
     sums = (
-        parts.join(rare, F.col("p.word") == F.col("s.word"), "left")
+        words.join(rare, F.col("p.word") == F.col("s.word"), "left")
         .groupBy("doc_id", "held_out", "text_key")
         .agg(
             F.sum("row").alias("rows"), F.sum(F.col("n") + F.col("seen")).alias("n_tokens"), F.sum(known + F.col("seen")).alias("n_known"),
-            F.sum(F.col("p.base") + F.col("n") * F.coalesce("s.base", F.lit(0.0))).alias("base_score"),
-            F.sum(F.col("p.score") + F.col("n") * F.coalesce("s.score", F.lit(0.0))).alias("score"))
+            *[F.sum(F.coalesce(F.get("p.sums", F.lit(at)), zero) + F.col("n") * F.coalesce(f"s.{c}", zero)).alias(c) for at, c in enumerate(parts)])
     )
-    return sums.withColumn("__row", F.explode(F.sequence(F.lit(1), F.col("rows")))).select(
-        "doc_id", "held_out", F.expr("n_tokens div rows").alias("n_tokens"), F.expr("n_known div rows").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") / F.col("rows")).alias("base_score"),
-        (F.col("score") / F.col("rows")).alias("score"))
+    one = sums.select(
+        "doc_id", "held_out", "rows", *[F.expr(f"{c} div rows").alias(c) for c in ("n_tokens", "n_known")],
+        *[(F.col(c) / F.col("rows")).alias(c) for c in parts])
+    # What each language adds to the score without one, as log10.
+    added = F.array(F.lit(math.log10(1 - sum(shares))), *[
+        F.col(f"gain_{k}") + F.col("n_tokens") * escape + math.log10(share) for k, (share, escape) in enumerate(zip(shares, escapes, strict=True))])
+    best = F.array_max("added")
+    mixed = best + F.log10(F.aggregate("added", zero, lambda total, x: total + F.pow(F.lit(10.0), x - best)))
+    return one.withColumn("added", added).withColumn("__row", F.explode(F.sequence(F.lit(1), F.col("rows")))).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"), (F.col("score") + mixed).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """log10 probability of every document; one in seven is held out of training."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    return score_texts(documents(spark, tables), held_out)
+    return score_texts(documents(spark, tables), held_out, F.col("lang"))

@@ -146,6 +146,29 @@ def test_language_model_counts_and_probabilities(spark, docs):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
+def test_language_contexts_share_out_all_probability(spark):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate(
+        [("the cat the dog", "en"), ("the end", "en"), ("le chat le chien", "fr"), ("ohne", None), ("le cat", "fr"), ("the dog", None)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    held_out = F.col("doc_id") >= 4
+    learnt = [(lm_scoring.tokens(t), lang) for i, t, lang in rows if i < 4]
+    every = [w for words, _ in learnt for w in words]
+
+    def likelihood(words: list[bytes], lang: str | None) -> float:
+        own = [w for t, known in learnt if known == lang for w in t]
+        p = 1.0
+        for w in words:
+            q = every.count(w) / (len(every) + len(set(every)))
+            p *= (own.count(w) + len(set(own)) * q) / (len(own) + len(set(own))) if lang else q
+        return p
+
+    shares = {"en": 2 / 5, "fr": 1 / 5, None: 2 / 5}
+    for frequent in (1, 1 << 19):
+        got = lm_scoring.score_texts(docs, held_out, F.col("lang"), order=2, frequent=frequent).collect()
+        assert {r.doc_id: 10 ** r.score for r in got} == pytest.approx({
+            i: sum(share * likelihood(lm_scoring.tokens(t), lang) for lang, share in shares.items()) for i, t, _ in rows})
+
+
 def test_context_trie_against_plain_ppm(spark):
     words, order = [b"abab", b"abc", b"bab", b"cab"], 2
     counts: dict[str, dict[str, int]] = defaultdict(lambda: defaultdict(int))
