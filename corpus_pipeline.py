@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotaflow.llm import mixing, near_dedup, packing, secrets, toxicity
 from quotaflow.llm.common import documents, saved
@@ -38,9 +39,12 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents with their places in the training sequences."""
+    """Pieces of the documents with their token ids and their places in the
+    training sequences. Only lengths are packed; the ids, far larger, meet their
+    places again by a key of each row, since mixed documents repeat."""
     pieces = packing.token_pieces(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-    return packing.pack(saved(pieces.drop("ids"), "token-pieces"))
+    pieces = saved(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    return packing.pack(pieces.drop("ids")).join(pieces.select("row", "ids"), "row").drop("row")
 
 
 STAGES = [

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from quotaflow.llm import chat_format, fingerprints, lm_scoring, mixing, near_dedup, packing, quality, secrets, token_counts, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -102,6 +103,20 @@ def test_packed_pieces_hold_every_token(docs):
         assert end <= 2048
 
 
+def test_training_sequences_hold_their_tokens(spark, docs, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setenv("TOKENIZER_DIR", os.path.dirname(tokenizer("byte_bpe_50k.json")))
+    plain = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    sequences = defaultdict(list)
+    for p in corpus_pipeline.packed(spark, docs, "").collect():
+        assert len(p.ids) == 4 * p.length
+        sequences[p.sequence_id].append((p.offset, p.ids))
+    got = np.frombuffer(b"".join(ids for parts in sequences.values() for _, ids in sorted(parts)), "<u4")
+    want = [i for r in docs.collect() for i in [*plain.encode(r.text or "", add_special_tokens=False).ids, 0]]
+    assert sorted(got.tolist()) == sorted(want)
+
+
 def test_best_fit_takes_the_fullest_sequence():
     lengths = np.array(sorted(random.Random(1).choices(range(1, 101), k=400), reverse=True))
     numbers, offsets = packing.best_fit_decreasing(lengths, 100)
