@@ -2,9 +2,14 @@
 and common words are from those of its language.
 
 Each document gets two histograms: character classes, and the share of common
-words of several languages. The reference of a language is the mean histogram
-of its documents. The Jensen-Shannon distance to it (0: alike, 1: nothing in
-common) judges a document that is long enough for its shares to mean something.
+words of several languages. The reference of a language is the median of each
+share over its ordinary documents, and the spread of their own Jensen-Shannon
+distances to it (0: alike, 1: nothing in common) says how far is too far for a
+document that is long enough for its shares to mean something.
+
+Ordinary are the documents that pass the first rules and, counted outwards from
+the half nearest to a first reference, lie in one cluster with it. So junk of one
+kind, if it is less than half of a language, does not become its standard.
 """
 
 from __future__ import annotations
@@ -20,7 +25,11 @@ WINDOW_WORDS = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 LEAST_WORDS_TO_COMPARE = 50
-MOST_DISTANCE = 0.3
+LEAST_DOCUMENTS = 30  # fewer do not show how far a language's documents spread
+MOST_DISTANCE = 0.3  # for the languages of so few documents
+CHANCE_DISTANCE = 0.12  # 50 words of the language itself lie about so far off
+ORDINARY_SPREADS, MOST_SPREADS = 3.5, 5.0  # standard deviations above the mean distance
+STEPS = 1000  # of the histogram of distances
 
 # Frequent short words by language.
 COMMON_WORDS = {
@@ -136,6 +145,41 @@ def rest_added(common: Column) -> Column:
     return F.concat(common, F.array(F.greatest(F.lit(0.0), 1 - F.aggregate(common, F.lit(0.0), lambda a, v: a + v))))
 
 
+def with_distance(counted: DataFrame, ordinary: Column) -> DataFrame:
+    """Add ``distance``: how far each document's histograms are from the medians
+    of the ``ordinary`` documents of its language."""
+    parts = {"classes": len(OTHER_CLASSES) + 3, "common": len(COMMON_WORDS)}
+    usual = saved(counted.where(ordinary).groupBy(F.col("lang").alias("usual_lang")).agg(*[
+        F.array(*[F.percentile_approx(F.col(name)[i], 0.5) for i in range(n)]).alias(f"usual_{name}") for name, n in parts.items()]), "references")
+    distance = F.greatest(
+        divergence(F.col("classes"), F.col("usual_classes")),
+        divergence(rest_added(F.col("common")), rest_added(F.col("usual_common"))))
+    return counted.join(F.broadcast(usual), F.col("lang").eqNullSafe(F.col("usual_lang")), "left").withColumn(
+        "distance", F.when(F.col("comparable"), distance)).drop("usual_lang", "usual_classes", "usual_common")
+
+
+def cluster_end(steps: Column) -> Column:
+    """The step up to which distances belong together, from a histogram of
+    ``step`` and ``n`` in rising order: starting with the nearer half, the end moves
+    out to the mean and some standard deviations of what it holds, until it stays."""
+    def sums(end: Column) -> Column:
+        zero = F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("x"), F.lit(0.0).alias("xx"))
+        return F.aggregate(F.filter(steps, lambda s: s["step"] <= end), zero, lambda a, s: F.struct(
+            (a["n"] + s["n"]).alias("n"), (a["x"] + s["n"] * s["step"]).alias("x"), (a["xx"] + s["n"] * s["step"] * s["step"]).alias("xx")))
+
+    def further(end: Column, _: Column) -> Column:
+        def reach(a: Column) -> Column:
+            mean = a["x"] / a["n"]
+            return mean + ORDINARY_SPREADS * F.sqrt(F.greatest(a["xx"] / a["n"] - mean * mean, F.lit(0.0)))
+        return F.greatest(end, with_value(sums(end), reach))
+
+    total = F.aggregate(steps, F.lit(0.0), lambda a, s: a + s["n"])
+    start = F.struct(F.lit(0.0).alias("n"), F.lit(0.0).alias("end"))
+    half = with_value(total, lambda t: F.aggregate(steps, start, lambda a, s: F.struct(
+        (a["n"] + s["n"]).alias("n"), F.when(2 * a["n"] < t, s["step"].cast("double")).otherwise(a["end"]).alias("end")), lambda a: a["end"]))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(50)), half, further)
+
+
 def judge(docs: DataFrame, most_distance: float = MOST_DISTANCE, least_words: int = LEAST_WORDS_TO_COMPARE) -> DataFrame:
     """Judge every row of ``docs(doc_id, text, lang)``.
 
@@ -145,6 +189,7 @@ def judge(docs: DataFrame, most_distance: float = MOST_DISTANCE, least_words: in
     the language's reference and ``kept``. Null and blank texts have no words
     and fail. Documents without language share a reference of their own, and
     those too short to compare are judged by the first rules alone.
+    ``most_distance`` holds for languages of too few documents to show a spread.
     """
     text = F.coalesce("text", F.lit(""))
     worded = docs.select("doc_id", "lang", text.alias("text")).withColumn("words", word_list(F.col("text"))).withColumn(
@@ -154,20 +199,26 @@ def judge(docs: DataFrame, most_distance: float = MOST_DISTANCE, least_words: in
         (F.length("text") - F.col("spaces")).cast("long").alias("word_chars"), F.col("symbols").cast("long").alias("n_symbols"),
         repeated_lines(F.col("text")).alias("n_dup_lines"),
         repeated_words(F.col("windows")).alias("n_repeat_words"))
-    counted = saved(counted, "quality")
-    parts = {"classes": len(OTHER_CLASSES) + 3, "common": len(COMMON_WORDS)}
-    means = saved(counted.where(F.col("n_words") >= least_words).groupBy("lang").agg(*[
-        F.array(*[F.avg(F.col(name)[i]) for i in range(n)]).alias(f"usual_{name}") for name, n in parts.items()]), "references")
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
-    distance = F.when(F.col("n_words") >= least_words, F.greatest(
-        divergence(F.col("classes"), F.col("usual_classes")),
-        divergence(rest_added(F.col("common")), rest_added(F.col("usual_common")))))
-    usual = means.withColumnRenamed("lang", "usual_lang")
-    return (
-        counted.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
-        .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), distance.alias("distance"))
-        .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= most_distance))
-    )
+    counted = saved(counted.withColumn("base_failed", failed).withColumn("comparable", F.col("n_words") >= least_words), "quality")
+    sound = F.col("comparable") & ~F.col("base_failed")
+
+    def by_language(df: DataFrame, limits: DataFrame) -> DataFrame:
+        return df.join(F.broadcast(limits), F.col("lang").eqNullSafe(F.col("limit_lang")), "left").drop("limit_lang")
+
+    step = F.floor(F.col("distance") * STEPS).cast("int")
+    first = with_distance(counted, sound)
+    steps = first.where(sound).groupBy(F.col("lang").alias("limit_lang"), step.alias("step")).agg(F.count("*").alias("n"))
+    ends = steps.groupBy("limit_lang").agg(F.sort_array(F.collect_list(F.struct("step", "n"))).alias("steps"))
+    ends = saved(ends.select("limit_lang", cluster_end(F.col("steps")).alias("end")), "clusters")
+    ordinary = by_language(first.withColumn("step", step), ends).withColumn("ordinary", sound & (F.col("step") <= F.col("end")))
+    judged = with_distance(ordinary.drop("distance", "step", "end"), F.col("ordinary"))
+    spread = F.greatest(F.lit(CHANCE_DISTANCE), F.avg("distance") + MOST_SPREADS * F.stddev_pop("distance"))
+    limits = judged.where("ordinary").groupBy(F.col("lang").alias("limit_lang")).agg(
+        F.when(F.count("*") >= LEAST_DOCUMENTS, spread).otherwise(most_distance).alias("limit"))
+    return by_language(judged, saved(limits, "limits")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
+        (~F.col("base_failed") & F.coalesce(F.col("distance") <= F.col("limit"), F.lit(True))).alias("kept"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -231,6 +231,17 @@ def test_quality_counts(docs):
     assert all(r.kept is not None and not (r.kept and r.base_failed) for r in got)
 
 
+def test_much_junk_does_not_become_the_standard(spark):
+    rng = random.Random(3)
+    words = ["the", "of", "and", "to"] * 60 + ["".join(rng.choices("aeinorst", k=6)) for _ in range(1500)]
+    texts = [" ".join(rng.choices(words, k=rng.randint(150, 400))) + "." for _ in range(300)]
+    texts = [t.replace(" ", " | ") if i % 3 == 0 else t for i, t in enumerate(texts)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    rows = quality.judge(docs).collect()
+    assert not any(r.base_failed for r in rows)
+    assert {r.doc_id for r in rows if r.kept} == {i for i in range(300) if i % 3}
+
+
 def test_secrets_found_and_masked(spark):
     key, token = "AKIA" + "ABCDEFGHIJ234567", "q7Zr1vK9xPw3LmT8sYb2Hd5N"
     texts = {1: f"é Password: '{'a1' * 8}' and {key}!", 2: "nothing here", 3: None, 4: f"see {token} there", 5: "0123456789abcdef" * 2,
