@@ -1,7 +1,7 @@
 """Finding secrets in texts: known forms, and strings too random to be language.
 
 Known forms are assignments to a password-like name, access key ids and long
-hexadecimal strings. Every other long token without a blank is tested for
+hexadecimal strings. Every other token of 12 or more characters is tested for
 randomness under the encoding it seems to use: a chi-squared statistic on how
 evenly it uses the alphabet, the number of runs of letters and digits, and how
 often vowels and consonants take turns. Each test says how far the token is from
@@ -21,10 +21,11 @@ from quotaflow.llm.common import documents
 
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 KINDS = ("assign", "access", "hex", "random")
-PATTERNS = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}", "random": "[A-Za-z0-9+/_=-]{20,}"}
+PATTERNS = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{14,}", "hex": "[0-9a-f]{16,}", "random": "[A-Za-z0-9+/_=-]{12,}"}
 LEAST_VALUE = 12
 FALSE_DISCOVERIES = 0.001
-LENGTH_CLASSES = (24, 32, 48, 64)  # upper ends; the last class is open
+LENGTH_CLASSES = (15, 19, 24, 32, 48, 64)  # upper ends; the last class is open
+LEAST_SURPRISE = 4.6  # one token in a hundred; binds only at rates above 0.01
 STEPS_PER_UNIT = 4  # of the histogram of -ln p
 MOST_STEPS = 400
 MASK = "[secret]"
@@ -40,18 +41,21 @@ def found(text: Column, kind: str) -> Column:
     ``kind`` by its number and the matched ``value``."""
     pattern = PATTERNS[kind]
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    secret = F.regexp_extract_all(text, F.lit(pattern), F.lit(2)) if kind == "assign" else values
     between = F.transform(F.split(text, pattern, -1), lambda p: F.length(p))
+    # One array, so that the text is searched once and not for every match; what
+    # follows the last match comes without a value.
+    matches = F.zip_with(values, between, lambda v, n: F.struct(v.alias("value"), n.alias("before")))
     empty = F.array().cast("array<struct<start:int,end:int,kind:int,value:string>>")
 
-    def placed(state: Column, i: Column) -> Column:
-        start = state["at"] + F.get(between, i)
-        end = start + F.length(F.get(values, i))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"), F.get(values, i).alias("value"))
-        enough = F.length(F.get(secret, i)) >= (LEAST_VALUE if kind == "assign" else 0)
+    def placed(state: Column, match: Column) -> Column:
+        start = state["at"] + match["before"]
+        end = start + F.length(match["value"])
+        span = F.struct(start.alias("start"), end.alias("end"), F.lit(KINDS.index(kind)).alias("kind"), match["value"].alias("value"))
+        secret = F.regexp_extract(match["value"], pattern, 2) if kind == "assign" else match["value"]
+        enough = F.length(secret) >= (LEAST_VALUE if kind == "assign" else 0)
         return F.struct(end.alias("at"), F.when(enough, F.array_append(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    spans = F.aggregate(F.sequence(F.lit(0), F.size(values) - 1), F.struct(F.lit(0).alias("at"), empty.alias("spans")), placed, lambda s: s["spans"])
+    spans = F.aggregate(matches, F.struct(F.lit(0).alias("at"), empty.alias("spans")), placed, lambda s: s["spans"])
     return F.when(text.rlike(pattern), spans).otherwise(empty)
 
 
@@ -59,7 +63,7 @@ def surprise(token: Column) -> Column:
     """-ln of a bound on the p-value of a token under "this is written language"."""
     n = F.length(token).cast("double")
     size = (
-        F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(token.rlike("^[A-Z2-7=]+$"), 32.0)
+        F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16.0).when(token.rlike("^([a-z]+|[A-Z]+)$"), 26.0).when(token.rlike("^[A-Z2-7=]+$"), 32.0)
         .when(token.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36.0).otherwise(64.0))
     used = F.aggregate(F.array_distinct(F.split(token, "")), F.lit(0.0), lambda a, c: a + F.pow(n - F.length(F.replace(token, c, F.lit(""))), F.lit(2.0)))
     chi = size / n * used - n
@@ -71,9 +75,10 @@ def surprise(token: Column) -> Column:
 
     runs = excess(r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])", CLASS_CHANGE)
     turns = -excess(r"(?i)(?<=[aeiouy])(?=[b-df-hj-np-tv-xz])|(?<=[b-df-hj-np-tv-xz])(?=[aeiouy])", TURN)
-    joint = (evenness + runs + turns) / 3 ** 0.5
-    # Letters alone may be a name or a joined phrase; without a digit nothing is claimed.
-    return F.when((joint > 0) & token.rlike("[0-9]") & token.rlike("[A-Za-z]"), joint * joint / 2).otherwise(0.0)
+    # Letters of one case have no runs to count; the other two tests judge them.
+    one_case = token.rlike("^([A-Z]?[a-z]+|[A-Z]+)$")
+    joint = F.when(one_case, (evenness + turns) / 2 ** 0.5).otherwise((evenness + runs + turns) / 3 ** 0.5)
+    return F.pow(F.greatest(joint, F.lit(0.0)), F.lit(2.0)) / 2
 
 
 def length_class(n: Column) -> Column:
@@ -81,9 +86,10 @@ def length_class(n: Column) -> Column:
 
 
 def candidates(text: Column) -> Column:
-    """Long tokens that hold a letter and a digit, with their ``surprise``."""
-    mixed = F.filter(found(text, "random"), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
-    return F.transform(mixed, lambda s: s.withField("surprise", surprise(s["value"])))
+    """Long tokens that hold a letter, with their ``surprise``. Digits alone are
+    numbers, of which written language says nothing."""
+    lettered = F.filter(found(text, "random"), lambda s: s["value"].rlike("[A-Za-z]"))
+    return F.transform(lettered, lambda s: s.withField("surprise", surprise(s["value"])))
 
 
 def limits(texts: DataFrame, rate: float = FALSE_DISCOVERIES) -> list[float]:
@@ -99,7 +105,7 @@ def limits(texts: DataFrame, rate: float = FALSE_DISCOVERIES) -> list[float]:
         total, so_far, limit = sum(c for _, c in own), 0, float("inf")
         for at, count in own:
             so_far += count
-            if total * 2.718281828459045 ** (-at / STEPS_PER_UNIT) <= rate * so_far:
+            if at / STEPS_PER_UNIT >= LEAST_SURPRISE and total * 2.718281828459045 ** (-at / STEPS_PER_UNIT) <= rate * so_far:
                 limit = at / STEPS_PER_UNIT
         least.append(limit)
     return least

@@ -254,6 +254,16 @@ def test_secrets_found_and_masked(spark):
     assert "a1a1" not in masked[1] and key not in masked[1]
 
 
+def test_short_and_letters_only_keys_are_found(spark):
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = ["".join(rng.choices(signs, k=n)) for signs, n in ((letters + "0123456789", 16), (letters + "0123456789", 18), (letters, 32), (letters, 40))]
+    plain = ["internationalization", "Rechtsschutzversicherung", "responsibilities", "com/example/reports/index", "123456789012345", "Understanding"]
+    docs = spark.createDataFrame([(f"see {w} there",) for w in [*keys, *plain * 3]], "text string")
+    got = {s.value for r in secrets.with_secrets(docs).collect() for s in r.secrets}
+    assert got == set(keys)
+
+
 def test_fingerprint_search_is_complete(spark, docs):
     rows = fingerprints.fingerprints(docs.select("doc_id", "text")).collect()
     assert len(rows) == docs.count()
