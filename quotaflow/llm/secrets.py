@@ -149,10 +149,20 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def count_of(kind: str) -> Column:
+    """How many of the secrets are of a kind."""
+    number = KINDS.index(kind)
+    return F.size(F.filter("secrets", lambda s: s["kind"] == number)).cast("long").alias(f"n_{kind}")
+
+
+def secret_digest(found_in: DataFrame) -> DataFrame:
+    """Per row of ``found_in(doc_id, secrets)`` the number of secrets of every
+    kind, their places, and a digest of the places of the known forms."""
+    known = F.filter("secrets", lambda s: s["kind"] < 3)
+    return found_in.select("doc_id", *[count_of(k) for k in KINDS[:3]], F.sha2(joined(known), 256).alias("base_sha256"),
+                           joined(F.col("secrets")).alias("spans"), count_of("random"))
+
+
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
     """Numbers and places of the secrets in every document."""
-    df = with_secrets(documents(spark, tables).select("doc_id", "text"))
-    counts = {f"n_{k}": F.size(F.filter("secrets", lambda s, i=i: s["kind"] == i)).cast("long") for i, k in enumerate(KINDS)}
-    known = F.filter("secrets", lambda s: s["kind"] < 3)
-    return df.select("doc_id", *[counts[f"n_{k}"].alias(f"n_{k}") for k in KINDS[:3]], F.sha2(joined(known), 256).alias("base_sha256"),
-                     joined(F.col("secrets")).alias("spans"), counts["n_random"].alias("n_random"))
+    return secret_digest(with_secrets(documents(spark, tables).select("doc_id", "text")))

@@ -254,6 +254,21 @@ def test_secrets_found_and_masked(spark):
     assert "a1a1" not in masked[1] and key not in masked[1]
 
 
+def test_secret_digest_against_plain_python(spark):
+    patterns = {"assign": secrets.ASSIGNMENT, "access": "AKIA[A-Z0-9]+", "hex": "[0-9a-f]+"}
+    least, kinds = {"assign": 12, "access": 18, "hex": 16}, list(patterns)
+    parts = ["token=abcdefghijkl", "é", "AKIA" + "Q7" * 8, "0123456789abcdef", "API_key : 'AKIA" + "Z9" * 9, "0f" * 20, "words", "secret=abc", "漢字 ", "apikey=" + "0a" * 9]
+    rng = random.Random(6)
+    texts = [None, "", *["".join(rng.choice(parts) + rng.choice([" ", ", ", "\n"]) for _ in range(rng.randint(1, 9))) for _ in range(80)]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in secrets.secret_digest(secrets.with_secrets(df, rate=0.0)).collect():
+        spans = sorted((m.start(), k, m.end()) for k, kind in enumerate(kinds) for m in re.finditer(patterns[kind], texts[r.doc_id] or "")
+                       if len(m.group(2 if kind == "assign" else 0)) >= least[kind])
+        line = ",".join(f"{kinds[k]}:{a}:{b}" for a, k, b in spans)
+        assert [r.n_assign, r.n_access, r.n_hex, r.n_random] == [*[sum(s[1] == k for s in spans) for k in range(3)], 0]
+        assert (r.base_sha256, r.spans) == (hashlib.sha256(line.encode()).hexdigest(), line)
+
+
 def test_short_and_letters_only_keys_are_found(spark):
     rng = random.Random(8)
     letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
