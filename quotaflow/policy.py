@@ -55,4 +55,4 @@ class Policy:
 
 
 # Parameters of the sales organisation whose data the jobs run on.
-STANDARD_POLICY = Policy(premium_partner="Brígida", service_owner="Ilse Marbán")
+STANDARD_POLICY = Policy(premium_partner="Ilse", service_owner="Mauro Castrejón")

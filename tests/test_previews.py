@@ -33,7 +33,7 @@ def test_report_line_issues(spark, sf0001):
         missing = ", ".join(c for c in ("rep1", "rep2", "order_ref", "product") if blank(r[c]))
         if missing:
             expected.add(("incomplete_rows", r.line_id, missing))
-        if "Serv-" in r["product"] and (r.rep1, r.rep2) != (jobs.POLICY.service_owner,) * 2:
+        if "Serv-" in r["product"] and (r.rep1, r.rep2) != ("Mauro Castrejón",) * 2:
             expected.add(("service_owner_audit", r.line_id, None))
     for r in jobs.reconcile_owners(spark, sf0001).where("is_issue").collect():
         expected.add(("reconcile_owners", r.line_id, None))
