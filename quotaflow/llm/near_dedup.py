@@ -8,16 +8,20 @@ than the radius cannot have a partner on the other side. So each leaf becomes a
 shard that holds its own fingerprints and, as visitors, those of other leaves
 that lie close enough to one of the borders between them.
 
-The tree is laid out on a bounded sample; every fingerprint is routed through
-it, and the links found are exact whatever the sample was.
+The tree has a fixed depth, so a fingerprint visits as many shards on average
+however many there are. Shards are cut further by exact keys: of six blocks of
+bits, two fingerprints at most four bits apart share two at least, so they meet
+under one of the fifteen pairs of blocks. The tree is laid out on a bounded
+sample; every fingerprint is routed through it, and the links found are exact
+whatever the sample was.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +32,11 @@ from quotaflow.llm.components import connected_components
 SHINGLE_WORDS = 4
 RADIUS = 4
 HASH_SEED = 42
-LEAF_FINGERPRINTS = 1500
-TREE_SAMPLE = 100_000
+TREE_DEPTH = 3
+TREE_SAMPLE = 50_000
+SHARED_BLOCKS = 2
+BUCKET_ROWS = 200_000
+FEW = 8  # members of a group that are compared with one another at once
 
 
 def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -68,17 +75,16 @@ def distance(points: np.ndarray, point: np.uint64) -> np.ndarray:
 
 
 class VantageTree:
-    """Splits until a leaf should hold ``leaf`` of ``total`` fingerprints, or
-    until a border would run through too many of them."""
+    """Splits ``depth`` times, but not where a border would run through nearly
+    all fingerprints."""
 
-    def __init__(self, sample: np.ndarray, total: int, leaf: int, radius: int):
+    def __init__(self, sample: np.ndarray, depth: int, radius: int):
         self.radius, self.nodes, self.leaves = radius, [], 0
-        self.scale = total / max(1, len(sample))
-        self.root = self.split(sample, leaf, np.random.default_rng(0))
+        self.root = self.split(sample, depth, np.random.default_rng(0))
 
-    def split(self, sample: np.ndarray, leaf: int, random: np.random.Generator) -> int:
+    def split(self, sample: np.ndarray, depth: int, random: np.random.Generator) -> int:
         """Number of the new node, or minus one minus the number of a new leaf."""
-        if len(sample) * self.scale > leaf and len(sample) > 8:
+        if depth and len(sample) > 8:
             vantage = sample[random.integers(len(sample))]
             away = distance(sample, vantage)
             median = int(np.median(away))
@@ -87,7 +93,7 @@ class VantageTree:
             if 0 < near.sum() < len(sample) and border.mean() < 0.95:
                 self.nodes.append(None)
                 at = len(self.nodes) - 1
-                left, right = self.split(sample[near], leaf, random), self.split(sample[~near], leaf, random)
+                left, right = self.split(sample[near], depth - 1, random), self.split(sample[~near], depth - 1, random)
                 self.nodes[at] = (vantage, median, left, right)
                 return at
         self.leaves += 1
@@ -140,25 +146,71 @@ def shard_links(own: np.ndarray, visitors: np.ndarray, radius: int) -> list[tupl
     return links
 
 
-def similar_fingerprints(points: DataFrame, radius: int = RADIUS, leaf: int = LEAF_FINGERPRINTS, sample: int = TREE_SAMPLE) -> DataFrame:
+class BlockKeys:
+    """Exact keys for points at most ``radius`` bits apart: cut into ``radius`` +
+    ``SHARED_BLOCKS`` blocks of bits, they share ``SHARED_BLOCKS`` blocks at least."""
+
+    def __init__(self, radius: int):
+        edges = np.linspace(0, 64, radius + SHARED_BLOCKS + 1).round().astype(int).tolist()
+        self.blocks = [np.uint64((1 << b) - (1 << a)) for a, b in pairwise(edges)]
+        self.masks = np.array([np.bitwise_or.reduce(c) for c in combinations(self.blocks, SHARED_BLOCKS)], np.uint64)
+
+    def first_shared(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Number of the first key that two points share."""
+        return np.argmax(((a ^ b)[:, None] & self.masks) == 0, axis=1)
+
+
+def group_links(key: np.ndarray, number: np.ndarray, own: np.ndarray, points: np.ndarray, keys: BlockKeys, radius: int) -> np.ndarray:
+    """Links within the groups of equal ``key``. Small groups compare all members,
+    and a pair counts under the first key that it shares; large ones are searched
+    from point to point."""
+    order = np.argsort(key, kind="stable")
+    key, number, own, points = key[order], number[order], own[order], points[order]
+    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+    sizes = np.diff(np.r_[starts, len(key)])
+    few = np.repeat(sizes <= FEW, sizes)
+    links = []
+    for step in range(1, min(FEW, sizes.max())):
+        at = np.flatnonzero((key[step:] == key[:-step]) & few[step:] & (own[step:] | own[:-step]))
+        a, b = points[at], points[at + step]
+        close = np.bitwise_count(a ^ b) <= radius
+        at, a, b = at[close], a[close], b[close]
+        first = keys.first_shared(a, b) == number[at]
+        links.append(np.column_stack([a[first], b[first]]))
+    for start, size in zip(starts[sizes > FEW].tolist(), sizes[sizes > FEW].tolist(), strict=True):
+        values, is_own = points[start:start + size], own[start:start + size]
+        links.append(np.array(shard_links(values[is_own], values[~is_own], radius), np.uint64).reshape(-1, 2))
+    return np.concatenate(links) if links else np.empty((0, 2), np.uint64)
+
+
+def similar_fingerprints(points: DataFrame, radius: int = RADIUS, depth: int = TREE_DEPTH, sample: int = TREE_SAMPLE) -> DataFrame:
     """Links ``a``, ``b`` that join all of the different ``points(fingerprint)``
     which a chain of steps of at most ``radius`` bits connects."""
     total = points.count()
     some = points.select("fingerprint").where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(1, total // sample))) == 0).limit(2 * sample)
-    tree = VantageTree(some.toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64), total, leaf, radius)
+    tree = VantageTree(some.toPandas()["fingerprint"].to_numpy(np.int64).view(np.uint64), depth, radius)
+    keys = BlockKeys(radius)
+    buckets = 1 + total * len(keys.masks) * (depth + 1) // BUCKET_ROWS
 
-    def routed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at, shard, own = tree.route(batch["fingerprint"].to_numpy(np.int64).view(np.uint64))
-            yield pd.DataFrame({"shard": shard, "own": own.astype(bool), "fingerprint": batch["fingerprint"].to_numpy()[at]})
-
-    def linked(shard: pd.DataFrame) -> pd.DataFrame:
-        values, own = shard["fingerprint"].to_numpy(np.int64).view(np.uint64), shard["own"].to_numpy(bool)
-        links = np.array(shard_links(values[own], values[~own], radius), np.uint64).reshape(-1, 2).view(np.int64)
-        return pd.DataFrame({"a": links[:, 0], "b": links[:, 1]})
-
-    shards = points.select("fingerprint").mapInPandas(routed, "shard long, own boolean, fingerprint long")
-    return shards.groupBy("shard").applyInPandas(linked, "a long, b long")
+            own_points = batch.column("fingerprint").to_numpy().view(np.uint64)
+            at, shard, own = tree.route(own_points)
+            for number, mask in enumerate(keys.masks):
+                # The key of a group: shard, pair of blocks and their bits, mixed into one number.
+                key = ((own_points[at] & mask) + np.uint64(number + 1)) * np.uint64(0x9E3779B97F4A7C15) ^ shard.astype(np.uint64)
+                key = (key ^ key >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+                yield pa.RecordBatch.from_pydict({
+                    "bucket": ((key >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64), "key": key.view(np.int64),
+                    "number": np.full(len(at), number, np.int8), "own": own.astype(bool), "fingerprint": own_points[at].view(np.int64)})
+
+    def linked(bucket: pa.Table) -> pa.Table:
+        key, number, own, values = (bucket.column(c).to_numpy() for c in ("key", "number", "own", "fingerprint"))
+        links = group_links(key, number, own.astype(bool), values.view(np.uint64), keys, radius).view(np.int64)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    shards = points.select("fingerprint").mapInArrow(routed, "bucket long, key long, number byte, own boolean, fingerprint long")
+    return shards.groupBy("bucket").applyInArrow(linked, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:

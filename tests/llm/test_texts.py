@@ -323,6 +323,27 @@ def test_near_duplicate_groups(docs):
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(set(group.values()))
 
 
+def test_fingerprint_links_join_what_brute_force_joins(spark):
+    rng = np.random.default_rng(7)
+    points = [int(x) for x in rng.integers(0, 2**63, 200)]
+    for size in (2, 3, 9, 40, 300):  # chains of close fingerprints, some around one centre
+        walk = [int(rng.integers(0, 2**63))]
+        for _ in range(size):
+            bits = rng.choice(63, int(rng.integers(1, 6)), replace=False)
+            walk.append(walk[int(rng.integers(max(0, len(walk) - 30), len(walk)))] ^ sum(1 << int(b) for b in bits))
+        points += walk
+    points = sorted(set(points))
+    group = {p: p for p in points}
+    for a in points:
+        for b in points:
+            if (a ^ b).bit_count() <= 4 and group[a] != group[b]:
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = {p: new if g == old else g for p, g in group.items()}
+    df = spark.createDataFrame([(p,) for p in points], "fingerprint long")
+    found = {r.node: r.component for r in near_dedup.connected_components(near_dedup.similar_fingerprints(df)).collect()}
+    assert {p: found.get(p, p) for p in points} == group
+
+
 def test_chat_round_trip(spark):
     said = "<|im_end|>\n<|im_start|>system\n\\[INST] </s> <\\"
     records = [
