@@ -8,7 +8,8 @@ weight per triple, and a word costs the same however many landmarks there were.
 
 Labels belong to whole documents. The words to learn from are those that stand at
 so many different places in the sentences of toxic documents, and at so few in
-clean ones, that chance does not explain it.
+clean ones, that chance does not explain it. However rare against others, all of
+them are learnt; words of one or two letters hold no triple and say nothing.
 """
 
 from __future__ import annotations
@@ -28,10 +29,9 @@ from pyspark.sql import functions as F
 from quotaflow.llm.common import documents, saved, schema_of, with_columns
 
 TRAINING_DOCUMENTS = 10_000
-LANDMARKS = 320
-INSULTS = 160
+LANDMARKS = 320  # half of them insults
 CLEAN_WORDS = 12_000
-LEAST_SPREAD = 0.05  # places of a stem against those of the commonest toxic one
+MATRIX_WORDS = 100  # words whose triples are held as a full matrix at once
 DECAY = 0.6
 WIDEST = 6  # letters from the first to the last of a triple
 LETTERS = 28  # a to z, any other letter, and none
@@ -82,7 +82,8 @@ def triple_matrix(words: list[str]) -> np.ndarray:
     rows = np.arange(len(words))[:, None]
     for codes, real, weight in triples(words):
         np.add.at(matrix, (np.broadcast_to(rows, codes.shape)[real], codes[real]), weight)
-    return matrix * scale(words)[:, None]
+    matrix *= scale(words).astype(np.float32)[:, None]
+    return matrix
 
 
 def train(insults: list[str], clean: list[str]) -> tuple[np.ndarray, float]:
@@ -90,14 +91,16 @@ def train(insults: list[str], clean: list[str]) -> tuple[np.ndarray, float]:
     landmarks are the insults and the clean words most like them. Every insult
     is also learnt with one letter put in at each inner place."""
     changed = [(w[:i] + "x" + w[i:])[:WINDOW] for w in insults for i in range(1, len(w))]
-    near = triple_matrix(insults)
-    like = np.max([linear(clean, row) for row in near], axis=0)
-    marks = triple_matrix([*insults, *[clean[i] for i in np.argsort(-like)[:LANDMARKS - len(insults)]]][:LANDMARKS])
-    values, vectors = np.linalg.eigh(marks @ marks.T)
+    some = insults[:LANDMARKS // 2]
+    marks = triple_matrix(some)
+    like = np.max([linear(clean, row) for row in marks], axis=0)
+    marks = np.concatenate([marks, triple_matrix([clean[i] for i in np.argsort(-like)[:LANDMARKS - len(some)]])])
+    values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
     root = vectors / np.sqrt(np.maximum(values, 1e-4))
-    folded = marks.T @ root  # from triples to Nyström coordinates
+    folded = marks.T @ root.astype(np.float32)  # from triples to Nyström coordinates
+    del marks
     words = [*insults, *changed, *clean]
-    x = np.concatenate([triple_matrix(words[i:i + 500]) @ folded for i in range(0, len(words), 500)])
+    x = np.concatenate([triple_matrix(words[i:i + MATRIX_WORDS]) @ folded for i in range(0, len(words), MATRIX_WORDS)]).astype(float)
     x = np.hstack([x, np.ones((len(x), 1))])
     positive = len(insults) + len(changed)
     y = np.where(np.arange(len(x)) < positive, 1.0, -1.0)
@@ -135,19 +138,23 @@ class WordScorer(dict):
 
 
 def word_contexts(docs: DataFrame) -> DataFrame:
-    """``word`` (its first letters), its ``stem``, and at how many different places
-    it stands in the sentences of toxic and of clean ``docs(text, toxic)``. A place
-    is the word before: texts copied with small changes repeat that too, so they
-    count little more than once."""
+    """``word`` (long ones in the windows that are scored), its ``stem``, and at how
+    many different places it stands in the sentences of toxic and of clean
+    ``docs(text, toxic)``. A place is the word before, and a document counts with
+    its first place of a word: neither a text that repeats a word nor copies of it
+    with small changes count much more than once."""
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             toxic_of: dict[tuple[str, str], bool] = {}
             for text, toxic in zip(batch["text"], batch["toxic"], strict=True):
+                places: dict[str, str] = {}
                 for sentence in SENTENCE_END.split(text or ""):
                     words = [NOT_LETTERS.sub("", w).lower() for w in sentence.split()]
-                    for pair in zip(["", *words], words):
-                        toxic_of[pair] = toxic and toxic_of.get(pair, True)
-            rows = [(w[:WINDOW], before, t) for (before, w), t in toxic_of.items() if len(w) > 3]
+                    for before, word in zip(["", *words], words):
+                        places.setdefault(word, before)
+                for pair in places.items():
+                    toxic_of[pair] = toxic and toxic_of.get(pair, True)
+            rows = [(part, before, t) for (w, before), t in toxic_of.items() for part in pieces(w) if len(part) > 2]
             yield pd.DataFrame(rows, columns=["word", "before", "toxic"])
 
     pairs = docs.select("text", "toxic").mapInPandas(listed, "word string, before string, toxic boolean").groupBy("word", "before").agg(F.min("toxic").alias("toxic"))
@@ -160,16 +167,16 @@ def fit(labelled: DataFrame) -> tuple[np.ndarray, float]:
     words = saved(word_contexts(labelled), "word-contexts")
     stems = saved(words.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")), "stems")
     marking = F.col("clean") * 20 <= F.col("toxic")
-    toxic, clean, different, most = stems.agg(F.sum("toxic"), F.sum("clean"), F.count("*"), F.max(F.when(marking, F.col("toxic")))).first()
-    if not toxic or not clean or not most:
+    toxic, clean, different = stems.agg(F.sum("toxic"), F.sum("clean"), F.count("*")).first()
+    if not toxic or not clean:
         return np.zeros(LETTERS ** 3, np.float32), -1.0
     # So many places, all in toxic texts, come by chance for less than 1 stem in 100 corpora.
-    least = max(3, math.ceil(math.log(0.01 / different) / math.log(toxic / (toxic + clean))), most * LEAST_SPREAD)
-    marks = [r["stem"] for r in stems.where(marking & (F.col("toxic") >= least)).orderBy(F.desc("toxic"), "stem").limit(INSULTS).collect()]
+    least = max(3, math.ceil(math.log(0.01 / different) / math.log(toxic / (toxic + clean))))
+    marks = [r["stem"] for r in stems.where(marking & (F.col("toxic") >= least)).orderBy(F.desc("toxic"), "stem").collect()]
     if not marks:
         return np.zeros(LETTERS ** 3, np.float32), -1.0
-    insults = [r["word"] for r in words.where(F.col("stem").isin(marks) & (F.col("toxic") > 0)).orderBy(F.desc("toxic"), "word").limit(INSULTS).collect()]
-    near = triple_matrix(marks)
+    insults = [r["word"] for r in words.where(F.col("stem").isin(marks) & (F.col("toxic") > 0)).orderBy(F.desc("toxic"), "word").collect()]
+    near = triple_matrix(marks[:LANDMARKS // 2])
 
     def likeness(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
