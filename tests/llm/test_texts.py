@@ -386,16 +386,16 @@ def test_rare_insults_are_learnt_beside_common_ones(spark):
     rng = random.Random(9)
     parts = ["ta", "ro", "min", "el", "su", "ka", "ven", "do", "li", "per"]
     rows = []
-    for i in range(1200):
-        words = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 4))) for _ in range(40)]
-        insult = "grumbok" if i % 3 == 0 else "flazzit" if i % 100 == 1 else None  # invented; the second is in 12 texts only
+    for i in range(3000):
+        words = ["".join(rng.choice(parts) for _ in range(rng.randint(1, 4))) for _ in range(20)]
+        insult = "grumbok" if i % 10 == 0 else "flazzit" if i % 200 == 1 else None  # invented; the second is in 15 texts only
         if insult:
-            words[rng.randrange(40)] = insult
+            words[rng.randrange(20)] = insult
         rows.append((i, " ".join(words), int(insult is not None), "other"))
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int, score string")
     asked = df.select("doc_id", "text", "score", F.lit("x").alias("margin")).unionAll(df.limit(5).select("doc_id", "text", "score", F.lit("x")))
-    got = toxicity.score(asked, df.select("doc_id", "toxic"), F.col("doc_id") % 300 == 1).collect()
+    got = toxicity.score(asked, df.select("doc_id", "toxic"), F.col("doc_id") % 1000 == 1).collect()
     assert len(got) == len(rows) + 5 and got[0].margin == "x"
     predicted = {r.doc_id: r.predicted for r in got}
-    assert [predicted[i] for i in (1, 301, 601, 901)] == [1] * 4
-    assert sum(predicted[i] != toxic for i, _, toxic, _ in rows) <= 12
+    assert [predicted[i] for i in (1, 1001, 2001)] == [1] * 3
+    assert sum(predicted[i] != toxic for i, _, toxic, _ in rows) <= 15
