@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from quotaflow.llm import chat_format, fingerprints, lm_scoring, mixing, near_dedup, packing, quality, secrets, token_counts, toxicity
+from quotaflow.llm import alignment, byte_bpe, chat_format, fill_in_middle, fingerprints, lm_scoring, mixing, near_dedup, packing, quality, secrets, token_counts, toxicity
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, __size string"
@@ -46,6 +46,9 @@ def test_empty_tables(spark):
     assert quality.judge(none).count() == 0
     assert secrets.masked(none).count() == 0
     assert fingerprints.fingerprints(none.select("doc_id", "text")).count() == 0
+    assert fill_in_middle.with_restored(fill_in_middle.fill_in_middle(none)).count() == 0
+    assert byte_bpe.decode(byte_bpe.encode(none, tokenizer("byte_bpe_50k.json")), tokenizer("byte_bpe_50k.json")).count() == 0
+    assert alignment.rated(alignment.aligned_tokens(none, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")), 50257).count() == 0
     assert toxicity.score(none, spark.createDataFrame([], "doc_id long, toxic int")).count() == 0
 
 
@@ -399,3 +402,91 @@ def test_rare_insults_are_learnt_beside_common_ones(spark):
     predicted = {r.doc_id: r.predicted for r in got}
     assert [predicted[i] for i in (1, 1001, 2001)] == [1] * 3
     assert sum(predicted[i] != toxic for i, _, toxic, _ in rows) <= 15
+
+
+def test_fill_in_middle_against_plain_slices(spark):
+    unit = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
+    rng = random.Random(11)
+    texts = [*made_texts(), "a <P> b", "ends ", *["".join(rng.choice("aé漢😀 \n<PSM>") for _ in range(rng.randint(1, 30))) for _ in range(200)]]
+    rows = [(i, t, "clash", "other") for i, t in enumerate(texts)] + [(3, "same id", "", "")] * 2 + [(None, "no id", "", "")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, output string, units string")
+    got = fill_in_middle.with_restored(fill_in_middle.fill_in_middle(df, changed_percent=80, suffix_first_percent=50)).collect()
+    assert len(got) == len(rows)
+    forms = set()
+    for r in got:
+        text = r.text or ""
+        units = unit.findall(text)
+        digest = hashlib.sha256(f"42:{'' if r.doc_id is None else r.doc_id}".encode()).hexdigest()
+        h = [int(digest[i:i + 8], 16) for i in range(0, 32, 8)]
+        a, b = sorted(x % (len(units) + 1) for x in h[:2])
+        p, m, s = "".join(units[:a]), "".join(units[a:b]), "".join(units[b:])
+        plain = not text or any(x in text for x in ("<P>", "<S>", "<M>")) or h[2] % 100 >= 80
+        form = "plain" if plain else "spm" if h[3] % 100 < 50 else "psm"
+        output = {"plain": text, "psm": f"<P>{p}<S>{s}<M>{m}", "spm": f"<S>{s}<P>{p}<M>{m}"}[form]
+        assert (r.n, r.form, r.output, r.restored) == (len(units), form, output, text)
+        assert (r.prefix_chars, r.middle_chars) == ((None, None) if plain else (len(p), len(m)))
+        forms.add(form)
+    assert forms == {"plain", "spm", "psm"}
+
+
+def odd_texts(count: int) -> list[str]:
+    rng = random.Random(12)
+    signs = [*"ab étheingo\n\r\t.;){}漢😀 <>/s0x1A'\x85\x1c\u2003ſ١²\u2581\u0301", "<|endoftext|>", "'ll", "the ", "  ", "ing", "</s>"]
+    return ["".join(rng.choice(signs) for _ in range(rng.randint(0, 40))) for _ in range(count)]
+
+
+def test_backtracking_encoder_equals_the_library(spark, docs):
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    encoder = byte_bpe.BacktrackingEncoder(tokenizer("byte_bpe_50k.json"))
+    for text in odd_texts(4000):
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    ids = byte_bpe.encode(docs.withColumn("ids", F.lit(1)), tokenizer("byte_bpe_50k.json"))
+    rows = byte_bpe.decode(ids, tokenizer("byte_bpe_50k.json")).collect()
+    assert len(rows) == docs.count()
+    for r in rows:
+        assert np.frombuffer(r.ids, "<u4").tolist() == library.encode(r.text or "", add_special_tokens=False).ids
+        assert r.decoded == (r.text or "")
+    torn = spark.createDataFrame([(bytearray(np.array([i], "<u4").tobytes()),) for i in (447, 160, 50256)], "ids binary")
+    assert [r.decoded for r in byte_bpe.decode(torn, tokenizer("byte_bpe_50k.json")).collect()] == [library.decode([i], skip_special_tokens=False) for i in (447, 160, 50256)]
+
+
+def test_alignment_against_brute_force(spark, docs):
+    from sentencepiece import SentencePieceProcessor
+    from tokenizers import Tokenizer
+
+    a_model, b_model = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), SentencePieceProcessor(model_file=tokenizer("piece_bpe_32k.model"))
+    a_model.encode_special_tokens = True
+    pieces = byte_bpe.vocabulary(tokenizer("byte_bpe_50k.json"))[0]
+    texts = [*[r.text for r in docs.collect()], *odd_texts(300)]
+    want, held = [], defaultdict(int)
+    for text in texts:
+        a, b = (a_model.encode(" " + text, add_special_tokens=False).ids, b_model.encode(text)) if text else ([], [])
+        a_bytes, b_names = [pieces[i] for i in a], [b_model.id_to_piece(i) for i in b]
+        b_bytes = [bytes([int(p[3:5], 16)]) if re.fullmatch("<0x..>", p) else p.replace("\u2581", " ").encode() for p in b_names]
+        if not b"".join(a_bytes) == b"".join(b_bytes) == (" " + (text or "")).encode():
+            a, b = [], []
+        a_ends, b_ends = np.cumsum([len(x) for x in a_bytes]).tolist(), np.cumsum([len(x) for x in b_bytes]).tolist()
+        groups, i, j = [], 0, 0
+        for end in sorted(set(a_ends) & set(b_ends)) if a else []:
+            groups.append((a[i:a_ends.index(end) + 1], b[j:b_ends.index(end) + 1]))
+            i, j = a_ends.index(end) + 1, b_ends.index(end) + 1
+        links = [(x, y) for g in groups for x in g[0] for y in g[1]]
+        for pair in set(links):
+            held[pair] += 1
+        want.append((len(a), len(b), groups, links))
+    best = defaultdict(int)
+    for (x, _), n in held.items():
+        best[x] = max(best[x], n)
+    df = spark.createDataFrame([(i, t, "clash", "other") for i, t in enumerate(texts)], "doc_id long, text string, pairs string, texts string").repartition(5)
+    aligned = alignment.aligned_tokens(df, tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")).cache()
+    for frequent in (20, 100_000):
+        got = {r.doc_id: r for r in alignment.rated(aligned, len(pieces), frequent).collect()}
+        assert len(got) == len(texts)
+        for i, (n_a, n_b, groups, links) in enumerate(want):
+            r = got[i]
+            assert r.groups == ";".join(f"{','.join(map(str, x))}|{','.join(map(str, y))}" for x, y in groups)
+            assert (r.n_a, r.n_b, r.n_groups, r.n_links) == (n_a, n_b, len(groups), len(links))
+            assert r.count_sum == sum(held[p] for p in links)
+            assert r.n_best == sum(held[p] == best[p[0]] for p in links)
