@@ -14,11 +14,14 @@ from quotaflow.functions import (
     extract_order_ref,
     fold_name,
     is_blank,
+    money,
     nan_to_null,
     round_half_even,
     zero_if_missing,
 )
-from quotaflow.operators.lines import billing_totals, document_lines, document_totals, erp_document_keys
+from quotaflow.operators.lines import (
+    billing_totals, billing_usd, crm_export_keys, document_lines, document_totals, erp_document_keys,
+)
 from quotaflow.policy import Policy
 
 
@@ -231,3 +234,29 @@ def ledger_quality_checks(ledger: DataFrame) -> DataFrame:
             "line_id", "invoice_no", "customer", "product", "order_ref", "amount", "month", "year",
         )
     )
+
+
+def source_coverage(erp: DataFrame, billing: DataFrame, headers: DataFrame, crm: DataFrame, ledger: DataFrame, policy: Policy) -> DataFrame:
+    """Every invoice number of ERP, billing, CRM and ledger: its rows in each, the
+    sources that lack it, billing lines without a known order, and the money at
+    stake. Each source is counted per number first; the counts then meet in one
+    shuffle."""
+    orders = headers.where(F.col("order_ref").isNotNull()).select(F.col("order_ref").alias("_order")).distinct()
+    lines = billing_usd(billing, policy).join(orders, F.col("order_ref") == F.col("_order"), "left")
+    sides = {
+        "erp": erp_document_keys(erp, policy).select("invoice_no"),
+        "billing": lines.select("invoice_no", F.col("_order").isNull().cast("long").alias("no_order"), money(F.col("line_usd")).alias("billed")),
+        "crm": crm_export_keys(crm).select("invoice_no"),
+        "ledger": ledger.select("invoice_no", money(F.col("commission")).alias("earned")),
+    }
+    stacked = None
+    for name, rows in sides.items():
+        rows = rows.withColumn("side", F.lit(name))
+        stacked = rows if stacked is None else stacked.unionByName(rows, allowMissingColumns=True)
+    counts = {name: F.count_if(F.col("side") == name).alias(f"{name}_rows") for name in sides}
+    found = stacked.where(F.col("invoice_no").isNotNull()).groupBy("invoice_no").agg(
+        *counts.values(), F.coalesce(F.sum("no_order"), F.lit(0)).alias("no_order"),
+        F.coalesce(F.sum("billed").cast("double"), F.lit(0.0)).alias("billed_usd"),
+        F.coalesce(F.sum("earned").cast("double"), F.lit(0.0)).alias("commission"))
+    missing = F.concat_ws(", ", *[F.when(F.col(f"{name}_rows") == 0, name) for name in sides])
+    return found.select("invoice_no", *[f"{name}_rows" for name in sides], F.nullif(missing, F.lit("")).alias("missing"), "no_order", "billed_usd", "commission")

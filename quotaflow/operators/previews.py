@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotaflow.functions import zero_if_missing
 from quotaflow.operators import commission as cm
 from quotaflow.operators import maintenance as mt
+from quotaflow.operators.payouts import first_of_each_name
 from quotaflow.operators.reports import quarter_of
 from quotaflow.policy import Policy
 
@@ -41,9 +42,7 @@ def quota_import_impact(ledger: DataFrame, reps: DataFrame, rep_import: DataFram
     quotas (``before``) and under those of the import sheet (``after``). Of
     several reps of one name the one with the smallest id counts. Nothing is
     written."""
-    known = reps.groupBy(F.col("name").alias("_name")).agg(
-        F.min_by(F.struct(*reps.columns), F.coalesce("rep_id", F.lit(""))).alias("_rep")
-    ).select("_rep.*")
+    known = first_of_each_name(reps)
     imported, _ = mt.upsert_rep_targets(known, mt.validate_rep_import(rep_import))
     rows = ledger.select("year", "month", "product", "amount", "adjusted", cm.principal_of().alias("principal"))
     for side, quotas in (("before", known), ("after", imported)):

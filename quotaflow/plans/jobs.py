@@ -20,6 +20,7 @@ from quotaflow.operators import audits as au
 from quotaflow.operators import commission as cm
 from quotaflow.operators import lines as ln
 from quotaflow.operators import maintenance as mt
+from quotaflow.operators import payouts as po
 from quotaflow.operators import previews as pv
 from quotaflow.operators import reports as rp
 from quotaflow.plans.rebuild import Sources, audited_rebuild, numbered_report_lines, rebuild, report_with_overrides as _patch_report
@@ -330,6 +331,30 @@ def latest_run(spark: SparkSession, root: str) -> DataFrame:
     return rp.latest_run(Tables(spark, root).run_log)
 
 
+def commission_sheet(spark: SparkSession, root: str) -> DataFrame:
+    """The payout sheet of a rebuild: gate verdict and both reps' commissions in USD and PEN."""
+    return po.commission_sheet(_report(spark, root), Tables(spark, root).reps, POLICY)
+
+
+def commission_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """Commission per rep that is paid, due on collected invoices, and open."""
+    t = Tables(spark, root)
+    return po.commission_payouts(t.ledger, t.crm_invoices, t.erp_documents, POLICY)
+
+
+def repair_rep_names(spark: SparkSession, root: str) -> DataFrame:
+    """Misspelt rep names replaced in a new ledger version, and what that changes in commission."""
+    from quotaflow.plans.maintain import repair_rep_names as job
+
+    return job(spark, Tables(spark, root), _run_dir(spark, "name_repair"), POLICY)
+
+
+def source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Every invoice number traced through ERP, billing, CRM and ledger."""
+    t = Tables(spark, root)
+    return au.source_coverage(t.erp_documents, t.billing_lines, t.order_headers, t.crm_invoices, t.ledger, POLICY)
+
+
 # -------------------------------------------------------------------- CRM pages
 
 
@@ -358,6 +383,13 @@ def sync_run_log_entry(spark: SparkSession, root: str) -> DataFrame:
     return sync_log_entry(spark, _flatten(Tables(spark, root)), _run_dir(spark, "run_log"))
 
 
+def load_crm_export(spark: SparkSession, root: str) -> DataFrame:
+    """Landed CRM export files read by header name and saved as the CRM snapshot; damaged ones quarantined."""
+    from quotaflow.plans.sync import load_crm_export as job
+
+    return job(spark, Tables(spark, root).crm_export_files, _home(spark, "crm_export", root))
+
+
 # --------------------------------------------------------------- maintenance jobs
 
 
@@ -462,7 +494,15 @@ def publish_report_pack(spark: SparkSession, root: str) -> DataFrame:
     """All datasets of a rebuild published, one table each."""
     from quotaflow.plans.publish import publish_report_pack as job
 
-    return job(spark, Tables(spark, root), _run_dir(spark, "report_pack"), "all", POLICY)
+    return job(spark, Tables(spark, root), _run_dir(spark, "report_pack"), ("all",), POLICY).drop("segment")
+
+
+def publish_report_pack_segments(spark: SparkSession, root: str) -> DataFrame:
+    """The datasets of logistics, billing and all, each published as a table, with row counts."""
+    from quotaflow.plans.publish import publish_report_pack as job
+
+    packs = job(spark, Tables(spark, root), _run_dir(spark, "report_pack"), ("all", "logistics", "billing"), POLICY)
+    return packs.drop("path")
 
 
 def export_rep_statements(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quotaflow import schemas
 from quotaflow.operators import commission as cm
 from quotaflow.operators import maintenance as mt
+from quotaflow.operators import payouts as po
 from quotaflow.operators.previews import carried_overrides
 from quotaflow.plans.rebuild import Sources, audited_rebuild
 from quotaflow.policy import Policy
@@ -77,3 +78,17 @@ def apply_rep_changes(spark: SparkSession, t: Tables, run_dir: str) -> DataFrame
     spark.read.parquet(checked_path).where(~F.col("accepted")).write.mode("overwrite").parquet(f"{run_dir}/quarantine")
     reps_path = sinks.write_version(new_reps, f"{run_dir}/reps")
     return spark.read.schema(schemas.REPS).parquet(reps_path).select(*mt.REP_COLUMNS)
+
+
+def repair_rep_names(spark: SparkSession, t: Tables, run_dir: str, policy: Policy) -> DataFrame:
+    """Replace misspelt participant names by the reps they mean, write the repaired
+    ledger as a new version, and list the names that stay without a rep under
+    ``<run_dir>/unrepaired``. Returns eligibility and commission of every line under
+    the old names and the new."""
+    repairs = spark.read.parquet(sinks.write_version(po.name_repairs(t.ledger, t.reps), f"{run_dir}/repairs"))
+    sinks.write_version(repairs.where(F.col("meant").isNull()).select("name", "lines"), f"{run_dir}/unrepaired")
+    marked = po.repaired_participants(t.ledger, repairs)
+    path = sinks.write_version(marked, f"{run_dir}/repaired_rows")
+    repaired = spark.read.parquet(path)
+    sinks.write_ledger_version(repaired.select(*[f.name for f in schemas.LEDGER.fields]), f"{run_dir}/ledger")
+    return po.repair_impact(t.ledger, repaired, t.reps, policy)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,37 +25,40 @@ ALL_DATASETS = (
 )
 
 
-def publish_report_pack(spark: SparkSession, t: Tables, run_dir: str, segment: str, policy: Policy) -> DataFrame:
-    """Rebuild, then write one table per dataset of ``segment`` from the
-    written report lines and ledger. Returns (dataset, path, rows)."""
+def segment_datasets(segment: str) -> tuple[str, ...]:
+    return SEGMENTS.get(segment, ALL_DATASETS)
+
+
+def publish_report_pack(spark: SparkSession, t: Tables, run_dir: str, segments: tuple[str, ...], policy: Policy) -> DataFrame:
+    """Rebuild, work out each dataset once from the written report lines and
+    ledger, and write it as a table of its own for every segment that shows it.
+    Returns (segment, dataset, path, rows)."""
     src = Sources(t.erp_documents, t.billing_lines, t.order_headers, t.crm_invoices, t.reps)
     built = rebuild(spark, src, t.ledger, f"{run_dir}/build", policy)
     report = built.report
-    builders = {
-        "report_lines": lambda: report,
-        "reconcile_amounts": lambda: au.reconcile_amounts(t.erp_documents, t.billing_lines, policy),
-        "reconcile_owners": lambda: au.reconcile_owners(report),
-        "owner_conflicts": lambda: au.owner_conflicts(t.crm_invoices),
-        "service_owner_audit": lambda: au.service_owner_audit(report, policy),
-        "credit_note_audit": lambda: au.credit_note_audit(t.erp_documents, t.billing_lines, policy),
-        "incomplete_rows": lambda: au.incomplete_rows(report),
-        "validation_summary": lambda: validation_summary(report, t.erp_documents, t.billing_lines, t.crm_invoices, policy),
-        "threshold_scorecard": lambda: rp.threshold_scorecard(built.ledger, t.reps, policy),
+    summary = validation_summary(report, t.erp_documents, t.billing_lines, t.crm_invoices, policy)
+    datasets = {
+        "report_lines": report,
+        "reconcile_amounts": au.reconcile_amounts(t.erp_documents, t.billing_lines, policy),
+        "reconcile_owners": au.reconcile_owners(report),
+        "owner_conflicts": au.owner_conflicts(t.crm_invoices),
+        "service_owner_audit": au.service_owner_audit(report, policy),
+        "credit_note_audit": au.credit_note_audit(t.erp_documents, t.billing_lines, policy),
+        "incomplete_rows": au.incomplete_rows(report),
+        "validation_summary": summary.where(F.col("kind") == "rule").drop("kind"),
+        "threshold_scorecard": rp.threshold_scorecard(built.ledger, t.reps, policy),
     }
-    names = SEGMENTS.get(segment, ALL_DATASETS)
-    written = []
-    for name in names:
-        path = f"{run_dir}/pack/{name}"
-        builders[name]().write.mode("overwrite").parquet(path)
-        written.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-                F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows"
-            )
-        )
-    out = written[0]
-    for w in written[1:]:
-        out = out.unionByName(w)
-    return out
+    first: dict[str, str] = {}
+    listed = []
+    for segment in segments:
+        for name in segment_datasets(segment):
+            path = f"{run_dir}/pack/{segment}/{name}"
+            table = spark.read.parquet(first[name]) if name in first else datasets[name]
+            table.write.mode("overwrite").parquet(path)
+            first.setdefault(name, path)
+            listed.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
+                F.lit(segment).alias("segment"), F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows"))
+    return reduce(DataFrame.unionByName, listed)
 
 
 def statement_threshold_tests(ledger: DataFrame, reps: DataFrame, policy: Policy) -> DataFrame:

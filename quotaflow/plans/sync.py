@@ -8,10 +8,23 @@ from pyspark.sql import functions as F
 
 from quotaflow.plans.rebuild import Sources, rebuild
 from quotaflow.policy import Policy
-from quotaflow.sources import crm_pages, sinks
+from quotaflow.sources import crm_exports, crm_pages, sinks
 from quotaflow.sources.tables import Tables
 
 
+def load_crm_export(spark: SparkSession, files: DataFrame, home: str) -> DataFrame:
+    """Read landed CRM export files, set damaged files and records aside under
+    ``<home>/quarantine`` with a reason, and save the others as the newest version
+    of ``<home>/crm_snapshot``. Returns the accepted records."""
+    version = sinks.new_version()
+    checked = spark.read.parquet(sinks.write_version(crm_exports.checked_exports(files), f"{home}/checked", version))
+    rejected = checked.where(F.col("reason").isNotNull()).select("file_no", "record_no", "reason", "record")
+    sinks.write_version(rejected, f"{home}/quarantine", version)
+    accepted = checked.where(F.col("reason").isNull())
+    sinks.write_version(crm_exports.export_rows(accepted), f"{home}/crm_snapshot", version)
+    return accepted.select("file_no", "record_no", *crm_exports.HEADERS)
+
+
 def sync_message(n_col):
     """Run-log text of a successful sync: '<n> invoices sincronizadas'."""
     return F.concat(n_col.cast("string"), F.lit(" invoices sincronizadas"))

@@ -41,6 +41,8 @@ CRM_INVOICES = _struct(
     ("owner1", S), ("owner2", S), ("invoice_date", S), ("stage", S),
 )
 
+CRM_EXPORT_FILES = _struct(("file_no", L), ("landed_at", TS), ("body", S))
+
 CRM_PAGES = _struct(("page_no", L), ("fetched_at", TS), ("body", S))
 
 REPS = _struct(
@@ -82,6 +84,7 @@ TABLES: dict[str, T.StructType] = {
     "crm_invoices": CRM_INVOICES,
     "crm_item_pages": CRM_PAGES,
     "crm_user_pages": CRM_PAGES,
+    "crm_export_files": CRM_EXPORT_FILES,
     "reps": REPS,
     "rep_import": REP_IMPORT,
     "rep_changes": REP_CHANGES,

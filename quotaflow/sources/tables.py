@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotaflow import schemas
+from quotaflow.sources.delimited import fields, read_records
 
 
 def table_path(root: str, name: str) -> str:
@@ -39,23 +40,13 @@ def read_json_records(spark: SparkSession, path: str, name: str, multiline: bool
 
 def read_sheet_export(spark: SparkSession, path: str, skip_rows: int, name: str, sep: str = ",") -> DataFrame:
     """Read delimited sheet exports whose header row follows ``skip_rows``
-    banner rows. Each file is split into lines with their positions; banner
-    and header rows are dropped by position, the rest parsed with the declared
-    schema of ``name``. ``src_ord`` follows file and line position. Quoted
-    fields may not span lines."""
-    schema = schemas.TABLES[name]
-    data_fields = [f for f in schema.fields if f.name != "src_ord"]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_fields)
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.posexplode(F.split("value", r"\r?\n")).alias("pos", "line")
-    )
-    rows = files.where((F.col("pos") > F.lit(skip_rows)) & (F.length("line") > 0))
-    parsed = rows.select(
-        "file", "pos", F.from_csv("line", ddl, {"sep": sep}).alias("r")
-    )
-    # File order, then line order, as one orderable number per row. The rank
-    # runs over the list of files (one row each), not over the lines.
-    ranks = files.select("file").distinct().withColumn("_f", F.dense_rank().over(Window.orderBy("file")))
-    return parsed.join(F.broadcast(ranks), "file").select(
-        (F.col("_f").cast("bigint") * F.lit(1 << 32) + F.col("pos")).alias("src_ord"), "r.*"
-    )
+    banner rows, with the declared types of ``name``; an empty field is null, and
+    so is one that doesn't fit its type. Quoted fields may hold separators and line
+    breaks, and a large file is read in parallel. ``src_ord`` follows file and row."""
+    kept = [f for f in schemas.TABLES[name].fields if f.name != "src_ord"]
+    rows = read_records(spark, path).where(F.col("record_no") > skip_rows + 1).withColumn("values", fields(F.col("record"), sep))
+    # File order, then row order, as one orderable number per row. The rank
+    # runs over the list of files (one row each), not over the rows.
+    ranks = rows.select("file").distinct().withColumn("_f", F.dense_rank().over(Window.orderBy("file")))
+    values = [F.nullif(F.get("values", F.lit(i)), F.lit("")).try_cast(f.dataType).alias(f.name) for i, f in enumerate(kept)]
+    return rows.join(F.broadcast(ranks), "file").select((F.col("_f").cast("bigint") * F.lit(1 << 32) + F.col("record_no")).alias("src_ord"), *values)
