@@ -177,11 +177,11 @@ def carry_overrides(new: DataFrame, previous: DataFrame) -> DataFrame:
     firsts = (
         new.where(F.col("invoice_no").isNotNull())
         .groupBy(F.col("invoice_no").alias("_inv"))
-        .agg(F.min("src_ord").alias("_first"))
+        .agg(F.min_by("line_id", F.struct("src_ord", "line_id")).alias("_first"))
         .join(donors, "_inv", "inner")
     )
     joined = new.join(
-        firsts, (F.col("invoice_no") == F.col("_inv")) & (F.col("src_ord") == F.col("_first")), "left"
+        firsts, (F.col("invoice_no") == F.col("_inv")) & (F.col("line_id") == F.col("_first")), "left"
     )
     receives = F.col("_first").isNotNull()
     pays = F.coalesce(F.col("eligible"), F.lit(True))
@@ -206,13 +206,14 @@ def principal_of(participants_col: str = "participants"):
     return F.get(F.col(participants_col), 0)["name"]
 
 
-def recalculate(ledger: DataFrame, reps: DataFrame, policy: Policy) -> DataFrame:
+def recalculate(ledger: DataFrame, reps: DataFrame, policy: Policy, previous: DataFrame | None = None) -> DataFrame:
     """Re-run the gate, base commission, share renormalisation and override
     restore on stored amounts, with participant 0 as principal. Rows with no
-    participants are dropped."""
+    participants are dropped. Overrides come from ``previous``, if given, which
+    may hold edited rows that ``ledger`` leaves out."""
     rows = ledger.where(F.size("participants") > 0).withColumn("principal", principal_of())
     rows = commission_gate(rows, reps, policy)
     rows = base_commission(rows, policy, scrub=True)
     rows = renormalize_shares(rows, policy)
-    rows = carry_overrides(rows.drop("principal"), ledger)
+    rows = carry_overrides(rows.drop("principal"), ledger if previous is None else previous)
     return rows

@@ -342,6 +342,13 @@ def commission_payouts(spark: SparkSession, root: str) -> DataFrame:
     return po.commission_payouts(t.ledger, t.crm_invoices, t.erp_documents, POLICY)
 
 
+def recalculate_after_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Manual edits, the quota sheet and a recalculation, each on the version before."""
+    from quotaflow.plans.maintain import recalculate_after_changes as job
+
+    return job(spark, Tables(spark, root), _run_dir(spark, "recalculate_after_changes"), POLICY)
+
+
 def repair_rep_names(spark: SparkSession, root: str) -> DataFrame:
     """Misspelt rep names replaced in a new ledger version, and what that changes in commission."""
     from quotaflow.plans.maintain import repair_rep_names as job
@@ -526,6 +533,15 @@ def refresh_on_arrival(spark: SparkSession, root: str) -> DataFrame:
     return run_refresh_on_arrival(spark, Tables(spark, root), root, _home(spark, "refresh", root), POLICY)
 
 
+def incremental_crm_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Unit and CRM owners of every ledger line, kept current as item pages land."""
+    from quotaflow.streaming.incremental import run_incremental_refresh
+
+    t = Tables(spark, root)
+    return run_incremental_refresh(
+        spark, _sources(t), t.crm_user_pages, f"{root.rstrip('/')}/crm_item_pages.parquet", _home(spark, "crm_view", root), POLICY)
+
+
 def rep_commission_totals_from_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """Commission per rep and quarter in USD and PEN, computed on a ledger
     rebuilt from the raw sources (without writing it)."""

@@ -14,6 +14,7 @@ from quotaflow.operators.previews import carried_overrides
 from quotaflow.plans.rebuild import Sources, audited_rebuild
 from quotaflow.policy import Policy
 from quotaflow.sources import sinks
+from quotaflow.sources.commits import StoredTable
 from quotaflow.sources.tables import Tables
 
 _EDIT_OUTPUT = ["line_id", "amount", "adjusted", "difference", "commission", "participants", "manually_edited"]
@@ -80,6 +81,30 @@ def apply_rep_changes(spark: SparkSession, t: Tables, run_dir: str) -> DataFrame
     return spark.read.schema(schemas.REPS).parquet(reps_path).select(*mt.REP_COLUMNS)
 
 
+def recalculate_after_changes(spark: SparkSession, t: Tables, run_dir: str, policy: Policy) -> DataFrame:
+    """Manual edits, then the quota sheet, then a recalculation, each on the version
+    that the step before it wrote. Rejected edits and sheet rows are set aside with
+    their reasons. Returns every remaining line's eligibility, shares and
+    commissions; the recalculation starts over if another writer changes the ledger
+    meanwhile."""
+    ledger = StoredTable(spark, f"{run_dir}/stored_ledger", schemas.LEDGER)
+    ledger.commit(ledger.newest(), ledger.write_parts(edited_ledger(spark, t, run_dir, policy)))
+    checked = spark.read.parquet(sinks.write_version(mt.validate_rep_import(t.rep_import), f"{run_dir}/import_checks"))
+    sinks.write_version(checked.where(F.col("status") == "rejected").select("row_no", "reason"), f"{run_dir}/rejected_targets")
+    changed, _ = mt.upsert_rep_targets(po.first_of_each_name(t.reps), checked)
+    reps = spark.read.schema(schemas.REPS).parquet(sinks.write_version(changed, f"{run_dir}/reps"))
+
+    def recalculated(edited: DataFrame) -> DataFrame:
+        led = edited.where(cm.principal_of().isNotNull())
+        shared = F.transform("participants", lambda p: p.withField("share", F.coalesce(p["share"], F.lit(0.0))))
+        priced = F.transform("participants", lambda p: p.withField("commission", F.col("commission") * p["share"]))
+        return cm.recalculate(led, reps, policy, previous=edited).withColumn("participants", shared).withColumn("participants", priced)
+
+    return ledger.read(ledger.change(recalculated)).select(
+        "line_id", "invoice_no", "eligible", "commission", F.col("participants.name").alias("names"), F.col("participants.share").alias("shares"),
+        F.col("participants.commission").alias("commissions"), "manually_edited")
+
+
 def repair_rep_names(spark: SparkSession, t: Tables, run_dir: str, policy: Policy) -> DataFrame:
     """Replace misspelt participant names by the reps they mean, write the repaired
     ledger as a new version, and list the names that stay without a rep under

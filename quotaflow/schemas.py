@@ -12,6 +12,11 @@ B = T.BooleanType()
 TS = T.TimestampNTZType()
 
 
+def from_ddl(columns: str) -> T.StructType:
+    """A schema from 'name type, ...'."""
+    return T.StructType.fromDDL(columns)
+
+
 def _struct(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 

@@ -48,13 +48,18 @@ def crm_user_directory(user_pages: DataFrame) -> DataFrame:
 
 
 def flatten_crm_items(item_pages: DataFrame, users: DataFrame, since: dt.date) -> DataFrame:
-    """Export-shaped CRM rows: one per listed item begun on or after ``since``,
-    with stage and unit codes decoded and owner ids resolved to names.
+    """Export-shaped CRM rows: one per listed item begun on or after ``since``."""
+    return decoded_items(crm_item_observations(item_pages), users, since).drop("fetched_at")
+
+
+def decoded_items(observations: DataFrame, users: DataFrame, since: dt.date) -> DataFrame:
+    """Items begun on or after ``since`` in the shape of the CRM export, with stage
+    and unit codes decoded and owner ids resolved to names.
 
     The user directory is a roster (it does not grow with sales volume); the
     two lookups are plain left joins that adaptive execution turns into
     broadcasts when the directory is small."""
-    items = crm_item_observations(item_pages).where(
+    items = observations.where(
         F.col("begindate").isNotNull()
         & (F.substring_index("begindate", "T", 1) >= F.lit(since.isoformat()))
     )
@@ -82,6 +87,7 @@ def flatten_crm_items(item_pages: DataFrame, users: DataFrame, since: dt.date) -
         F.coalesce("owner1", F.lit("")).alias("owner1"),
         F.coalesce("owner2", F.lit("")).alias("owner2"),
         decode_units(F.col("ufUnitList")).alias("unit"),
+        "fetched_at",
     )
 
 
