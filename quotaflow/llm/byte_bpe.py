@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from quotaflow.llm.common import documents, schema_of, with_columns
 from quotaflow.llm.packing import WORD_PATTERN
 
-MOST_WORDS = 1_000_000
-MOST_PAIRS = 2_000_000
+MOST_WORDS = 400_000
+MOST_PAIRS = 500_000
 
 
 def vocabulary(tokenizer_file: str) -> tuple[list[bytes], dict[str, int], dict[tuple[int, int], int]]:
