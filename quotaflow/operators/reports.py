@@ -400,6 +400,11 @@ def list_reps(reps: DataFrame) -> DataFrame:
     )
 
 
+def rep_overview(reps: DataFrame) -> DataFrame:
+    """The brief list of ordinary reps, by name: unit and monthly threshold."""
+    return list_reps(reps).select("name", "unit", "monthly_threshold").orderBy("name")
+
+
 def rep_thresholds(reps: DataFrame) -> DataFrame:
     """Thresholds recomputed from target and percentage, and whether the
     stored ones are stale."""

@@ -387,7 +387,7 @@ def sync_run_log_entry(spark: SparkSession, root: str) -> DataFrame:
     """The run-log entry of a manual sync, appended to the run log."""
     from quotaflow.plans.sync import sync_log_entry
 
-    return sync_log_entry(spark, _flatten(Tables(spark, root)), _run_dir(spark, "run_log"))
+    return sync_log_entry(spark, _flatten(Tables(spark, root)), _run_dir(spark, "sync"), _run_log(spark, root))
 
 
 def load_crm_export(spark: SparkSession, root: str) -> DataFrame:
@@ -494,7 +494,7 @@ def sync_crm_rebuild(spark: SparkSession, root: str) -> DataFrame:
     """CRM pages flattened and saved as the snapshot, ledger rebuilt from it, run logged."""
     from quotaflow.plans.sync import sync_crm_rebuild as job
 
-    return job(spark, Tables(spark, root), _run_dir(spark, "sync"), POLICY)
+    return job(spark, Tables(spark, root), _run_dir(spark, "sync"), _run_log(spark, root), POLICY)
 
 
 def publish_report_pack(spark: SparkSession, root: str) -> DataFrame:
@@ -553,8 +553,10 @@ def rep_commission_totals_from_rebuild(spark: SparkSession, root: str) -> DataFr
 
 
 def rep_statement_one(spark: SparkSession, root: str, rep: str = "Ilse Marbán") -> DataFrame:
-    """The statement of one named rep; a rep without ledger lines is an error."""
-    return rp.rep_statement_one(Tables(spark, root).ledger, rep)
+    """The statement of one named rep, with threshold tests for a rep of the gated unit; no lines is an error."""
+    from quotaflow.plans.publish import statement_of
+
+    return statement_of(spark, Tables(spark, root), rep, _run_dir(spark, "rep_statement"), POLICY)
 
 
 def rep_name_check(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from quotaflow.operators import reports as rp
 from quotaflow.plans.rebuild import Sources, rebuild
 from quotaflow.plans.summary import validation_summary
 from quotaflow.policy import Policy
+from quotaflow.sources import sinks
 from quotaflow.sources.tables import Tables
 
 # Datasets each segment publishes; any other segment publishes all of them.
@@ -86,6 +87,15 @@ def statement_threshold_tests(ledger: DataFrame, reps: DataFrame, policy: Policy
     )
 
 
+def statement_of(spark: SparkSession, t: Tables, rep: str, run_dir: str, policy: Policy) -> DataFrame:
+    """One rep's statement lines. For a rep of the gated unit the threshold tests of
+    all begun quarters are written beside them, under ``<run_dir>/threshold_tests``."""
+    lines = rp.rep_statement_one(t.ledger, rep)
+    if not t.reps.where((F.col("name") == rep) & (F.col("unit") == policy.gated_unit)).isEmpty():
+        sinks.write_version(rp.rep_threshold_statement(t.ledger, t.reps, policy).where(F.col("rep") == rep), f"{run_dir}/threshold_tests")
+    return lines
+
+
 def export_rep_statements(spark: SparkSession, t: Tables, run_dir: str, policy: Policy) -> DataFrame:
     """Write every rep's statement lines, with threshold tests, as one folder
     per rep (``rep=<name>``). Reps without lines are reported as errors.

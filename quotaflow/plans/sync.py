@@ -30,24 +30,29 @@ def sync_message(n_col):
     return F.concat(n_col.cast("string"), F.lit(" invoices sincronizadas"))
 
 
-def sync_log_entry(spark: SparkSession, flat: DataFrame, log_root: str, kind: str = "manual") -> DataFrame:
+def logged(spark: SparkSession, entry: DataFrame, run_dir: str, log_root: str) -> DataFrame:
+    """Store a run's entry, add the same row to the run log and return it."""
+    entry = spark.read.parquet(sinks.write_version(entry, f"{run_dir}/entry"))
+    sinks.append_run_log(entry, log_root)
+    return entry
+
+
+def sync_log_entry(spark: SparkSession, flat: DataFrame, run_dir: str, log_root: str, kind: str = "manual") -> DataFrame:
     """Count the flattened items, append the success entry to the run log and
-    return it (read back)."""
+    return it."""
     n = flat.agg(F.count(F.lit(1)).alias("n"))
     entry = n.select(
         F.current_timestamp().alias("ts"), F.lit(kind).alias("kind"), F.lit("success").alias("status"),
         sync_message(F.col("n")).alias("message"),
     )
-    sinks.append_run_log(entry, log_root)
-    return spark.read.parquet(log_root)
+    return logged(spark, entry, run_dir, log_root)
 
 
-def sync_crm_rebuild(spark: SparkSession, t: Tables, run_dir: str, policy: Policy, kind: str = "manual") -> DataFrame:
+def sync_crm_rebuild(spark: SparkSession, t: Tables, run_dir: str, log_root: str, policy: Policy, kind: str = "manual") -> DataFrame:
     """Flatten the landed pages into the CRM snapshot (the export's own text
     layout), rebuild from it with the stored ledger's overrides, and log
     success with the item count, or the error text on failure. Returns the
-    run-log entries of this run."""
-    log_root = f"{run_dir}/run_log"
+    run-log entry of this run."""
     try:
         users = crm_pages.crm_user_directory(t.crm_user_pages)
         flat = crm_pages.flatten_crm_items(t.crm_item_pages, users, policy.crm_since)
@@ -56,8 +61,7 @@ def sync_crm_rebuild(spark: SparkSession, t: Tables, run_dir: str, policy: Polic
         crm = sinks.read_crm_snapshot(spark, snapshot)
         src = Sources(t.erp_documents, t.billing_lines, t.order_headers, crm, t.reps)
         rebuild(spark, src, t.ledger, run_dir, policy)
-        return sync_log_entry(spark, crm, log_root, kind)
+        return sync_log_entry(spark, crm, run_dir, log_root, kind)
     except Exception as exc:  # the failure itself is the logged outcome
         entry = sinks.run_log_entry(spark, kind, "error", F.lit(str(exc)))
-        sinks.append_run_log(entry, log_root)
-        return spark.read.parquet(log_root)
+        return logged(spark, entry, run_dir, log_root)
