@@ -25,8 +25,8 @@ WINDOW_WORDS = 5
 LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 LEAST_WORDS_TO_COMPARE = 50
-LEAST_DOCUMENTS = 30  # fewer do not show how far a language's documents spread
-MOST_DISTANCE = 0.3  # for the languages of so few documents
+MOST_DISTANCE = 0.3  # the limit of a language without documents
+PRIOR_DOCUMENTS = 5  # that limit weighs as much as so many documents
 CHANCE_DISTANCE = 0.12  # 50 words of the language itself lie about so far off
 ORDINARY_SPREADS, MOST_SPREADS = 3.5, 5.0  # standard deviations above the mean distance
 STEPS = 1000  # of the histogram of distances
@@ -189,7 +189,7 @@ def judge(docs: DataFrame, most_distance: float = MOST_DISTANCE, least_words: in
     the language's reference and ``kept``. Null and blank texts have no words
     and fail. Documents without language share a reference of their own, and
     those too short to compare are judged by the first rules alone.
-    ``most_distance`` holds for languages of too few documents to show a spread.
+    The fewer documents a language has, the nearer its limit is to ``most_distance``.
     """
     text = F.coalesce("text", F.lit(""))
     worded = docs.select("doc_id", "lang", text.alias("text")).withColumn("words", word_list(F.col("text"))).withColumn(
@@ -215,7 +215,7 @@ def judge(docs: DataFrame, most_distance: float = MOST_DISTANCE, least_words: in
     judged = with_distance(ordinary.drop("distance", "step", "end"), F.col("ordinary"))
     spread = F.greatest(F.lit(CHANCE_DISTANCE), F.avg("distance") + MOST_SPREADS * F.stddev_pop("distance"))
     limits = judged.where("ordinary").groupBy(F.col("lang").alias("limit_lang")).agg(
-        F.when(F.count("*") >= LEAST_DOCUMENTS, spread).otherwise(most_distance).alias("limit"))
+        ((F.count("*") * spread + PRIOR_DOCUMENTS * most_distance) / (F.count("*") + PRIOR_DOCUMENTS)).alias("limit"))
     return by_language(judged, saved(limits, "limits")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance",
         (~F.col("base_failed") & F.coalesce(F.col("distance") <= F.col("limit"), F.lit(True))).alias("kept"))
