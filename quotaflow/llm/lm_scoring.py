@@ -1,27 +1,29 @@
 """Scoring texts by prediction by partial matching, trained on the corpus.
 
-The longest context is the language: a word seen in it costs about its share of
-the words of that language. Other words escape to the words of all training
-texts, and words new there too escape to a byte-context trie and are spelled, byte by byte: each byte is predicted from the longest context of
-earlier bytes that knows it. A context that does not know it passes the byte on
-to the next shorter one at the price of an escape (one count for every symbol
-the context knows), and the symbols it does know are left out there.
-
-Only training texts state their language. A text is scored under every language,
-and the probabilities are added up, each weighted by its share of the training
-texts; so the text's own words decide.
-
-Counts of words and contexts are ordinary grouped tables, as large as the
-corpus makes them; nothing of them is collected. Only words that make up at
-least one in ``FREQUENT`` of the training words are broadcast, and there can be
-no more than ``FREQUENT`` of those. All other words meet their counts in a join.
+Texts are read as bytes: their words in lower case with single spaces between
+them, and an end. Each byte is predicted from the longest context of up to
+``ORDER`` earlier bytes, across the borders of words, that training texts know.
+A context that lacks the byte passes it on to the next shorter one at the price
+of an escape, and the bytes it does know are left out there. Half a count of
+every byte that a context knows is set aside for the escape.
+
+The trie of contexts is a table of ``gram`` numbers with their counts, as large as
+the corpus makes it. A gram holds a byte (lowest) and the bytes before it, the
+nearest one highest: so a sorted table has every context of every length in one
+piece. It is dealt out by the nearest ``SHARED`` + 1 bytes, and each task works
+out the contexts from that length on. Only the counts for ``SHARED`` bytes of
+context are collected: there can be no more than 256 ** (SHARED + 1) of them.
+
+Grams and words that make up at least one in ``FREQUENT_GRAMS`` and ``FREQUENT``
+of the training texts are broadcast, and there can be no more than that many. All
+others meet their costs in a join.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -32,10 +34,11 @@ from pyspark.sql import functions as F
 from quotaflow.llm.common import documents, saved, schema_of, with_columns
 
 ORDER = 5
+SHARED = 2
 FREQUENT = 1 << 19
-LANGUAGES = 16  # a language needs this part of the training texts for counts of its own
-SYMBOLS = 257  # all bytes and the end of a word
-START, END = " ", "\n"  # neither occurs inside a word
+FREQUENT_GRAMS = 1 << 22
+CHUNK = 1 << 21  # bytes of text looked at together
+END = b"\n"  # does not occur between words; also fills the contexts before a text
 TEXT_END = b""  # the token after the last word
 
 
@@ -45,137 +48,170 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), TEXT_END]
 
 
-def numbered_languages(texts: DataFrame) -> tuple[DataFrame, list[float]]:
-    """Replace ``language`` by a number, and give every language's share of the
-    training texts. Languages of fewer than one text in ``LANGUAGES``, and texts
-    without one, get -1 and count in the words of all texts only."""
-    learnt = texts.where("not held_out")
-    total = learnt.count()
-    common = learnt.where("language is not null").groupBy("language").count().where(F.col("count") * LANGUAGES >= total).orderBy("language").collect()
-    number = F.lit(-1)
-    for k, row in enumerate(common):
-        number = F.when(F.col("language") == row["language"], k).otherwise(number)
-    return texts.withColumn("language", number), [row["count"] / (total + 1) for row in common]
-
-
-def word_counts(docs: DataFrame, languages: int = 0) -> DataFrame:
-    """Occurrences of every token of ``docs(text, held_out, language)`` in the
-    training texts: ``word`` (binary), ``count`` (0 if only held-out texts have
-    it), and ``count_0``, ``count_1`` ... in the texts of each language."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """Occurrences of every token of ``docs(text, held_out)`` in the training
+    texts: ``word`` (binary) and ``count`` (0 if only held-out texts have it)."""
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            learnt: defaultdict[int, Counter] = defaultdict(Counter)
-            for text, held_out, language in zip(batch["text"], batch["held_out"], batch["language"], strict=True):
-                if held_out:
-                    learnt[-1].update(dict.fromkeys(tokens(text), 0))
-                else:
-                    learnt[language].update(tokens(text))
-            for language, counts in learnt.items():
-                yield pd.DataFrame({"word": list(counts), "language": language, "count": list(counts.values())})
-
-    partial = docs.select("text", "held_out", "language").mapInPandas(counted, "word binary, language int, count long")
-    return partial.groupBy("word").agg(F.sum("count").alias("count"), *[
-        F.sum(F.when(F.col("language") == k, F.col("count")).otherwise(0)).alias(f"count_{k}") for k in range(languages)])
-
-
-def padded(word: Column, order: int) -> Column:
-    """A binary word with one character per byte, between start and end marks."""
-    return F.concat(F.lit(START * order), F.decode(word, "ISO-8859-1"), F.lit(END))
-
-
-def spelled(words: DataFrame, order: int) -> DataFrame:
-    """One row per symbol of every word: the column ``gram`` holds the ``order``
-    characters before the symbol, and the symbol."""
-    text = padded(F.col("word"), order)
-    return words.withColumn("__text", text).withColumn("__at", F.explode(F.sequence(F.lit(1), F.length("__text") - order))).withColumn(
-        "gram", F.substring(F.col("__text"), F.col("__at"), F.lit(order + 1))).drop("__text", "__at")
-
-
-def context_trie(grams: DataFrame, order: int) -> list[DataFrame]:
-    """The trie's nodes by context length, 0 to ``order``, from ``grams(gram,
-    count)``: ``context``, ``total``, ``symbols`` (a map from the symbols it
-    knows to their counts; at most 257) and ``below``: what the next shorter
-    context counts for those symbols."""
-    nodes: list[DataFrame] = []
-    for k in range(order + 1):
-        tail = F.substring("gram", order + 1 - k, k + 1)
-        level = (
-            grams.groupBy(tail.alias("tail")).agg(F.sum("count").alias("count"))
-            .groupBy(F.substring("tail", 1, k).alias("context"))
-            .agg(F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct(F.substring("tail", k + 1, 1), "count"))).alias("symbols"))
-        )
-        if k:
-            shorter = nodes[-1].select(F.col("context").alias("shorter"), F.col("symbols").alias("known"))
-            below = F.aggregate(F.map_keys("symbols"), F.lit(0).cast("long"), lambda n, s: n + F.element_at(F.col("known"), s))
-            level = level.join(shorter, F.substring("context", 2, k) == F.col("shorter")).select(
-                "context", "total", "symbols", below.alias("below"))
+            counts: Counter = Counter()
+            for text, held_out in zip(batch["text"], batch["held_out"], strict=True):
+                counts.update(dict.fromkeys(tokens(text), 0) if held_out else tokens(text))
+            yield pd.DataFrame({"word": list(counts), "count": list(counts.values())})
+
+    return docs.select("text", "held_out").mapInPandas(counted, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def grams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The grams of all bytes of ``texts``, and the place of the text that each
+    belongs to, at most ``CHUNK`` at a time."""
+    blocks = [END * ORDER + b" ".join(tokens(text)[:-1]) + END for text in texts]
+    ends = np.cumsum([len(block) for block in blocks])
+    starts = np.r_[0, ends[:-1]]
+    data = np.frombuffer(b"".join(blocks), np.uint8)
+    for at in range(ORDER, len(data), CHUNK):
+        to = min(at + CHUNK, len(data))
+        found = data[at:to].astype(np.int64)
+        for back in range(1, ORDER + 1):
+            found |= data[at - back:to - back].astype(np.int64) << 8 * (ORDER + 1 - back)
+        first, last = np.searchsorted(ends, [at, to - 1], side="right")
+        inside = starts[first:last + 1]
+        owners = np.repeat(np.arange(first, last + 1), np.diff(np.clip(np.r_[inside, to], at, to)))
+        filling = (inside[:, None] + np.arange(ORDER)).ravel() - at
+        real = np.ones(to - at, bool)
+        real[filling[(filling >= 0) & (filling < to - at)]] = False
+        yield found[real], owners[real]
+
+
+def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order, and the sums of their counts."""
+    different, place = np.unique(keys, return_inverse=True)
+    return different, np.bincount(place, counts, len(different)).astype(np.int64)
+
+
+def gram_counts(docs: DataFrame) -> DataFrame:
+    """Occurrences of every ``gram`` of ``docs(text, held_out)`` in the training
+    texts; ``count`` is 0 for grams that only held-out texts have."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+        for batch in batches:
+            learnt = ~np.array(batch.column("held_out").to_pylist(), bool)
+            for found, owners in grams(batch.column("text").to_pylist()):
+                parts = [np.unique(found[learnt[owners]], return_counts=True)]
+                if not learnt.all():
+                    unseen = np.unique(found[~learnt[owners]])
+                    parts.append((unseen, np.zeros(len(unseen), np.int64)))
+                keys, counts = added_up(np.concatenate([keys, *(k for k, _ in parts)]), np.concatenate([counts, *(n for _, n in parts)]))
+                if len(keys) > CHUNK:
+                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "count"])
+                    keys, counts = keys[:0], counts[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "count"])
+
+    return docs.select("text", "held_out").mapInArrow(counted, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+
+
+class Level(NamedTuple):
+    """All contexts of one length, and the symbols they know."""
+
+    symbols: np.ndarray  # context and symbol, in order
+    counts: np.ndarray
+    contexts: np.ndarray
+    totals: np.ndarray
+    known: np.ndarray  # different symbols of each context
+    below: np.ndarray  # what the next shorter context counts for those symbols
+
+
+def shortened(keys: np.ndarray, length: int, to: int) -> np.ndarray:
+    """Leave only the nearest ``to`` of ``length`` context bytes."""
+    return keys >> 8 * (length - to + 1) << 8 | keys & 255
+
+
+def looked_up(keys: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``keys`` in a sorted table, and whether they are there."""
+    if not len(table):
+        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+    place = np.searchsorted(table, keys)
+    place[place == len(table)] = 0
+    return place, table[place] == keys
+
+
+def context_levels(keys: np.ndarray, counts: np.ndarray, length: int, shortest: int, shorter: list[Level]) -> list[Level]:
+    """Add to ``shorter`` the contexts of ``shortest`` to ``length`` bytes, from
+    grams with ``length`` bytes of context that training texts have."""
+    levels = [*shorter]
+    for k in range(shortest, length + 1):
+        symbols, times = added_up(shortened(keys, length, k), counts)
+        contexts, starts, known = np.unique(symbols >> 8, return_index=True, return_counts=True)
+        below = np.zeros(len(contexts), np.int64)
+        if len(symbols):
+            if k:
+                place, _ = looked_up(shortened(symbols, k, k - 1), levels[-1].symbols)
+                below = np.add.reduceat(levels[-1].counts[place], starts)
+            levels.append(Level(symbols, times, contexts, np.add.reduceat(times, starts), known, below))
         else:
-            level = level.withColumn("below", F.lit(0).cast("long"))
-        nodes.append(saved(level, f"trie-{k}"))
-    return nodes
-
-
-def symbol_costs(grams: DataFrame, nodes: list[DataFrame]) -> DataFrame:
-    """log10 probability of the last symbol of each ``gram`` after the others."""
-    order = len(nodes) - 1
-    found = grams.select(
-        "gram", F.lit(0.0).alias("cost"), F.lit(False).alias("done"), F.lit(0).cast("long").alias("gone"), F.lit(0).alias("gone_symbols"))
-    for k in range(order, -1, -1):
-        node = nodes[k].select("context", "total", "symbols", "below")
-        joined = found.join(node, F.substring("gram", order + 1 - k, k) == F.col("context"), "left")
-        known, symbol = F.size("symbols"), F.substring("gram", order + 1, 1)
-        fresh = known - F.col("gone_symbols")
-        mass = F.col("total") - F.col("gone") + fresh
-        count = F.try_element_at("symbols", symbol)
-        here = ~F.col("done") & F.col("context").isNotNull() & (fresh > 0)
-        found = joined.select(
-            "gram",
-            (F.col("cost") + F.when(here, F.log10(F.coalesce(count, fresh) / mass)).otherwise(0.0)).alias("cost"),
-            (F.col("done") | (here & count.isNotNull())).alias("done"),
-            F.when(F.col("context").isNotNull(), F.col("below")).otherwise(F.lit(0)).cast("long").alias("gone"),
-            F.coalesce(known, F.lit(0)).alias("gone_symbols"),
-        )
-    left = F.when(F.col("done"), 0.0).otherwise(-F.log10(F.lit(float(SYMBOLS)) - F.col("gone_symbols")))
-    return found.select("gram", (F.col("cost") + left).alias("cost"))
-
-
-def word_scores(counts: DataFrame, languages: int = 0, order: int = ORDER) -> tuple[DataFrame, int, list[float]]:
-    """``word``, ``count`` and log10 probabilities ``base`` (add-one word counts)
-    and ``score`` (the model without a language) of every word of ``counts``; the
-    training tokens in all; and the price of the escape from each language.
-
-    Under language k a word's log10 probability is ``score``, that price and
-    ``gain_k``, which is 0 for the words that the language lacks."""
-    counts = saved(counts, "word-counts")
+            levels.append(Level(symbols, times, contexts, below, known, below))
+    return levels
+
+
+def symbol_costs(keys: np.ndarray, levels: list[Level]) -> np.ndarray:
+    """log10 probability of the last byte of each gram after the others."""
+    cost, done = np.zeros(len(keys)), np.zeros(len(keys), bool)
+    gone, gone_symbols = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+    for k in range(ORDER, -1, -1):
+        level, asked = levels[k], shortened(keys, ORDER, k)
+        if not len(level.contexts):
+            continue
+        place, there = looked_up(asked >> 8, level.contexts)
+        symbol, seen = looked_up(asked, level.symbols)
+        fresh = level.known[place] - gone_symbols
+        here = ~done & there & (fresh > 0)
+        share = np.where(seen, level.counts[symbol] - 0.5, fresh / 2)[here] / (level.totals[place] - gone)[here]
+        cost[here] += np.log10(share)
+        done |= here & seen
+        gone, gone_symbols = np.where(there, level.below[place], 0), np.where(there, level.known[place], 0)
+    return cost - np.where(done, 0.0, np.log10(np.maximum(256 - gone_symbols, 1)))
+
+
+def gram_costs(counts: DataFrame) -> DataFrame:
+    """``counts(gram, count)`` with ``cost``, the log10 probability of the gram's
+    byte after its context."""
     learnt = counts.where("count > 0")
-    own = [f"count_{k}" for k in range(languages)]
-    total, different, *sizes = learnt.agg(
-        F.coalesce(F.sum("count"), F.lit(0)), F.count("*"),
-        *[f(c) for c in own for f in (F.sum, lambda c: F.count_if(F.col(c) > 0))]).first()
-    words, kinds = sizes[::2], sizes[1::2]
-    escapes = [math.log10(v / (n + v)) for n, v in zip(words, kinds, strict=True)]
-    gains = [F.log10(1 + F.col(c) * F.lit(float(total + different)) / (F.col("count") * v)).alias(f"gain_{k}")
-             for k, (c, v) in enumerate(zip(own, kinds, strict=True))]
-    base = F.log10((F.col("count") + 1) / F.lit(float(total + different + 1)))
-    # Shorter contexts learn a word once, when the word itself is new.
-    grams = saved(spelled(learnt.select("word"), order).groupBy("gram").agg(F.count("*").alias("count")), "grams")
-    nodes = context_trie(grams, order)
-    unknown = counts.where("count = 0").select("word")
-    costs = symbol_costs(spelled(unknown, order).select("gram").distinct(), nodes)
-    escape = math.log10(different / (total + different)) if different else 0.0
-    spelling = spelled(unknown, order).join(costs, "gram").groupBy("word").agg((F.sum("cost") + escape).alias("score"))
-    known = learnt.select("word", "count", base.alias("base"), F.log10(F.col("count") / F.lit(float(total + different))).alias("score"), *gains)
-    new = spelling.select("word", F.lit(0).cast("long").alias("count"), F.lit(-math.log10(total + different + 1)).alias("base"), "score",
-                          *[F.lit(0.0).alias(f"gain_{k}") for k in range(languages)])
-    return saved(known.unionByName(new), "word-scores"), total, escapes
-
-
-def score_texts(
-    docs: DataFrame, held_out: Column, language: Column | None = None, order: int = ORDER, frequent: int = FREQUENT,
-) -> DataFrame:
+    near = F.shiftright("gram", 8 * (ORDER - SHARED + 1)) * 256 + F.col("gram") % 256
+    table = learnt.groupBy(near.alias("gram")).agg(F.sum("count").alias("count")).toArrow()
+    shared = counts.sparkSession.sparkContext.broadcast(
+        context_levels(*(table[c].to_numpy() for c in ("gram", "count")), SHARED, 0, []))
+    border = 8 * (ORDER - SHARED)
+
+    def priced(keys: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
+        levels = context_levels(keys[times > 0], times[times > 0], ORDER, SHARED + 1, shared.value)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (keys, times, symbol_costs(keys, levels))], ["gram", "count", "cost"])
+
+    def costed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Whole contexts at a time: the rows of the last one wait for more."""
+        waiting: list[tuple[np.ndarray, np.ndarray]] = []
+        for batch in batches:
+            keys, times = (batch.column(c).to_numpy() for c in ("gram", "count"))
+            if not len(keys):
+                continue
+            whole = np.searchsorted(keys >> border, keys[-1] >> border)
+            if waiting and (whole or waiting[-1][0][-1] >> border != keys[0] >> border):
+                waiting.append((keys[:whole], times[:whole]))
+                yield priced(*(np.concatenate(c) for c in zip(*waiting, strict=True)))
+                waiting = []
+            elif whole:
+                yield priced(keys[:whole], times[:whole])
+            waiting.append((keys[whole:], times[whole:]))
+        if waiting:
+            yield priced(*(np.concatenate(c) for c in zip(*waiting, strict=True)))
+
+    return counts.repartition(F.shiftright("gram", border)).sortWithinPartitions("gram").mapInArrow(
+        costed, "gram long, count long, cost double")
+
+
+def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
     """Score every text of ``docs(doc_id, text)``, learning from the rows for
-    which ``held_out`` is not true. ``language`` is read from those rows only.
+    which ``held_out`` is not true.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score`` and
@@ -184,68 +220,81 @@ def score_texts(
     that repeat are scored one by one. Without training rows each byte is as
     likely as any other.
     """
-    stated = F.lit(None).cast("string") if language is None else language
-    texts, shares = numbered_languages(
-        docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"), stated.alias("language")))
-    scores, total, escapes = word_scores(word_counts(texts, len(shares)), len(shares), order)
-    parts = ["base", "score", *(f"gain_{k}" for k in range(len(shares)))]
+    texts = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    counts = saved(word_counts(texts), "word-counts")
+    total, different = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count_if(F.col("count") > 0)).first()
+    base = F.log10((F.col("count") + 1) / F.lit(float(total + different + 1)))
+    word_scores = counts.select("word", "count", base.alias("base"))
     least = max(1.0, total / frequent)
-    common = scores.where(F.col("count") >= least).select("word", *parts).toArrow()
+    common = word_scores.where(F.col("count") >= least).select("word", "base").toArrow()
     places = {word: at for at, word in enumerate(common["word"].to_pylist())}
-    shared = docs.sparkSession.sparkContext.broadcast((places, np.column_stack([common[c].to_numpy() for c in parts])))
+
+    costs = saved(gram_costs(saved(gram_counts(texts), "gram-counts")), "gram-costs")
+    least_gram = max(1.0, (costs.agg(F.sum("count")).first()[0] or 0) / frequent_grams)
+    usual = costs.where(F.col("count") >= least_gram).select("gram", "cost").orderBy("gram").toArrow()
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (places, common["base"].to_numpy(), usual["gram"].to_numpy(), usual["cost"].to_numpy()))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Per text the sums over its frequent words, and its other words with
-        their numbers; before them a key of the text's own that is no word."""
-        frequent_words, values = shared.value
+        """Per text the sums over its frequent words and grams, and the others with
+        their numbers. Before them stands a key of the text's own. It begins with a
+        line break and grams with a space, so neither is a word."""
+        frequent_words, bases, usual_grams, usual_costs = shared.value
         for batch in batches:
+            texts = batch.column("text").to_pylist()
+            score, rare = np.zeros(len(texts)), [Counter() for _ in texts]
+            for found, owners in grams(texts):
+                place, there = looked_up(found, usual_grams)
+                if len(usual_grams):
+                    score += np.bincount(owners, np.where(there, usual_costs[place], 0.0), len(texts))
+                for owner, gram in zip(owners[~there].tolist(), found[~there].tolist(), strict=True):
+                    rare[owner][gram] += 1
             rows = []
-            for text, key in zip(*(batch.column(c).to_pylist() for c in ("text", "text_key")), strict=True):
-                found, found_times, words, times = [], [], [f" {key}".encode()], [0]
-                for word, n in Counter(tokens(text)).items():
-                    if (place := frequent_words.get(word)) is not None:
-                        found.append(place)
+            for text, key, cost, others in zip(texts, batch.column("text_key").to_pylist(), score.tolist(), rare, strict=True):
+                found_at, found_times, words, times = [], [], [f"\n{key}".encode()], [0]
+                every = tokens(text)
+                for word, n in Counter(every).items():
+                    if (at := frequent_words.get(word)) is not None:
+                        found_at.append(at)
                         found_times.append(n)
                     else:
                         words.append(word)
                         times.append(n)
-                sums = np.array(found_times, np.float64) @ values[np.array(found, np.int64)]
-                rows.append((sum(found_times), sums, words, times))
-            kinds = {"seen": pa.int64(), "sums": pa.list_(pa.float64()), "words": pa.list_(pa.binary()), "times": pa.list_(pa.int64())}
+                words += [b" " + gram.to_bytes(8, "big") for gram in others]
+                times += others.values()
+                known = float(np.array(found_times, np.float64) @ bases[np.array(found_at, np.int64)])
+                rows.append((len(every), sum(found_times), known, cost, words, times))
+            kinds = {"n_tokens": pa.int64(), "seen": pa.int64(), "base": pa.float64(), "score": pa.float64(),
+                     "words": pa.list_(pa.binary()), "times": pa.list_(pa.int64())}
             columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
             yield with_columns(batch.drop_columns(["text"]), **{n: pa.array(c, k) for (n, k), c in zip(kinds.items(), columns, strict=True)})
 
-    keyed = texts.select("doc_id", "text", "held_out", F.xxhash64("text").alias("text_key"))
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
     rows = keyed.mapInArrow(summed, schema_of(
-        keyed.drop("text"), "seen long", "sums array<double>", "words array<binary>", "times array<long>"))
+        keyed.drop("text"), "n_tokens long", "seen long", "base double", "score double", "words array<binary>", "times array<long>"))
     first = F.col("at") == 0
     words = rows.select("*", F.posexplode("words").alias("at", "word")).select(
         "doc_id", "held_out", "text_key", "word", F.get("times", F.col("at")).alias("n"), first.cast("long").alias("row"),
-        F.when(first, F.col("seen")).otherwise(0).alias("seen"), F.when(first, F.col("sums")).alias("sums")).alias("p")
-    rare = scores.where(F.col("count") < least).alias("s")
-    known = F.when(F.col("s.count") > 0, F.col("n")).otherwise(0)
+        *[F.when(first, F.col(c)).otherwise(0).alias(c) for c in ("n_tokens", "seen", "base", "score")]).alias("p")
+    gram_name = F.concat(F.lit(bytearray(b" ")), F.unhex(F.lpad(F.hex("gram"), 16, "0")))
+    others = word_scores.where(F.col("count") < least).select("word", "count", "base", F.lit(0.0).alias("score")).unionByName(
+        costs.where(F.col("count") < least_gram).select(gram_name.alias("word"), F.lit(0).cast("long").alias("count"), F.lit(0.0).alias("base"), F.col("cost").alias("score"))
+    ).alias("s")
     zero = F.lit(0.0)
     sums = (
-        words.join(rare, F.col("p.word") == F.col("s.word"), "left")
+        words.join(others, F.col("p.word") == F.col("s.word"), "left")
         .groupBy("doc_id", "held_out", "text_key")
         .agg(
-            F.sum("row").alias("rows"), F.sum(F.col("n") + F.col("seen")).alias("n_tokens"), F.sum(known + F.col("seen")).alias("n_known"),
-            *[F.sum(F.coalesce(F.get("p.sums", F.lit(at)), zero) + F.col("n") * F.coalesce(f"s.{c}", zero)).alias(c) for at, c in enumerate(parts)])
+            F.sum("row").alias("rows"), F.sum("n_tokens").alias("n_tokens"),
+            F.sum(F.col("seen") + F.when(F.col("s.count") > 0, F.col("n")).otherwise(0)).alias("n_known"),
+            *[F.sum(F.col(f"p.{c}") + F.col("n") * F.coalesce(f"s.{c}", zero)).alias(c) for c in ("base", "score")])
     )
-    one = sums.select(
-        "doc_id", "held_out", "rows", *[F.expr(f"{c} div rows").alias(c) for c in ("n_tokens", "n_known")],
-        *[(F.col(c) / F.col("rows")).alias(c) for c in parts])
-    # What each language adds to the score without one, as log10.
-    added = F.array(F.lit(math.log10(1 - sum(shares))), *[
-        F.col(f"gain_{k}") + F.col("n_tokens") * escape + math.log10(share) for k, (share, escape) in enumerate(zip(shares, escapes, strict=True))])
-    best = F.array_max("added")
-    mixed = best + F.log10(F.aggregate("added", zero, lambda total, x: total + F.pow(F.lit(10.0), x - best)))
-    return one.withColumn("added", added).withColumn("__row", F.explode(F.sequence(F.lit(1), F.col("rows")))).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-        F.col("base").alias("base_score"), (F.col("score") + mixed).alias("score"))
+    return sums.select(
+        "doc_id", "held_out", *[F.expr(f"{c} div rows").alias(c) for c in ("n_tokens", "n_known")],
+        F.lit(total).cast("long").alias("train_tokens"), (F.col("base") / F.col("rows")).alias("base_score"),
+        (F.col("score") / F.col("rows")).alias("score"), F.explode(F.sequence(F.lit(1), F.col("rows"))).alias("__row")).drop("__row")
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
     """log10 probability of every document; one in seven is held out of training."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    return score_texts(documents(spark, tables), held_out, F.col("lang"))
+    return score_texts(documents(spark, tables), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)

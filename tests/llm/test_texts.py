@@ -147,7 +147,7 @@ def test_token_counts_equal_the_library(docs):
 
 def test_language_model_counts_and_probabilities(spark, docs):
     held_out = F.col("doc_id") % 4 == 1
-    got = lm_scoring.score_texts(docs, held_out, order=2, frequent=40).collect()
+    got = lm_scoring.score_texts(docs, held_out, frequent=40).collect()
     rows = docs.collect()
     assert len(got) == len(rows)
     seen = defaultdict(int)
@@ -164,55 +164,78 @@ def test_language_model_counts_and_probabilities(spark, docs):
         assert r.base_score == pytest.approx(base) and r.score < 0
 
 
-def test_language_contexts_share_out_all_probability(spark):
-    rows = [(i, text, lang) for i, (text, lang) in enumerate(
-        [("the cat the dog", "en"), ("the end", "en"), ("le chat le chien", "fr"), ("ohne", None), ("le cat", "fr"), ("the dog", None)])]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    held_out = F.col("doc_id") >= 4
-    learnt = [(lm_scoring.tokens(t), lang) for i, t, lang in rows if i < 4]
-    every = [w for words, _ in learnt for w in words]
-
-    def likelihood(words: list[bytes], lang: str | None) -> float:
-        own = [w for t, known in learnt if known == lang for w in t]
-        p = 1.0
-        for w in words:
-            q = every.count(w) / (len(every) + len(set(every)))
-            p *= (own.count(w) + len(set(own)) * q) / (len(own) + len(set(own))) if lang else q
-        return p
-
-    shares = {"en": 2 / 5, "fr": 1 / 5, None: 2 / 5}
-    for frequent in (1, 1 << 19):
-        got = lm_scoring.score_texts(docs, held_out, F.col("lang"), order=2, frequent=frequent).collect()
-        assert {r.doc_id: 10 ** r.score for r in got} == pytest.approx({
-            i: sum(share * likelihood(lm_scoring.tokens(t), lang) for lang, share in shares.items()) for i, t, _ in rows})
-
-
-def test_context_trie_against_plain_ppm(spark):
-    words, order = [b"abab", b"abc", b"bab", b"cab"], 2
-    counts: dict[str, dict[str, int]] = defaultdict(lambda: defaultdict(int))
-    for w in words:
-        text = " " * order + w.decode() + "\n"
-        for i in range(order, len(text)):
-            for k in range(order + 1):
-                counts[text[i - k:i]][text[i]] += 1
+def plain_ppm(learnt: list[str], text: str) -> float:
+    """log10 probability of a text, context by context."""
+    counts: dict[bytes, dict[int, int]] = defaultdict(lambda: defaultdict(int))
+    order = lm_scoring.ORDER
+
+    def spelled(t: str) -> bytes:
+        return b"\n" * order + b" ".join(t.encode().lower().split()) + b"\n"
 
-    def cost(context: str, symbol: str) -> float:
-        gone, p = set(), 1.0
+    for data in map(spelled, learnt):
+        for i in range(order, len(data)):
+            for k in range(order + 1):
+                counts[data[i - k:i]][data[i]] += 1
+    data, cost = spelled(text), 0.0
+    for i in range(order, len(data)):
+        gone: set[int] = set()
         for k in range(order, -1, -1):
-            node = {s: n for s, n in counts.get(context[order - k:], {}).items() if s not in gone}
-            if node:
-                mass = sum(node.values()) + len(node)
-                if symbol in node:
-                    return np.log10(p * node[symbol] / mass)
-                p *= len(node) / mass
-            gone = set(counts.get(context[order - k:], {}))
-        return np.log10(p / (257 - len(gone)))
-
-    trained = lm_scoring.spelled(spark.createDataFrame([(bytearray(w),) for w in words], "word binary"), order)
-    nodes = lm_scoring.context_trie(trained.groupBy("gram").agg(F.count("*").alias("count")), order)
-    asked = [c + s for c in ("  ", " a", "ab", "ba", "zz", "ca", "zb") for s in ("a", "b", "c", "\n", "q")]
-    got = lm_scoring.symbol_costs(spark.createDataFrame([(g,) for g in asked], "gram string"), nodes).collect()
-    assert {r.gram: r.cost for r in got} == pytest.approx({g: cost(g[:order], g[-1]) for g in asked})
+            known = counts.get(data[i - k:i], {})
+            left = {s: n for s, n in known.items() if s not in gone}
+            if data[i] in left:
+                cost += np.log10((left[data[i]] - 0.5) / sum(left.values()))
+                break
+            if left:
+                cost += np.log10(len(left) / 2 / sum(left.values()))
+            gone = set(known)
+        else:
+            cost -= np.log10(256 - len(gone))
+    return cost
+
+
+def test_scores_against_plain_prediction_by_partial_matching(spark):
+    rng = random.Random(8)
+    words = ["the", "then", "Cat", "chat", "river", "é", "漢字", "a"]
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randint(0, 12))) for _ in range(40)]
+    texts += ["the  cat\n sat", "zebra quiz", "", "the the the", texts[3], "aaaa" * 50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    learnt = [t for i, t in enumerate(texts) if i % 3]
+    for frequent in (1 << 22, 20, 1):
+        got = lm_scoring.score_texts(docs, F.col("doc_id") % 3 == 0, frequent_grams=frequent).collect()
+        assert {r.doc_id: r.score for r in got} == pytest.approx({i: plain_ppm(learnt, t) for i, t in enumerate(texts)})
+
+
+def test_grams_do_not_depend_on_chunks(monkeypatch):
+    texts = [None, "", "one two", "x" * 40, "", "é"]
+
+    def every() -> list[tuple[int, int]]:
+        return [pair for found, owners in lm_scoring.grams(texts) for pair in zip(owners.tolist(), found.tolist(), strict=True)]
+
+    want = every()
+    assert [sum(owner == i for owner, _ in want) for i in range(6)] == [1, 1, 8, 41, 1, 3]
+    for chunk in (1, 3, 7):
+        monkeypatch.setattr(lm_scoring, "CHUNK", chunk)
+        assert every() == want
+
+
+def test_contexts_stay_whole_across_batches(spark):
+    texts = [(i, f"the cat number {i} sat on mat {i * 7}") for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    want = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.lit(False)).collect()}
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        got = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.lit(False)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == pytest.approx(want)
+
+
+def test_word_order_counts(spark):
+    learnt = ["the river runs to the sea"] * 9 + ["a sea of stone"] * 9
+    rows = [*enumerate(learnt), (100, "the river runs to the sea"), (101, "sea the to runs river the")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in lm_scoring.score_texts(docs, F.col("doc_id") >= 100).collect()}
+    assert got[100] > got[101] + 3
 
 
 def test_quality_counts(docs):
