@@ -9,6 +9,7 @@ Quarter columns m1, m2, m3 are conditional sums in a single aggregate.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -296,17 +297,53 @@ def listing_order() -> list[Column]:
     return [F.col("doc_date").desc_nulls_last(), F.col("line_id").asc()]
 
 
-def page_ledger(rows: DataFrame, skip: int = 0, limit: int = 100) -> DataFrame:
+def rows_near_page(rows: DataFrame, skip: int, gathered: int) -> tuple[DataFrame, int]:
+    """In listing order, the rows from shortly before position ``skip + 1`` on,
+    and how many of them still come before it: at most ``gathered``, unless more
+    rows than that share one date and line id.
+
+    The place is found from row counts: per day, then per time of that day, then
+    per beginning of the line id, each within the group found before."""
+    same, later, nothing = F.lit(True), F.lit(False), F.lit(False)
+    day = F.col("doc_date").cast("date")
+    ids = (F.substring("line_id", 1, letters) for letters in count(2, 2))
+    for level, key in enumerate(chain([day, F.col("doc_date")], ids)):
+        if skip <= gathered:
+            break
+        newest_first = level < 2
+        order = F.col("key").desc_nulls_last() if newest_first else F.col("key").asc_nulls_first()
+        groups = rows.where(same).groupBy(key.alias("key")).agg(F.count("*").alias("n"))
+        # One row per group, not per ledger row, goes through this window.
+        upto = groups.withColumn("upto", F.sum("n").over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)))
+        found = upto.where(F.col("upto") > skip).orderBy("upto").first()
+        if found is None:
+            return rows.limit(0), 0
+        value, skip = found["key"], skip - (found["upto"] - found["n"])
+        if newest_first:
+            beyond = nothing if value is None else key.isNull() | (key < F.lit(value))
+        else:
+            beyond = key.isNotNull() if value is None else key > F.lit(value)
+        later, same = later | (same & F.coalesce(beyond, nothing)), same & key.eqNullSafe(F.lit(value))
+        if level == 0 and value is not None:
+            # Says nothing new, but a scan can skip files and row groups by it.
+            next_day = F.lit(value + dt.timedelta(days=1)).cast("timestamp_ntz")
+            rows = rows.where(F.col("doc_date").isNull() | (F.col("doc_date") < next_day))
+        if not newest_first and len(value or "") < 2 * (level - 1):
+            break
+    return rows.where(later | same), skip
+
+
+def page_ledger(rows: DataFrame, skip: int = 0, limit: int = 100, gathered: int = 10_000) -> DataFrame:
     """Newest documents first (null dates last, ties by line id); rows
     ``skip+1`` .. ``skip+limit`` with their position and the total count.
-    ``limit`` 0 means all rows."""
+    ``limit`` 0 means all rows. However deep the page lies, only about
+    ``gathered + limit`` rows are brought together to order it."""
     cols = ["line_id", "doc_date", "invoice_no", "customer", "product", "amount"]
     total = rows.select(F.count(F.lit(1))).scalar()
     if limit and limit > 0:
-        # A bounded page: one top-k (TakeOrderedAndProject); numbering the
-        # page itself is a window over at most ``skip + limit`` rows.
-        top = rows.select(*cols).orderBy(*listing_order()).limit(skip + limit)
-        paged = top.withColumn("position", F.row_number().over(Window.orderBy(*listing_order())))
+        near, before = rows_near_page(rows.select(*cols), skip, gathered)
+        top = near.orderBy(*listing_order()).limit(before + limit)
+        paged = top.withColumn("position", F.row_number().over(Window.orderBy(*listing_order())) + F.lit(skip - before))
     else:
         paged = global_positions(rows.select(*cols), listing_order())
     return (

@@ -187,6 +187,22 @@ def test_global_positions_and_paging(spark):
     assert {r.total for r in page} == {500}
 
 
+def test_deep_pages_gather_few_rows(spark):
+    rng = random.Random(6)
+    busy = dt.datetime(2025, 5, 5)
+    dates = [None, busy, busy, busy + dt.timedelta(hours=3), dt.datetime(2025, 6, 1), dt.datetime(2024, 2, 29)]
+    rows = [(rng.choice([None, "", "a", "é", f"id{i:04d}", f"{i:x}"]), rng.choice(dates), f"F{i}", "c", "p", 1.0) for i in range(400)]
+    df = spark.createDataFrame(rows, "line_id string, doc_date timestamp_ntz, invoice_no string, customer string, product string, amount double").repartition(5)
+    expected = sorted(rows, key=lambda r: (r[1] is None, -(r[1].timestamp() if r[1] else 0), r[0] is not None, (r[0] or "").encode()))
+    for skip in (0, 37, 150, 290, 396, 400, 1000):
+        page = rp.page_ledger(df, skip=skip, limit=7, gathered=3).orderBy("position").collect()
+        assert [(r.position, r.line_id, r.doc_date) for r in page] == [
+            (skip + 1 + i, r[0], r[1]) for i, r in enumerate(expected[skip:skip + 7])]
+    ids = [(f"{i:06d}", busy) for i in range(3000)]
+    near, before = rp.rows_near_page(spark.createDataFrame(ids, "line_id string, doc_date timestamp_ntz"), 2500, 100)
+    assert before <= 100 and near.count() == 500 + before
+
+
 def test_source_side_donors_equal_line_side_donors(spark, sf001):
     """Backfill and margin donors computed from the sources give the same
     lines as donors aggregated over the joined lines themselves."""
