@@ -55,9 +55,9 @@ def sync_crm_rebuild(spark: SparkSession, t: Tables, run_dir: str, log_root: str
     run-log entry of this run."""
     try:
         users = crm_pages.crm_user_directory(t.crm_user_pages)
-        flat = crm_pages.flatten_crm_items(t.crm_item_pages, users, policy.crm_since)
+        items = crm_pages.decoded_items(crm_pages.crm_item_observations(t.crm_item_pages), users, policy.crm_since)
         snapshot = f"{run_dir}/crm_snapshot"
-        sinks.write_crm_snapshot(crm_pages.crm_items_as_export(flat), snapshot)
+        sinks.write_crm_snapshot(crm_pages.crm_items_as_export(items), snapshot)
         crm = sinks.read_crm_snapshot(spark, snapshot)
         src = Sources(t.erp_documents, t.billing_lines, t.order_headers, crm, t.reps)
         rebuild(spark, src, t.ledger, run_dir, policy)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quotaflow import schemas
 from quotaflow.functions import decode_stage, decode_units
+from quotaflow.operators.reports import global_positions
 
 
 def crm_item_observations(pages: DataFrame) -> DataFrame:
@@ -91,10 +92,12 @@ def decoded_items(observations: DataFrame, users: DataFrame, since: dt.date) ->
     )
 
 
-def crm_items_as_export(flat: DataFrame) -> DataFrame:
-    """Flattened items in the CRM export layout, with a source order that
-    follows page and position."""
-    return flat.select(
-        (F.col("page_no") * F.lit(1_000_000) + F.col("item_pos")).cast("bigint").alias("src_ord"),
+def crm_items_as_export(items: DataFrame) -> DataFrame:
+    """Decoded items in the CRM export layout. ``src_ord`` numbers them by fetch
+    time, then page and position, so that the last row of an invoice is the one
+    fetched last, whichever page it came on."""
+    numbered = global_positions(items, [F.col(c).asc() for c in ("fetched_at", "page_no", "item_pos")], "src_ord")
+    return numbered.select(
+        F.col("src_ord").cast("bigint").alias("src_ord"),
         "crm_id", "crm_invoice_no", "title", "unit", "owner1", "owner2", "invoice_date", "stage",
     )

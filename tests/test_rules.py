@@ -4,6 +4,7 @@ statement of the rule (brute force) or an exact round trip."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 
 import pytest
@@ -224,3 +225,21 @@ def test_source_side_donors_equal_line_side_donors(spark, sf001):
     ).select(*cols)
     slow = ln.backfill_by_deal(ln.inherit_credit_margin(base, STANDARD_POLICY)).select(*cols)
     assert sorted(map(tuple, fast.collect())) == sorted(map(tuple, slow.collect()))
+
+
+def test_crm_rows_follow_fetch_time(spark):
+    """An item fetched again later wins, also when its first fetch was on a higher page."""
+    from quotaflow.operators.lines import business_unit_lookup
+    from quotaflow.sources import crm_pages
+
+    def page(no: int, hour: int, *items: tuple[int, int]) -> tuple:
+        listed = [{"id": i, "title": "", "accountNumber": f"F001-{i}", "begindate": "2025-06-01T00:00:00", "ufUnitList": [unit]} for i, unit in items]
+        return no, dt.datetime(2025, 7, 1, hour), json.dumps({"result": {"items": listed}})
+
+    pages = spark.createDataFrame([page(9, 1, (1, 5101), (2, 5101)), page(2, 5, (1, 5102)), page(9, 3, (2, 5103))], schemas.CRM_PAGES)
+    users = spark.createDataFrame([], "user_id long, name string")
+    items = crm_pages.decoded_items(crm_pages.crm_item_observations(pages), users, dt.date(2025, 3, 1))
+    export = crm_pages.crm_items_as_export(items)
+    assert [(r.src_ord, r.crm_id, r.unit) for r in export.orderBy("src_ord").collect()] == [
+        (1, 1, "UN AU"), (2, 2, "UN AU"), (3, 2, "UN VA"), (4, 1, "UN AI")]
+    assert sorted(r.unit for r in business_unit_lookup(export).collect()) == ["UN AI", "UN VA"]
