@@ -186,37 +186,44 @@ def credit_note_links(erp: DataFrame, billing: DataFrame, policy: Policy) -> Dat
     )
 
 
-_BILLING_COLS = [
-    "order_ref", "currency", "amount_ex_tax", "billing_fx", "billing_status", "product", "raw_margin",
-]
+def attach(rows: DataFrame, lookup: DataFrame, key: str, order: str = "src_ord") -> DataFrame:
+    """Left join with a lookup whose first column holds each ``key`` once. Rows
+    without a key match nothing; ``order`` spreads them over all tasks."""
+    return rows.withColumn("_key", _spread_key(key, order)).join(
+        lookup.withColumnRenamed(lookup.columns[0], "_key"), "_key", "left"
+    ).drop("_key")
+
+
+def _spread_key(key: str, order: str):
+    return F.coalesce(F.col(key), F.concat(F.lit("\0"), F.coalesce(F.col(order).cast("string"), F.lit(""))))
+
+
+def billing_columns(billing: DataFrame) -> DataFrame:
+    return billing.select(
+        F.col("src_ord").alias("bill_ord"), "invoice_no", "order_ref", "currency", "amount_ex_tax", "billing_fx",
+        "billing_status", "product", "raw_margin",
+    )
 
 
 def document_lines(erp: DataFrame, billing: DataFrame, policy: Policy) -> DataFrame:
     """Every ERP document paired with every billing line of its invoice number,
-    or alone when it has none; each line with its signed USD amount.
-
-    Written as an inner join plus an anti join (instead of one outer join) so
-    that adaptive execution may split a hot invoice on either side: an outer
-    join cannot split its outer side's partner."""
+    or alone when it has none; each line with its signed USD amount."""
     keyed = erp_document_keys(erp, policy)
-    bill = billing.select(F.col("src_ord").alias("bill_ord"), "invoice_no", *_BILLING_COLS)
-    matched = keyed.join(bill, "invoice_no", "inner")
-    billed_keys = billing.where(F.col("invoice_no").isNotNull()).select("invoice_no").distinct()
-    unmatched = keyed.join(billed_keys, "invoice_no", "left_anti").withColumns(
-        {"bill_ord": F.lit(None).cast("bigint"), **{c: F.lit(None) for c in _BILLING_COLS}}
-    )
-    unmatched = unmatched.withColumns(
-        {
-            "order_ref": F.col("order_ref").cast("string"),
-            "currency": F.col("currency").cast("string"),
-            "amount_ex_tax": F.col("amount_ex_tax").cast("double"),
-            "billing_fx": F.col("billing_fx").cast("double"),
-            "billing_status": F.col("billing_status").cast("string"),
-            "product": F.col("product").cast("string"),
-            "raw_margin": F.col("raw_margin").cast("double"),
-        }
-    )
-    lines = matched.unionByName(unmatched)
+    return pair_lines(keyed, keyed, billing_columns(billing), policy)
+
+
+def pair_lines(keyed: DataFrame, docs: DataFrame, bill: DataFrame, policy: Policy) -> DataFrame:
+    """``document_lines`` of documents and billing columns, either with further
+    columns that it passes on. ``keyed`` are the same documents before any lookup,
+    so that listing their keys repeats none.
+
+    Invoices without billing lines get an empty one first. So one inner join
+    makes all lines, and adaptive execution may split a hot invoice on either
+    side: an outer join cannot split its outer side's partner."""
+    key = _spread_key("invoice_no", "src_ord").alias("_key")
+    bill = bill.where(F.col("invoice_no").isNotNull()).withColumnRenamed("invoice_no", "_key")
+    empty = keyed.select(key).distinct().join(bill.select("_key").distinct(), "_key", "left_anti")
+    lines = docs.select("*", key).join(bill.unionByName(empty, allowMissingColumns=True), "_key").drop("_key")
 
     billed = nan_to_null(F.col("amount_ex_tax"))
     amount = F.when(F.col("currency") == F.lit(policy.billing_usd_currency), billed).otherwise(
@@ -288,12 +295,15 @@ def inherit_credit_margin(lines: DataFrame, policy: Policy, donors: DataFrame |
             .groupBy(F.col("invoice_no").alias("_ref"))
             .agg(F.max_by("raw", "line_ord").alias("_donor_raw"), F.lit(True).alias("_has_donor"))
         )
+    return _take_donor_margin(lines.join(donors, F.col("ref_invoice_no") == F.col("_ref"), "left").drop("_ref"), policy)
+
+
+def _take_donor_margin(lines: DataFrame, policy: Policy) -> DataFrame:
     is_cn = F.col("doc_type") == F.lit(policy.credit_note_type)
     needs = is_cn & (F.col("raw").isNull() | (F.col("raw") == 0))
-    joined = lines.join(donors, F.col("ref_invoice_no") == F.col("_ref"), "left")
-    return joined.withColumn(
+    return lines.withColumn(
         "raw", F.when(needs & F.col("_has_donor").isNotNull(), F.col("_donor_raw")).otherwise(F.col("raw"))
-    ).drop("_ref", "_donor_raw", "_has_donor")
+    ).drop("_donor_raw", "_has_donor")
 
 
 def margin_adjust(lines: DataFrame, policy: Policy) -> DataFrame:
@@ -374,13 +384,16 @@ def backfill_by_deal(lines: DataFrame, donors: DataFrame | None = None) -> DataF
             F.min_by(F.col(c), F.when(_usable(c), F.col("line_ord"))).alias(f"_d_{c}") for c in _BACKFILLED
         ]
         donors = lines.where(F.col("deal").isNotNull()).groupBy(F.col("deal").alias("_deal")).agg(*aggs)
-    joined = lines.join(donors, F.col("deal") == F.col("_deal"), "left")
+    return _fill_from_donors(lines.join(donors, F.col("deal") == F.col("_deal"), "left").drop("_deal"))
+
+
+def _fill_from_donors(lines: DataFrame) -> DataFrame:
     filled = {c: F.coalesce(F.col(c), F.col(f"_d_{c}")) for c in _BACKFILLED}
     was_null = F.array(*[F.col(c).isNull() & F.col(f"_d_{c}").isNotNull() for c in _BACKFILLED])
     return (
-        joined.withColumn("backfilled", F.exists(was_null, lambda x: x))
+        lines.withColumn("backfilled", F.exists(was_null, lambda x: x))
         .withColumns(filled)
-        .drop("_deal", *[f"_d_{c}" for c in _BACKFILLED])
+        .drop(*[f"_d_{c}" for c in _BACKFILLED])
     )
 
 
@@ -389,23 +402,30 @@ def enriched_lines(
 ) -> DataFrame:
     """Document lines with headers, CRM unit and owners, credit-note links and
     status, deal backfill, shared-deal flag and margin adjustment: the rows of
-    the report sheet, in working form."""
+    the report sheet, in working form.
+
+    Whatever depends on the document or on the billing line alone is attached to
+    those narrow rows first, so the wide lines are never shuffled for a lookup.
+    Documents are joined by invoice number first and by deal last: their next
+    shuffle then feeds the join with billing lines directly, which is what
+    adaptive execution needs to split a hot invoice."""
     keyed = erp_document_keys(erp, policy)
     units = business_unit_lookup(crm)
-    lines = document_lines(erp, billing, policy)
-    lines = lines.join(order_header_lookup(headers), "order_ref", "left")
-    lines = lines.join(units, "invoice_no", "left")
+    docs = attach(keyed, units.join(credit_note_refs(keyed, policy), "invoice_no", "full"), "invoice_no")
+    docs = attach(docs, margin_donors(keyed, billing), "ref_invoice_no")
+    docs = attach(docs, deal_donors(keyed, billing, headers, units), "deal")
     owners = crm_owner_lookup(crm).select(
         "order_ref", F.col("owner1").alias("crm_owner1"), F.col("owner2").alias("crm_owner2")
     )
-    lines = lines.join(owners, "order_ref", "left")
-    lines = lines.join(credit_note_refs(keyed, policy), "invoice_no", "left")
-    lines = lines.withColumn(
-        "status",
-        status_label(F.col("credit_note_no"), F.col("doc_type"), F.col("billing_status"), policy),
+    orders = order_header_lookup(headers).join(owners, "order_ref", "full")
+    bill = attach(billing_columns(billing), orders, "order_ref", "bill_ord")
+    lines = pair_lines(keyed, docs, bill, policy).withColumns(
+        {
+            "status": status_label(F.col("credit_note_no"), F.col("doc_type"), F.col("billing_status"), policy),
+            "raw": nan_to_null(F.col("raw_margin")),
+        }
     )
-    lines = inherit_credit_margin(lines, policy, margin_donors(keyed, billing))
-    lines = backfill_by_deal(lines, deal_donors(keyed, billing, headers, units))
+    lines = _fill_from_donors(_take_donor_margin(lines, policy))
     lines = lines.withColumn(
         "shared_deal",
         F.when(F.col("rep1") == F.col("rep2"), F.lit("No")).otherwise(F.lit("Si")),
