@@ -66,23 +66,38 @@ def likeness(a: Column, b: Column) -> Column:
     return 1 - F.bit_count(a.bitwiseXOR(b)) / BITS
 
 
-def block_keys(fingerprint: Column, radius: int, blocks: int) -> Column:
-    """For each choice of blocks that may stay untouched: its number and the
-    fingerprint with all other bits cleared."""
+def block_masks(radius: int, blocks: int) -> list[Column]:
+    """For each choice of blocks that may stay untouched, their bits."""
     edges = [BITS * i // blocks for i in range(blocks + 1)]
     masks = [sum(((1 << edges[i + 1]) - (1 << edges[i])) for i in chosen) for chosen in combinations(range(blocks), blocks - radius)]
-    signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
-    return F.array(*[F.struct(F.lit(n).alias("table"), fingerprint.bitwiseAND(F.lit(m).cast("long")).alias("bits")) for n, m in enumerate(signed)])
+    return [F.lit(m - (1 << BITS) if m >> (BITS - 1) else m).cast("long") for m in masks]
 
 
 def close_fingerprints(queries: DataFrame, points: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
     """All pairs of a ``queries(fingerprint)`` and a ``points(fingerprint)`` that
-    differ in at most ``radius`` bits: ``query``, ``found`` and ``distance``.
-    Each different fingerprint counts once; join the pairs to the rows that have
-    them."""
-    def tables(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.col("fingerprint").alias(name)).distinct().select(name, F.explode(block_keys(F.col(name), radius, blocks)).alias("key"))
+    differ in at most ``radius`` bits: ``query``, ``found``, ``distance`` and
+    ``copies``, the rows of ``points`` that have the found one. Each different
+    fingerprint counts once, so many equal texts cost no more than one; nulls are
+    never found.
+
+    A pair may meet in several tables; only the first of them returns it."""
+    masks = block_masks(radius, blocks)
 
-    distance = F.bit_count(F.col("query").bitwiseXOR(F.col("found")))
-    return tables(queries, "query").join(tables(points, "found"), "key").where(distance <= radius).select(
-        "query", "found", distance.alias("distance")).distinct()
+    def tables(rows: DataFrame, name: str) -> DataFrame:
+        keys = F.array(*[F.struct(F.lit(n).alias("table"), F.col(name).bitwiseAND(m).alias("bits")) for n, m in enumerate(masks)])
+        return rows.select("*", F.explode(keys).alias("key")).select("*", "key.*").drop("key")
+
+    asked = queries.select(F.col("fingerprint").alias("query")).distinct()
+    known = points.where(F.col("fingerprint").isNotNull()).groupBy(F.col("fingerprint").alias("found")).agg(F.count("*").alias("copies"))
+    differing = F.col("query").bitwiseXOR(F.col("found"))
+    first = F.coalesce(*[F.when(differing.bitwiseAND(m) == 0, n) for n, m in enumerate(masks)])
+    return tables(asked, "query").join(tables(known, "found"), ["table", "bits"]).where(
+        (F.bit_count(differing) <= radius) & (first == F.col("table"))).select("query", "found", F.bit_count(differing).alias("distance"), "copies")
+
+
+def count_close(rows: DataFrame, asked: Column, radius: int = RADIUS) -> DataFrame:
+    """For the ``rows(doc_id, fingerprint)`` that ``asked`` picks: ``doc_id`` and
+    ``n_close``, how many other rows differ from them in at most ``radius`` bits."""
+    queries = rows.where(asked)
+    counts = close_fingerprints(queries, rows, radius).groupBy(F.col("query").alias("fingerprint")).agg((F.sum("copies") - 1).alias("n_close"))
+    return queries.select("doc_id", "fingerprint").join(counts, "fingerprint").select("doc_id", "n_close")

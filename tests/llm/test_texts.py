@@ -317,11 +317,25 @@ def test_fingerprint_search_is_complete(spark, docs):
     near = base ^ (np.int64(1) << rng.integers(0, 62, 300)) ^ (np.int64(1) << rng.integers(0, 62, 300))
     points = np.unique(np.concatenate([base, near]))
     df = spark.createDataFrame([(int(p),) for p in points], "fingerprint long")
-    got = {(r.query, r.found) for r in fingerprints.close_fingerprints(df.limit(100), df).collect()}
+    pairs = [(r.query, r.found) for r in fingerprints.close_fingerprints(df.limit(100), df).collect()]
+    got = set(pairs)
+    assert len(got) == len(pairs)
     asked = [r.fingerprint for r in df.limit(100).collect()]
     assert got == {(q, int(p)) for q in asked for p in points if bin((int(p) ^ q) & (2**64 - 1)).count("1") <= 3}
 
 
+def test_close_fingerprints_are_counted_with_their_copies(spark):
+    rng = random.Random(3)
+    base = [rng.getrandbits(63) for _ in range(20)] + [0, -1]
+    prints = [b ^ sum(1 << k for k in rng.sample(range(63), rng.randint(0, 5))) for b in base for _ in range(12)] + [7] * 40
+    rows = [*enumerate(prints), (None, 7), (900, None)]
+    got = fingerprints.count_close(spark.createDataFrame(rows, "doc_id long, fingerprint long"), F.col("doc_id") % 3 == 0).collect()
+    known = [p for _, p in rows if p is not None]
+    want = {d: sum(((p ^ q) & (2**64 - 1)).bit_count() <= 3 for q in known) - 1 for d, p in enumerate(prints) if d % 3 == 0}
+    assert len(got) == len(want)
+    assert {r.doc_id: r.n_close for r in got} == want
+
+
 def test_near_duplicate_groups(docs):
     from xxhash import xxh64_intdigest
 
