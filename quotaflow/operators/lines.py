@@ -14,7 +14,7 @@ lists documents and the billing workbook lists their lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.functions import (
@@ -188,9 +188,11 @@ def credit_note_links(erp: DataFrame, billing: DataFrame, policy: Policy) -> Dat
 
 def attach(rows: DataFrame, lookup: DataFrame, key: str, order: str = "src_ord") -> DataFrame:
     """Left join with a lookup whose first column holds each ``key`` once. Rows
-    without a key match nothing; ``order`` spreads them over all tasks."""
+    without a key match nothing; ``order`` spreads them over all tasks. The lookup
+    is hashed and the rows stream past it, so a key with very many rows takes no
+    more memory than any other."""
     return rows.withColumn("_key", _spread_key(key, order)).join(
-        lookup.withColumnRenamed(lookup.columns[0], "_key"), "_key", "left"
+        lookup.withColumnRenamed(lookup.columns[0], "_key").hint("shuffle_hash"), "_key", "left"
     ).drop("_key")
 
 
@@ -208,22 +210,34 @@ def billing_columns(billing: DataFrame) -> DataFrame:
 def document_lines(erp: DataFrame, billing: DataFrame, policy: Policy) -> DataFrame:
     """Every ERP document paired with every billing line of its invoice number,
     or alone when it has none; each line with its signed USD amount."""
-    keyed = erp_document_keys(erp, policy)
-    return pair_lines(keyed, keyed, billing_columns(billing), policy)
+    docs = attach(erp_document_keys(erp, policy), billed_invoices(billing), "invoice_no")
+    return pair_lines(docs, billing_columns(billing), policy)
+
+
+def billed_invoices(billing: DataFrame) -> DataFrame:
+    """Every invoice number that has billing lines, with ``billed`` true."""
+    return billing.where(F.col("invoice_no").isNotNull()).select("invoice_no").distinct().withColumn("billed", F.lit(True))
+
+
+# Documents without billing lines share this many empty ones.
+_EMPTY_LINES = 1000
 
 
-def pair_lines(keyed: DataFrame, docs: DataFrame, bill: DataFrame, policy: Policy) -> DataFrame:
+def pair_lines(docs: DataFrame, bill: DataFrame, policy: Policy) -> DataFrame:
     """``document_lines`` of documents and billing columns, either with further
-    columns that it passes on. ``keyed`` are the same documents before any lookup,
-    so that listing their keys repeats none.
+    columns that it passes on. ``billed`` tells which documents have billing lines.
 
-    Invoices without billing lines get an empty one first. So one inner join
-    makes all lines, and adaptive execution may split a hot invoice on either
+    The others are paired with one of a fixed number of empty lines. So one inner
+    join makes all lines, and adaptive execution may split a hot invoice on either
     side: an outer join cannot split its outer side's partner."""
-    key = _spread_key("invoice_no", "src_ord").alias("_key")
+    def empty_key(number: Column) -> Column:
+        return F.concat(F.lit("\0"), number.cast("string"))
+
+    spare = empty_key(F.coalesce(F.pmod("src_ord", F.lit(_EMPTY_LINES)), F.lit(0)))
+    empty = bill.sparkSession.range(0, _EMPTY_LINES, 1, 1).select(empty_key(F.col("id")).alias("_key"))
     bill = bill.where(F.col("invoice_no").isNotNull()).withColumnRenamed("invoice_no", "_key")
-    empty = keyed.select(key).distinct().join(bill.select("_key").distinct(), "_key", "left_anti")
-    lines = docs.select("*", key).join(bill.unionByName(empty, allowMissingColumns=True), "_key").drop("_key")
+    keyed = docs.withColumn("_key", F.when(F.col("billed"), F.col("invoice_no")).otherwise(spare)).drop("billed")
+    lines = keyed.join(bill.unionByName(empty, allowMissingColumns=True), "_key").drop("_key")
 
     billed = nan_to_null(F.col("amount_ex_tax"))
     amount = F.when(F.col("currency") == F.lit(policy.billing_usd_currency), billed).otherwise(
@@ -284,6 +298,14 @@ def margin_donors(erp_keyed: DataFrame, billing: DataFrame) -> DataFrame:
     return invoices.join(last_raw, "_ref", "left").withColumn("_has_donor", F.lit(True))
 
 
+def attach_margin_donors(erp_keyed: DataFrame, billing: DataFrame, policy: Policy) -> DataFrame:
+    """Documents with the raw margin of the invoice that they cancel. Only credit
+    notes are joined for it; all other documents pass by."""
+    cancels = F.coalesce(F.col("doc_type") == F.lit(policy.credit_note_type), F.lit(False)) & F.col("ref_invoice_no").isNotNull()
+    notes = attach(erp_keyed.where(cancels), margin_donors(erp_keyed, billing), "ref_invoice_no")
+    return notes.unionByName(erp_keyed.where(~cancels), allowMissingColumns=True)
+
+
 def inherit_credit_margin(lines: DataFrame, policy: Policy, donors: DataFrame | None = None) -> DataFrame:
     """``raw`` margin per line (NaN as null). A credit note with no margin of
     its own (null or 0) takes the raw margin of the last line of the invoice
@@ -295,7 +317,7 @@ def inherit_credit_margin(lines: DataFrame, policy: Policy, donors: DataFrame |
             .groupBy(F.col("invoice_no").alias("_ref"))
             .agg(F.max_by("raw", "line_ord").alias("_donor_raw"), F.lit(True).alias("_has_donor"))
         )
-    return _take_donor_margin(lines.join(donors, F.col("ref_invoice_no") == F.col("_ref"), "left").drop("_ref"), policy)
+    return _take_donor_margin(attach(lines, donors, "ref_invoice_no", "line_id"), policy)
 
 
 def _take_donor_margin(lines: DataFrame, policy: Policy) -> DataFrame:
@@ -324,7 +346,10 @@ def margin_adjust(lines: DataFrame, policy: Policy) -> DataFrame:
 
 
 def margin_adjusted_lines(erp: DataFrame, billing: DataFrame, policy: Policy) -> DataFrame:
-    lines = margin_adjust(inherit_credit_margin(document_lines(erp, billing, policy), policy), policy)
+    docs = attach_margin_donors(erp_document_keys(erp, policy), billing, policy)
+    docs = attach(docs, billed_invoices(billing), "invoice_no")
+    lines = pair_lines(docs, billing_columns(billing), policy).withColumn("raw", nan_to_null(F.col("raw_margin")))
+    lines = margin_adjust(_take_donor_margin(lines, policy), policy)
     return lines.select(
         "line_id", F.col("raw").alias("raw_margin"), "margin", "amount", "adjusted", "difference"
     )
@@ -347,7 +372,7 @@ def deal_donors(erp_keyed: DataFrame, billing: DataFrame, headers: DataFrame, un
     only on the invoice, so it is taken over the deal's ERP rows directly."""
     per_line = billing.where(F.col("invoice_no").isNotNull()).select(
         "invoice_no", F.col("src_ord").alias("bill_ord"), "order_ref"
-    ).join(order_header_lookup(headers), "order_ref", "inner")
+    ).join(order_header_lookup(headers).hint("shuffle_hash"), "order_ref", "inner")
     per_invoice = per_line.groupBy("invoice_no").agg(
         *[
             F.min_by(F.struct(F.col("bill_ord"), F.col(c).alias("v")), F.when(_usable(c), F.col("bill_ord"))).alias(f"_i_{c}")
@@ -397,6 +422,17 @@ def _fill_from_donors(lines: DataFrame) -> DataFrame:
     )
 
 
+def invoice_facts(erp_keyed: DataFrame, billing: DataFrame, crm: DataFrame, policy: Policy) -> DataFrame:
+    """Per invoice number its CRM ``unit``, the last ``credit_note_no`` that cancels
+    it, and whether it is ``billed``: the three sources meet in one shuffle."""
+    notes = erp_keyed.where(F.col("doc_type") == F.lit(policy.credit_note_type)).select(
+        F.col("ref_invoice_no").alias("invoice_no"), F.col("invoice_no").alias("note"), F.col("src_ord").alias("note_ord"))
+    units = crm_export_keys(crm).select("invoice_no", "unit", F.col("src_ord").alias("unit_ord"))
+    stacked = notes.unionByName(units, allowMissingColumns=True).unionByName(billed_invoices(billing), allowMissingColumns=True)
+    return stacked.where(F.col("invoice_no").isNotNull()).groupBy("invoice_no").agg(
+        F.max_by("unit", "unit_ord").alias("unit"), F.max_by("note", "note_ord").alias("credit_note_no"), F.max("billed").alias("billed"))
+
+
 def enriched_lines(
     erp: DataFrame, billing: DataFrame, headers: DataFrame, crm: DataFrame, policy: Policy
 ) -> DataFrame:
@@ -411,15 +447,15 @@ def enriched_lines(
     adaptive execution needs to split a hot invoice."""
     keyed = erp_document_keys(erp, policy)
     units = business_unit_lookup(crm)
-    docs = attach(keyed, units.join(credit_note_refs(keyed, policy), "invoice_no", "full"), "invoice_no")
-    docs = attach(docs, margin_donors(keyed, billing), "ref_invoice_no")
+    docs = attach_margin_donors(keyed, billing, policy)
+    docs = attach(docs, invoice_facts(keyed, billing, crm, policy), "invoice_no")
     docs = attach(docs, deal_donors(keyed, billing, headers, units), "deal")
     owners = crm_owner_lookup(crm).select(
         "order_ref", F.col("owner1").alias("crm_owner1"), F.col("owner2").alias("crm_owner2")
     )
     orders = order_header_lookup(headers).join(owners, "order_ref", "full")
     bill = attach(billing_columns(billing), orders, "order_ref", "bill_ord")
-    lines = pair_lines(keyed, docs, bill, policy).withColumns(
+    lines = pair_lines(docs, bill, policy).withColumns(
         {
             "status": status_label(F.col("credit_note_no"), F.col("doc_type"), F.col("billing_status"), policy),
             "raw": nan_to_null(F.col("raw_margin")),
