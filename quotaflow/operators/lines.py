@@ -225,9 +225,14 @@ _EMPTY_LINES = 1000
 
 def pair_lines(docs: DataFrame, bill: DataFrame, policy: Policy) -> DataFrame:
     """``document_lines`` of documents and billing columns, either with further
-    columns that it passes on. ``billed`` tells which documents have billing lines.
+    columns that it passes on. ``billed`` tells which documents have billing lines."""
+    return _line_columns(_joined_lines(docs, bill), policy)
 
-    The others are paired with one of a fixed number of empty lines. So one inner
+
+def _joined_lines(docs: DataFrame, bill: DataFrame) -> DataFrame:
+    """Every document beside each of its billing lines, or alone without any.
+
+    Documents that aren't ``billed`` are paired with one of a fixed number of empty lines. So one inner
     join makes all lines, and adaptive execution may split a hot invoice on either
     side: an outer join cannot split its outer side's partner."""
     def empty_key(number: Column) -> Column:
@@ -237,8 +242,11 @@ def pair_lines(docs: DataFrame, bill: DataFrame, policy: Policy) -> DataFrame:
     empty = bill.sparkSession.range(0, _EMPTY_LINES, 1, 1).select(empty_key(F.col("id")).alias("_key"))
     bill = bill.where(F.col("invoice_no").isNotNull()).withColumnRenamed("invoice_no", "_key")
     keyed = docs.withColumn("_key", F.when(F.col("billed"), F.col("invoice_no")).otherwise(spare)).drop("billed")
-    lines = keyed.join(bill.unionByName(empty, allowMissingColumns=True), "_key").drop("_key")
+    return keyed.join(bill.unionByName(empty, allowMissingColumns=True), "_key").drop("_key")
 
+
+def _line_columns(lines: DataFrame, policy: Policy) -> DataFrame:
+    """Signed USD ``amount``, ``line_id`` and ``line_ord`` of joined lines."""
     billed = nan_to_null(F.col("amount_ex_tax"))
     amount = F.when(F.col("currency") == F.lit(policy.billing_usd_currency), billed).otherwise(
         safe_divide(billed, F.col("fx_rate"))
@@ -433,12 +441,28 @@ def invoice_facts(erp_keyed: DataFrame, billing: DataFrame, crm: DataFrame, poli
         F.max_by("unit", "unit_ord").alias("unit"), F.max_by("note", "note_ord").alias("credit_note_no"), F.max("billed").alias("billed"))
 
 
+# What lines have before anything is derived from these columns of their own.
+SOURCE_COLUMNS = [
+    "src_ord", "bill_ord", "invoice_no", "ref_invoice_no", "doc_type", "doc_date", "net_usd", "fx_rate", "customer", "deal",
+    "credit_note_no", "order_ref", "currency", "amount_ex_tax", "billing_status", "product", "raw", "unit", "rep1", "rep2",
+    "leader", "crm_owner1", "crm_owner2", "backfilled",
+]
+
+
 def enriched_lines(
     erp: DataFrame, billing: DataFrame, headers: DataFrame, crm: DataFrame, policy: Policy
 ) -> DataFrame:
     """Document lines with headers, CRM unit and owners, credit-note links and
     status, deal backfill, shared-deal flag and margin adjustment: the rows of
-    the report sheet, in working form.
+    the report sheet, in working form."""
+    return derived_columns(source_lines(erp, billing, headers, crm, policy), policy)
+
+
+def source_lines(
+    erp: DataFrame, billing: DataFrame, headers: DataFrame, crm: DataFrame, policy: Policy
+) -> DataFrame:
+    """Document lines with all that comes from other rows: order headers, CRM unit
+    and owners, credit notes, the margin of a cancelled invoice and deal backfill.
 
     Whatever depends on the document or on the billing line alone is attached to
     those narrow rows first, so the wide lines are never shuffled for a lookup.
@@ -455,17 +479,20 @@ def enriched_lines(
     )
     orders = order_header_lookup(headers).join(owners, "order_ref", "full")
     bill = attach(billing_columns(billing), orders, "order_ref", "bill_ord")
-    lines = pair_lines(docs, bill, policy).withColumns(
+    lines = _joined_lines(docs, bill).withColumn("raw", nan_to_null(F.col("raw_margin")))
+    return _fill_from_donors(_take_donor_margin(lines, policy)).select(*SOURCE_COLUMNS)
+
+
+def derived_columns(lines: DataFrame, policy: Policy) -> DataFrame:
+    """``source_lines`` with all that follows from each line alone. Lines are
+    narrowest before this, so that is when to shuffle them."""
+    lines = _line_columns(lines, policy).withColumns(
         {
+            **_calendar(),
             "status": status_label(F.col("credit_note_no"), F.col("doc_type"), F.col("billing_status"), policy),
-            "raw": nan_to_null(F.col("raw_margin")),
+            "shared_deal": F.when(F.col("rep1") == F.col("rep2"), F.lit("No")).otherwise(F.lit("Si")),
         }
     )
-    lines = _fill_from_donors(_take_donor_margin(lines, policy))
-    lines = lines.withColumn(
-        "shared_deal",
-        F.when(F.col("rep1") == F.col("rep2"), F.lit("No")).otherwise(F.lit("Si")),
-    )
     return margin_adjust(lines, policy)
 
 
@@ -478,12 +505,13 @@ REPORT_COLUMNS = [
 ]
 
 
-def report_lines(enriched: DataFrame, policy: Policy) -> DataFrame:
-    """The report sheet: every document-by-billing-line row, with or without a rep."""
+def report_lines(enriched: DataFrame, policy: Policy, *more: str) -> DataFrame:
+    """The report sheet: every document-by-billing-line row, with or without a rep;
+    ``more`` names further columns to keep."""
     return enriched.withColumns(
         {
             "margin_target": F.lit(policy.margin_target),
             "raw_margin": F.col("raw"),
             "product": F.coalesce(F.col("product"), F.lit("-")),
         }
-    ).select(*REPORT_COLUMNS, "line_ord")
+    ).select(*REPORT_COLUMNS, "line_ord", *more)

@@ -33,12 +33,11 @@ class Sources:
 
 def numbered_report_lines(src: Sources, policy: Policy) -> DataFrame:
     """Report lines with ``src_ord``: their consecutive position in line order
-    (ERP order, then billing order)."""
-    enriched = ln.enriched_lines(src.erp, src.billing, src.headers, src.crm, policy)
-    report = ln.report_lines(enriched, policy)
-    return global_positions(
-        report, [F.col("line_ord.erp_ord").asc(), F.col("line_ord.bill_ord").asc_nulls_first()], "src_ord"
-    )
+    (ERP order, then billing order). They are put in order before most of their
+    columns are derived, which halves what is shuffled."""
+    lines = ln.source_lines(src.erp, src.billing, src.headers, src.crm, policy)
+    placed = global_positions(lines, [F.col("src_ord").asc(), F.col("bill_ord").asc_nulls_first()], "line_position")
+    return ln.report_lines(ln.derived_columns(placed, policy), policy, "line_position").withColumnRenamed("line_position", "src_ord")
 
 
 def product_family(policy: Policy):
