@@ -77,7 +77,9 @@ def commission_gate(
         & (F.col("month") == F.col("_m"))
         & F.col("_gated")
     )
-    out = tagged.join(flags, cond, "left")
+    # One row per gated rep and month, however many lines there are; told so, Spark
+    # needn't shuffle the lines to find out.
+    out = tagged.join(F.broadcast(flags), cond, "left")
     return out.withColumn(
         "eligible", F.when(F.col("_gated"), F.coalesce(F.col("_pass"), F.lit(False))).otherwise(F.lit(True))
     ).drop("_gate_name", "_gated", "_gyear", "_p", "_y", "_m", "_pass")
