@@ -43,7 +43,7 @@ def test_documents_without_billing_lines_make_one_line_each(shuffled):
 
 
 # Jobs that read the report lines without storing them first.
-REPORT_JOBS = ["report_lines_fixed", "commission_sheet", "incomplete_rows", "participant_lists", "report_line_issues", "rep_commission_totals_from_rebuild"]
+REPORT_JOBS = ["report_lines_fixed", "commission_sheet", "incomplete_rows", "participant_lists", "report_line_issues", "rep_commission_totals_from_rebuild", "validation_summary"]
 
 
 @pytest.mark.parametrize("name", REPORT_JOBS)
