@@ -165,6 +165,13 @@ def carry_overrides(new: DataFrame, previous: DataFrame) -> DataFrame:
     rebuild). The donor is the last edited row of that invoice in stored
     order; the first row of the invoice in ``new`` receives it, repriced on
     its own commission (0 when not eligible) and marked as edited."""
+    return apply_overrides(new, overrides_for(new, previous))
+
+
+def overrides_for(new: DataFrame, previous: DataFrame) -> DataFrame:
+    """The lines of ``new`` that receive an override of ``previous``, with the names
+    and shares kept: few rows next to the ledger. Stored and read back, their size is
+    known, so that applying them needn't shuffle the ledger."""
     donors = (
         previous.where(F.col("manually_edited") == F.lit(True))
         .where(F.col("invoice_no").isNotNull())
@@ -176,14 +183,18 @@ def carry_overrides(new: DataFrame, previous: DataFrame) -> DataFrame:
             ).alias("_kept")
         )
     )
-    firsts = (
+    return (
         new.where(F.col("invoice_no").isNotNull())
         .groupBy(F.col("invoice_no").alias("_inv"))
         .agg(F.min_by("line_id", F.struct("src_ord", "line_id")).alias("_first"))
         .join(donors, "_inv", "inner")
     )
+
+
+def apply_overrides(new: DataFrame, overrides: DataFrame) -> DataFrame:
+    """``new`` with the rows of ``overrides_for`` applied."""
     joined = new.join(
-        firsts, (F.col("invoice_no") == F.col("_inv")) & (F.col("line_id") == F.col("_first")), "left"
+        overrides, (F.col("invoice_no") == F.col("_inv")) & (F.col("line_id") == F.col("_first")), "left"
     )
     receives = F.col("_first").isNotNull()
     pays = F.coalesce(F.col("eligible"), F.lit(True))

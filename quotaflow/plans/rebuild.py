@@ -89,6 +89,14 @@ def report_with_overrides(report: DataFrame, ledger: DataFrame) -> DataFrame:
     ).drop("_lid", "participants")
 
 
+def with_stored_overrides(
+    spark: SparkSession, ledger: DataFrame, previous: DataFrame, table_root: str, version: str | None = None
+) -> DataFrame:
+    """``carry_overrides`` with the overrides written as a version of their own first."""
+    path = sinks.write_version(cm.overrides_for(ledger, previous), table_root, version)
+    return cm.apply_overrides(ledger, spark.read.parquet(path)).select(*[f.name for f in schemas.LEDGER.fields])
+
+
 @dataclass
 class RebuildResult:
     report_path: str
@@ -113,7 +121,7 @@ def rebuild(
     report = spark.read.parquet(report_path)
     ledger = ledger_from_report(report, src.reps, policy)
     if previous_ledger is not None:
-        ledger = cm.carry_overrides(ledger, previous_ledger).select(*[f.name for f in schemas.LEDGER.fields])
+        ledger = with_stored_overrides(spark, ledger, previous_ledger, f"{warehouse}/overrides", version)
     ledger_path = sinks.write_ledger_version(ledger, f"{warehouse}/ledger", version)
     return RebuildResult(report_path, ledger_path, report, sinks.read_ledger(spark, ledger_path))
 
