@@ -168,13 +168,16 @@ def carry_overrides(new: DataFrame, previous: DataFrame) -> DataFrame:
     return apply_overrides(new, overrides_for(new, previous))
 
 
+def edited_rows(ledger: DataFrame) -> DataFrame:
+    """Manually edited rows that have an invoice number to carry them on."""
+    return ledger.where((F.col("manually_edited") == F.lit(True)) & F.col("invoice_no").isNotNull())
+
+
 def overrides_for(new: DataFrame, previous: DataFrame) -> DataFrame:
     """The lines of ``new`` that receive an override of ``previous``, with the names
-    and shares kept: few rows next to the ledger. Stored and read back, their size is
-    known, so that applying them needn't shuffle the ledger."""
+    and shares kept."""
     donors = (
-        previous.where(F.col("manually_edited") == F.lit(True))
-        .where(F.col("invoice_no").isNotNull())
+        edited_rows(previous)
         .groupBy(F.col("invoice_no").alias("_inv"))
         .agg(
             F.max_by(

@@ -430,15 +430,22 @@ def _fill_from_donors(lines: DataFrame) -> DataFrame:
     )
 
 
-def invoice_facts(erp_keyed: DataFrame, billing: DataFrame, crm: DataFrame, policy: Policy) -> DataFrame:
+def invoice_facts(
+    erp_keyed: DataFrame, billing: DataFrame, crm: DataFrame, policy: Policy, edited: DataFrame | None = None
+) -> DataFrame:
     """Per invoice number its CRM ``unit``, the last ``credit_note_no`` that cancels
-    it, and whether it is ``billed``: the three sources meet in one shuffle."""
+    it, whether it is ``billed``, and whether it is among the invoices ``edited`` by
+    hand, if given: all sources meet in one shuffle."""
     notes = erp_keyed.where(F.col("doc_type") == F.lit(policy.credit_note_type)).select(
         F.col("ref_invoice_no").alias("invoice_no"), F.col("invoice_no").alias("note"), F.col("src_ord").alias("note_ord"))
     units = crm_export_keys(crm).select("invoice_no", "unit", F.col("src_ord").alias("unit_ord"))
     stacked = notes.unionByName(units, allowMissingColumns=True).unionByName(billed_invoices(billing), allowMissingColumns=True)
+    edits = [] if edited is None else [F.max("edited_before").alias("edited_before")]
+    if edited is not None:
+        stacked = stacked.unionByName(edited.select("invoice_no", F.lit(True).alias("edited_before")), allowMissingColumns=True)
     return stacked.where(F.col("invoice_no").isNotNull()).groupBy("invoice_no").agg(
-        F.max_by("unit", "unit_ord").alias("unit"), F.max_by("note", "note_ord").alias("credit_note_no"), F.max("billed").alias("billed"))
+        F.max_by("unit", "unit_ord").alias("unit"), F.max_by("note", "note_ord").alias("credit_note_no"), F.max("billed").alias("billed"),
+        *edits)
 
 
 # What lines have before anything is derived from these columns of their own.
@@ -459,7 +466,7 @@ def enriched_lines(
 
 
 def source_lines(
-    erp: DataFrame, billing: DataFrame, headers: DataFrame, crm: DataFrame, policy: Policy
+    erp: DataFrame, billing: DataFrame, headers: DataFrame, crm: DataFrame, policy: Policy, edited: DataFrame | None = None
 ) -> DataFrame:
     """Document lines with all that comes from other rows: order headers, CRM unit
     and owners, credit notes, the margin of a cancelled invoice and deal backfill.
@@ -468,11 +475,13 @@ def source_lines(
     those narrow rows first, so the wide lines are never shuffled for a lookup.
     Documents are joined by invoice number first and by deal last: their next
     shuffle then feeds the join with billing lines directly, which is what
-    adaptive execution needs to split a hot invoice."""
+    adaptive execution needs to split a hot invoice.
+
+    With invoice numbers ``edited`` by hand, ``edited_before`` marks their lines."""
     keyed = erp_document_keys(erp, policy)
     units = business_unit_lookup(crm)
     docs = attach_margin_donors(keyed, billing, policy)
-    docs = attach(docs, invoice_facts(keyed, billing, crm, policy), "invoice_no")
+    docs = attach(docs, invoice_facts(keyed, billing, crm, policy, edited), "invoice_no")
     docs = attach(docs, deal_donors(keyed, billing, headers, units), "deal")
     owners = crm_owner_lookup(crm).select(
         "order_ref", F.col("owner1").alias("crm_owner1"), F.col("owner2").alias("crm_owner2")
@@ -480,7 +489,8 @@ def source_lines(
     orders = order_header_lookup(headers).join(owners, "order_ref", "full")
     bill = attach(billing_columns(billing), orders, "order_ref", "bill_ord")
     lines = _joined_lines(docs, bill).withColumn("raw", nan_to_null(F.col("raw_margin")))
-    return _fill_from_donors(_take_donor_margin(lines, policy)).select(*SOURCE_COLUMNS)
+    marks = [] if edited is None else [F.coalesce("edited_before", F.lit(False)).alias("edited_before")]
+    return _fill_from_donors(_take_donor_margin(lines, policy)).select(*SOURCE_COLUMNS, *marks)
 
 
 def derived_columns(lines: DataFrame, policy: Policy) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotaflow.functions import finite_or_null, fold_accents, nan_to_null, sum0
 from quotaflow.operators.commission import principal_of
 from quotaflow.policy import Policy
-from quotaflow.session import checkpoint_dir
+from quotaflow.session import checkpoint_dir, new_run_id
 
 
 def quarter_of(month: Column) -> Column:
@@ -279,9 +279,11 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     ranked = ranked.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     ranked = ranked.withColumn("_k", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
     # Partition ids and row numbers must come from one materialisation: the
-    # counts and the rows below read the same checkpointed data.
-    checkpoint_dir(df.sparkSession)
-    ranked = ranked.checkpoint(eager=True)
+    # counts and the rows below read the same files.
+    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/positions-{new_run_id()}"
+    ranked = ranked.drop("_mid")
+    ranked.write.option("compression", "zstd").parquet(path)
+    ranked = df.sparkSession.read.schema(ranked.schema).parquet(path)
     counts = ranked.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_off", F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
@@ -289,7 +291,7 @@ def global_positions(df: DataFrame, order: list[Column], name: str = "position")
     return (
         ranked.join(F.broadcast(offsets), "_pid")
         .withColumn(name, F.col("_off") + F.col("_k") + F.lit(1))
-        .drop("_pid", "_mid", "_k", "_off")
+        .drop("_pid", "_k", "_off")
     )
 
 

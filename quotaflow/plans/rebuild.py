@@ -31,13 +31,16 @@ class Sources:
     reps: DataFrame
 
 
-def numbered_report_lines(src: Sources, policy: Policy) -> DataFrame:
+def numbered_report_lines(src: Sources, policy: Policy, previous: DataFrame | None = None) -> DataFrame:
     """Report lines with ``src_ord``: their consecutive position in line order
     (ERP order, then billing order). They are put in order before most of their
-    columns are derived, which halves what is shuffled."""
-    lines = ln.source_lines(src.erp, src.billing, src.headers, src.crm, policy)
+    columns are derived, which halves what is shuffled. With a ``previous`` ledger,
+    ``edited_before`` marks the lines of invoices that were edited in it by hand."""
+    edited = None if previous is None else cm.edited_rows(previous).select("invoice_no").distinct()
+    lines = ln.source_lines(src.erp, src.billing, src.headers, src.crm, policy, edited)
     placed = global_positions(lines, [F.col("src_ord").asc(), F.col("bill_ord").asc_nulls_first()], "line_position")
-    return ln.report_lines(ln.derived_columns(placed, policy), policy, "line_position").withColumnRenamed("line_position", "src_ord")
+    marks = [] if previous is None else ["edited_before"]
+    return ln.report_lines(ln.derived_columns(placed, policy), policy, "line_position", *marks).withColumnRenamed("line_position", "src_ord")
 
 
 def product_family(policy: Policy):
@@ -55,8 +58,9 @@ def commission_lines(report: DataFrame, reps: DataFrame, policy: Policy) -> Data
     return cm.build_participants(rows)
 
 
-def ledger_from_report(report: DataFrame, reps: DataFrame, policy: Policy) -> DataFrame:
-    """The stored ledger shape: one row per report line that has a first rep."""
+def ledger_from_report(report: DataFrame, reps: DataFrame, policy: Policy, *more: str) -> DataFrame:
+    """The stored ledger shape: one row per report line that has a first rep;
+    ``more`` names further columns to keep."""
     rows = commission_lines(report, reps, policy).withColumns(
         {
             "product_family": product_family(policy),
@@ -66,7 +70,7 @@ def ledger_from_report(report: DataFrame, reps: DataFrame, policy: Policy) -> Da
             "month": F.col("month").cast("int"),
         }
     )
-    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.LEDGER.fields])
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.LEDGER.fields], *more)
 
 
 def report_with_overrides(report: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -89,12 +93,13 @@ def report_with_overrides(report: DataFrame, ledger: DataFrame) -> DataFrame:
     ).drop("_lid", "participants")
 
 
-def with_stored_overrides(
-    spark: SparkSession, ledger: DataFrame, previous: DataFrame, table_root: str, version: str | None = None
-) -> DataFrame:
-    """``carry_overrides`` with the overrides written as a version of their own first."""
-    path = sinks.write_version(cm.overrides_for(ledger, previous), table_root, version)
-    return cm.apply_overrides(ledger, spark.read.parquet(path)).select(*[f.name for f in schemas.LEDGER.fields])
+def ledger_with_overrides(report: DataFrame, reps: DataFrame, previous: DataFrame, policy: Policy) -> DataFrame:
+    """The ledger of a report with the overrides of the previous ledger carried in.
+    Only lines marked ``edited_before`` are joined for it; all others stay where they are."""
+    ledger = ledger_from_report(report, reps, policy, "edited_before")
+    overrides = cm.overrides_for(report.where(F.col("edited_before") & F.col("rep1").isNotNull()), previous)
+    marked = cm.apply_overrides(ledger.where("edited_before"), overrides).hint("rebalance", F.col("year"), F.col("month"))
+    return marked.unionByName(ledger.where(~F.col("edited_before"))).drop("edited_before")
 
 
 @dataclass
@@ -116,14 +121,15 @@ def rebuild(
     """Write report lines and a new ledger version (overrides of the previous
     ledger carried over); return both, read back from storage."""
     version = version or sinks.new_version()
-    report = numbered_report_lines(src, policy).drop("line_ord")
+    report = numbered_report_lines(src, policy, previous_ledger).drop("line_ord")
     report_path = sinks.write_version(report, f"{warehouse}/report_lines", version)
     report = spark.read.parquet(report_path)
-    ledger = ledger_from_report(report, src.reps, policy)
-    if previous_ledger is not None:
-        ledger = with_stored_overrides(spark, ledger, previous_ledger, f"{warehouse}/overrides", version)
-    ledger_path = sinks.write_ledger_version(ledger, f"{warehouse}/ledger", version)
-    return RebuildResult(report_path, ledger_path, report, sinks.read_ledger(spark, ledger_path))
+    if previous_ledger is None:
+        ledger = ledger_from_report(report, src.reps, policy)
+    else:
+        ledger = ledger_with_overrides(report, src.reps, previous_ledger, policy)
+    ledger_path = sinks.write_ledger_version(ledger, f"{warehouse}/ledger", version, sinks.is_large(spark, report_path))
+    return RebuildResult(report_path, ledger_path, report.drop("edited_before"), sinks.read_ledger(spark, ledger_path))
 
 
 def audited_rebuild(

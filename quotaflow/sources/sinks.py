@@ -57,7 +57,7 @@ def write_version(
     """Write ``df`` as a new version of the table; returns its path."""
     version = version or new_version()
     path = version_path(table_root, version)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -82,11 +82,22 @@ def read_latest(spark: SparkSession, table_root: str, schema=None, before: str |
     return reader.parquet(version_path(table_root, versions[-1]))
 
 
-def write_ledger_version(df: DataFrame, table_root: str, version: str | None = None) -> str:
+# A table whose files take more room than this isn't shuffled by month to write a ledger.
+IN_PLACE_BYTES = 64 << 20
+
+
+def is_large(spark: SparkSession, path: str) -> bool:
+    """Whether a ledger made from the table at ``path`` is better written in place."""
+    fs, where = _fs(spark, path)
+    return fs.getContentSummary(where).getLength() > IN_PLACE_BYTES
+
+
+def write_ledger_version(df: DataFrame, table_root: str, version: str | None = None, in_place: bool = False) -> str:
     """A ledger version, partitioned by year and month so that dashboard and
     quarter queries prune to the months they read. Adaptive execution splits a
-    busy month over as many writers as its size asks for."""
-    clustered = df.hint("rebalance", F.col("year"), F.col("month"))
+    busy month over as many writers as its size asks for. ``in_place``, every task
+    writes its own file per month: more files, but a large ledger isn't shuffled."""
+    clustered = df if in_place else df.hint("rebalance", F.col("year"), F.col("month"))
     return write_version(clustered, table_root, version, partition_by=("year", "month"))
 
 
