@@ -75,14 +75,16 @@ def ledger_from_report(report: DataFrame, reps: DataFrame, policy: Policy, *more
 
 def report_with_overrides(report: DataFrame, ledger: DataFrame) -> DataFrame:
     """Report lines patched with the overridden participants of edited ledger
-    lines: the first two names and commissions (a missing one is null and 0)."""
+    lines: the first two names and commissions (a missing one is null and 0).
+    Only lines marked ``edited_before`` can have any; the others pass by."""
+    marked, others = report.where("edited_before").drop("edited_before"), report.where(~F.col("edited_before")).drop("edited_before")
     edited = ledger.where(F.col("manually_edited") == F.lit(True)).select(
         F.col("line_id").alias("_lid"), "participants"
     )
     p0, p1 = F.get(F.col("participants"), 0), F.get(F.col("participants"), 1)
-    patched = report.join(edited, F.col("line_id") == F.col("_lid"), "left")
+    patched = marked.join(edited, F.col("line_id") == F.col("_lid"), "left")
     hit = F.col("_lid").isNotNull()
-    return patched.withColumns(
+    patched = patched.withColumns(
         {
             "overridden": hit,
             "rep1": F.when(hit, p0["name"]).otherwise(F.col("rep1")),
@@ -91,6 +93,8 @@ def report_with_overrides(report: DataFrame, ledger: DataFrame) -> DataFrame:
             "commission2": F.when(hit, F.coalesce(p1["commission"], F.lit(0.0))),
         }
     ).drop("_lid", "participants")
+    nothing = F.lit(None).cast("double")
+    return patched.unionByName(others.withColumns({"overridden": F.lit(False), "commission1": nothing, "commission2": nothing}))
 
 
 def ledger_with_overrides(report: DataFrame, reps: DataFrame, previous: DataFrame, policy: Policy) -> DataFrame:
@@ -107,6 +111,7 @@ class RebuildResult:
     report_path: str
     ledger_path: str
     report: DataFrame
+    marked_report: DataFrame
     ledger: DataFrame
 
 
@@ -129,7 +134,7 @@ def rebuild(
     else:
         ledger = ledger_with_overrides(report, src.reps, previous_ledger, policy)
     ledger_path = sinks.write_ledger_version(ledger, f"{warehouse}/ledger", version, sinks.is_large(spark, report_path))
-    return RebuildResult(report_path, ledger_path, report.drop("edited_before"), sinks.read_ledger(spark, ledger_path))
+    return RebuildResult(report_path, ledger_path, report.drop("edited_before"), report, sinks.read_ledger(spark, ledger_path))
 
 
 def audited_rebuild(

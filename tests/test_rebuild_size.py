@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quotaflow.operators import commission as cm
-from quotaflow.plans.rebuild import Sources, ledger_from_report, rebuild
+from quotaflow.plans.rebuild import Sources, ledger_from_report, rebuild, report_with_overrides
 from quotaflow.sources import sinks
 from tests.fixtures import GOLDEN_POLICY, golden_tables
 
@@ -31,6 +31,10 @@ def test_rebuild_in_place_carries_the_same_overrides(spark, tmp_path, monkeypatc
     for built in (small, large):
         assert sorted(built.ledger.collect(), key=lambda r: r.src_ord) == rows
         assert built.report.columns == plain.report.columns
+    patched = {r.invoice_no: r for r in report_with_overrides(large.marked_report, large.ledger).collect()}
+    assert len(patched) == 8
+    assert (patched["F001-1"].overridden, patched["F001-1"].rep1, patched["F001-1"].rep2) == (True, "Eva", None)
+    assert (patched["F001-3"].overridden, patched["F001-3"].rep1, patched["F001-3"].commission1) == (False, "Beto", None)
 
 
 def test_lines_written_in_place_are_not_gathered_by_month(spark, tmp_path):
