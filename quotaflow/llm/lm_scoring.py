@@ -26,7 +26,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +36,10 @@ ORDER = 5
 SHARED = 2
 FREQUENT = 1 << 19
 FREQUENT_GRAMS = 1 << 22
-CHUNK = 1 << 21  # bytes of text looked at together
+CHUNK = 1 << 19  # bytes of text looked at together
+TEXTS = 500  # texts taken apart together, however many Spark hands over at once
+WORDS_HELD = 1 << 18  # different words and grams that a task counts before it passes them on
+GRAMS_HELD = 1 << 20
 END = b"\n"  # does not occur between words; also fills the contexts before a text
 TEXT_END = b""  # the token after the last word
 
@@ -48,18 +50,33 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").lower().split(), TEXT_END]
 
 
+def few_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most ``TEXTS`` at a time. What a task takes apart
+    is many times as large as its texts, so this bounds its memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(at, TEXTS)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """Occurrences of every token of ``docs(text, held_out)`` in the training
     texts: ``word`` (binary) and ``count`` (0 if only held-out texts have it)."""
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts: Counter = Counter()
-            for text, held_out in zip(batch["text"], batch["held_out"], strict=True):
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+
+        def added() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "count"])
+
+        for batch in few_texts(batches):
+            for text, held_out in zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist(), strict=True):
                 counts.update(dict.fromkeys(tokens(text), 0) if held_out else tokens(text))
-            yield pd.DataFrame({"word": list(counts), "count": list(counts.values())})
+            if len(counts) > WORDS_HELD:
+                yield added()
+                counts.clear()
+        yield added()
 
-    return docs.select("text", "held_out").mapInPandas(counted, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    return docs.select("text", "held_out").mapInArrow(counted, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def grams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -85,30 +102,34 @@ def grams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different keys in order, and the sums of their counts."""
-    different, place = np.unique(keys, return_inverse=True)
-    return different, np.bincount(place, counts, len(different)).astype(np.int64)
+    order = np.argsort(keys, kind="stable")  # fast where sorted pieces follow each other
+    keys = keys[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    return keys[starts], np.add.reduceat(counts[order], starts) if len(keys) else counts
+
+
+def counted_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every ``gram`` of batches with ``text`` and ``held_out``, with its ``count`` in
+    the training texts; a gram may come again in a later batch."""
+    keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    for batch in few_texts(batches):
+        learnt = ~np.array(batch.column("held_out").to_pylist(), bool)
+        for found, owners in grams(batch.column("text").to_pylist()):
+            parts = [np.unique(found[learnt[owners]], return_counts=True)]
+            if not learnt.all():
+                unseen = np.unique(found[~learnt[owners]])
+                parts.append((unseen, np.zeros(len(unseen), np.int64)))
+            keys, counts = added_up(np.concatenate([keys, *(k for k, _ in parts)]), np.concatenate([counts, *(n for _, n in parts)]))
+            if len(keys) > GRAMS_HELD:
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "count"])
+                keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "count"])
 
 
 def gram_counts(docs: DataFrame) -> DataFrame:
     """Occurrences of every ``gram`` of ``docs(text, held_out)`` in the training
     texts; ``count`` is 0 for grams that only held-out texts have."""
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in batches:
-            learnt = ~np.array(batch.column("held_out").to_pylist(), bool)
-            for found, owners in grams(batch.column("text").to_pylist()):
-                parts = [np.unique(found[learnt[owners]], return_counts=True)]
-                if not learnt.all():
-                    unseen = np.unique(found[~learnt[owners]])
-                    parts.append((unseen, np.zeros(len(unseen), np.int64)))
-                keys, counts = added_up(np.concatenate([keys, *(k for k, _ in parts)]), np.concatenate([counts, *(n for _, n in parts)]))
-                if len(keys) > CHUNK:
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "count"])
-                    keys, counts = keys[:0], counts[:0]
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "count"])
-
-    return docs.select("text", "held_out").mapInArrow(counted, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
+    return docs.select("text", "held_out").mapInArrow(counted_grams, "gram long, count long").groupBy("gram").agg(F.sum("count").alias("count"))
 
 
 class Level(NamedTuple):
@@ -240,7 +261,7 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, fre
         their numbers. Before them stands a key of the text's own. It begins with a
         line break and grams with a space, so neither is a word."""
         frequent_words, bases, usual_grams, usual_costs = shared.value
-        for batch in batches:
+        for batch in few_texts(batches):
             texts = batch.column("text").to_pylist()
             score, rare = np.zeros(len(texts)), [Counter() for _ in texts]
             for found, owners in grams(texts):

@@ -5,9 +5,12 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -218,6 +221,19 @@ def test_grams_do_not_depend_on_chunks(monkeypatch):
         assert every() == want
 
 
+def test_counting_grams_takes_little_memory_for_a_large_batch():
+    texts = [f"the river number {i} runs to the sea " * 30 for i in range(6000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "held_out": [i % 7 == 2 for i in range(6000)]})
+    tracemalloc.start()
+    try:
+        counted = sum(pc.sum(found["count"]).as_py() for found in lm_scoring.counted_grams(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == sum(len(text) for i, text in enumerate(texts) if i % 7 != 2)
+    assert peak < 60 << 20
+
+
 def test_contexts_stay_whole_across_batches(spark):
     texts = [(i, f"the cat number {i} sat on mat {i * 7}") for i in range(60)]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
