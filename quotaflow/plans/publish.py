@@ -37,7 +37,6 @@ def publish_report_pack(spark: SparkSession, t: Tables, run_dir: str, segments:
     src = Sources(t.erp_documents, t.billing_lines, t.order_headers, t.crm_invoices, t.reps)
     built = rebuild(spark, src, t.ledger, f"{run_dir}/build", policy)
     report = built.report
-    summary = validation_summary(report, t.erp_documents, t.billing_lines, t.crm_invoices, policy)
     datasets = {
         "report_lines": report,
         "reconcile_amounts": au.reconcile_amounts(t.erp_documents, t.billing_lines, policy),
@@ -46,16 +45,25 @@ def publish_report_pack(spark: SparkSession, t: Tables, run_dir: str, segments:
         "service_owner_audit": au.service_owner_audit(report, policy),
         "credit_note_audit": au.credit_note_audit(t.erp_documents, t.billing_lines, policy),
         "incomplete_rows": au.incomplete_rows(report),
-        "validation_summary": summary.where(F.col("kind") == "rule").drop("kind"),
         "threshold_scorecard": rp.threshold_scorecard(built.ledger, t.reps, policy),
     }
     first: dict[str, str] = {}
+
+    def table(name: str) -> DataFrame:
+        """A dataset, read back if it is written already. The summary counts the
+        audits from their written tables too."""
+        if name in first:
+            return spark.read.parquet(first[name])
+        if name != "validation_summary":
+            return datasets[name]
+        audits = [table(audit) for audit in ("reconcile_amounts", "owner_conflicts", "credit_note_audit")]
+        return validation_summary(report, *audits, policy).where(F.col("kind") == "rule").drop("kind")
+
     listed = []
     for segment in segments:
         for name in segment_datasets(segment):
             path = f"{run_dir}/pack/{segment}/{name}"
-            table = spark.read.parquet(first[name]) if name in first else datasets[name]
-            table.write.mode("overwrite").parquet(path)
+            table(name).write.mode("overwrite").parquet(path)
             first.setdefault(name, path)
             listed.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(segment).alias("segment"), F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows"))

@@ -25,10 +25,10 @@ RULE_CATALOGUE = [
 _RULE_COLS = "rule string, meaning string, owner string, action string"
 
 
-def audit_counts(report: DataFrame, erp: DataFrame, billing: DataFrame, crm: DataFrame, policy: Policy) -> DataFrame:
+def audit_counts(report: DataFrame, amounts: DataFrame, conflicts: DataFrame, notes: DataFrame, policy: Policy) -> DataFrame:
     """One row per (rule, issues). The report-line audits are counted in a
     single pass over the report lines; the source audits in one aggregate each."""
-    rec = au.reconcile_amounts(erp, billing, policy).agg(
+    rec = amounts.agg(
         F.count_if(F.col("amount_diff") > 0).alias("amount_difference"),
         F.count_if(F.col("fx_diff") > 0).alias("rate_difference"),
         F.count_if("is_issue").alias("erp_vs_billing_any"),
@@ -46,8 +46,8 @@ def audit_counts(report: DataFrame, erp: DataFrame, billing: DataFrame, crm: Dat
         F.count_if(missing["margin"]).alias("margin_missing"),
         F.count_if(any_missing).alias("incomplete_rows"),
     )
-    conflicts = au.owner_conflicts(crm).agg(F.count(F.lit(1)).alias("order_owner_conflict"))
-    notes = au.credit_note_audit(erp, billing, policy).agg(F.count_if("is_issue").alias("credit_note_residual"))
+    conflicts = conflicts.agg(F.count(F.lit(1)).alias("order_owner_conflict"))
+    notes = notes.agg(F.count_if("is_issue").alias("credit_note_residual"))
     stacked = None
     for p in (rec, on_report, conflicts, notes):
         long = p.select(F.explode(F.map_from_arrays(
@@ -57,10 +57,12 @@ def audit_counts(report: DataFrame, erp: DataFrame, billing: DataFrame, crm: Dat
     return stacked
 
 
-def validation_summary(report: DataFrame, erp: DataFrame, billing: DataFrame, crm: DataFrame, policy: Policy) -> DataFrame:
+def validation_summary(report: DataFrame, amounts: DataFrame, conflicts: DataFrame, notes: DataFrame, policy: Policy) -> DataFrame:
     """Issue count of every audit; those of the rule catalogue (kind 'rule')
-    with meaning, owner and action. Each audit is counted once."""
+    with meaning, owner and action. Each audit is counted once. ``amounts``,
+    ``conflicts`` and ``notes`` are the results of ``reconcile_amounts``,
+    ``owner_conflicts`` and ``credit_note_audit``."""
     catalogue = report.sparkSession.createDataFrame(RULE_CATALOGUE, _RULE_COLS)
-    counts = audit_counts(report, erp, billing, crm, policy)
+    counts = audit_counts(report, amounts, conflicts, notes, policy)
     kind = F.when(F.col("owner").isNull(), "audit").otherwise("rule")
     return counts.join(F.broadcast(catalogue), "rule", "left").select(kind.alias("kind"), "rule", "meaning", "owner", "action", "issues")

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from quotaflow import schemas
+from quotaflow.operators import audits as au
 from quotaflow.operators import commission as cm
+from quotaflow.plans.publish import publish_report_pack
 from quotaflow.plans.rebuild import Sources, ledger_from_report, rebuild, report_with_overrides
+from quotaflow.plans.summary import validation_summary
 from quotaflow.sources import sinks
+from quotaflow.sources.tables import Tables
 from tests.fixtures import GOLDEN_POLICY, golden_tables
 
 
@@ -46,3 +51,21 @@ def test_lines_written_in_place_are_not_gathered_by_month(spark, tmp_path):
         assert written.count() == 80
         files[in_place] = len(written.inputFiles())
     assert files == {False: 1, True: 8}
+
+
+def test_report_pack_works_out_each_audit_once(spark, tmp_path, monkeypatch):
+    for name, rows in golden_tables(spark).items():
+        rows.write.parquet(f"{tmp_path}/in/{name}.parquet")
+    spark.createDataFrame([], schemas.LEDGER).write.parquet(f"{tmp_path}/in/ledger.parquet")
+    t = Tables(spark, f"{tmp_path}/in")
+    sources = t.erp_documents, t.billing_lines
+    audits = au.reconcile_amounts(*sources, GOLDEN_POLICY), au.owner_conflicts(t.crm_invoices), au.credit_note_audit(*sources, GOLDEN_POLICY)
+    worked_out = []
+    for name in ("reconcile_amounts", "owner_conflicts", "credit_note_audit"):
+        monkeypatch.setattr(au, name, lambda *args, name=name, job=getattr(au, name): worked_out.append(name) or job(*args))
+    pack = {(r.segment, r.dataset): r for r in publish_report_pack(spark, t, f"{tmp_path}/out", ("logistics", "all"), GOLDEN_POLICY).collect()}
+    assert sorted(worked_out) == ["credit_note_audit", "owner_conflicts", "reconcile_amounts"]
+    report = spark.read.parquet(pack["all", "report_lines"].path)
+    expected = validation_summary(report, *audits, GOLDEN_POLICY).where("kind = 'rule'").drop("kind")
+    for segment in ("logistics", "all"):
+        assert sorted(spark.read.parquet(pack[segment, "validation_summary"].path).collect()) == sorted(expected.collect())
