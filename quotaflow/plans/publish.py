@@ -63,7 +63,7 @@ def publish_report_pack(spark: SparkSession, t: Tables, run_dir: str, segments:
     for segment in segments:
         for name in segment_datasets(segment):
             path = f"{run_dir}/pack/{segment}/{name}"
-            table(name).write.mode("overwrite").parquet(path)
+            table(name).write.mode("overwrite").option("compression", "zstd").parquet(path)
             first.setdefault(name, path)
             listed.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
                 F.lit(segment).alias("segment"), F.lit(name).alias("dataset"), F.lit(path).alias("path"), "rows"))
