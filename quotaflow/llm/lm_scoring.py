@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, compress, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -111,19 +112,25 @@ def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def counted_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every ``gram`` of batches with ``text`` and ``held_out``, with its ``count`` in
     the training texts; a gram may come again in a later batch."""
-    keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def added() -> tuple[np.ndarray, np.ndarray]:
+        nothing = np.empty(0, np.int64)
+        return added_up(*(np.concatenate(c) for c in zip((nothing, nothing), *parts, strict=True)))
+
     for batch in few_texts(batches):
         learnt = ~np.array(batch.column("held_out").to_pylist(), bool)
         for found, owners in grams(batch.column("text").to_pylist()):
-            parts = [np.unique(found[learnt[owners]], return_counts=True)]
+            parts.append(np.unique(found[learnt[owners]], return_counts=True))
             if not learnt.all():
                 unseen = np.unique(found[~learnt[owners]])
                 parts.append((unseen, np.zeros(len(unseen), np.int64)))
-            keys, counts = added_up(np.concatenate([keys, *(k for k, _ in parts)]), np.concatenate([counts, *(n for _, n in parts)]))
-            if len(keys) > GRAMS_HELD:
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "count"])
-                keys, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["gram", "count"])
+            if sum(len(keys) for keys, _ in parts) > GRAMS_HELD * 3 // 2:  # seldom, as it sorts them all
+                parts = [added()]
+                if len(parts[0][0]) > GRAMS_HELD:
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in parts[0]], ["gram", "count"])
+                    parts = []
+    yield pa.RecordBatch.from_arrays([pa.array(c) for c in added()], ["gram", "count"])
 
 
 def gram_counts(docs: DataFrame) -> DataFrame:
@@ -230,6 +237,34 @@ def gram_costs(counts: DataFrame) -> DataFrame:
         costed, "gram long, count long, cost double")
 
 
+def gram_sums(texts: list[str | None], usual: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each of at most ``TEXTS`` texts the sum of ``costs`` over its ``usual`` grams (in
+    order); and all other grams: the place of their text, the gram and how often
+    that text has it. Each different gram is looked up once, and in order: places in
+    a large table that follow each other are found much faster."""
+    score, others, bits = np.zeros(len(texts)), [np.empty(0, np.int64)], 8 * (ORDER + 1)
+    for found, owners in grams(texts):
+        order = np.argsort(found)
+        found, owners = found[order], owners[order]
+        starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]][:len(found)])
+        times = np.diff(np.r_[starts, len(found)])
+        place, there = looked_up(found[starts], usual)
+        if len(usual):
+            score += np.bincount(owners, np.repeat(np.where(there, costs[place], 0.0), times), len(texts))
+        rare = ~np.repeat(there, times)
+        others.append(owners[rare] << bits | found[rare])
+    keys, times = np.unique(np.concatenate(others), return_counts=True)
+    return score, keys >> bits, keys & (1 << bits) - 1, times
+
+
+def gram_names(found: np.ndarray) -> pa.Array:
+    """Grams as they stand among words: a space and eight bytes, the highest first."""
+    names = np.full((len(found), 9), ord(" "), np.uint8)
+    names[:, 1:] = found.astype(">i8").view(np.uint8).reshape(-1, 8)
+    ends = np.arange(0, names.size + 1, 9, dtype=np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(names)])
+
+
 def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
     """Score every text of ``docs(doc_id, text)``, learning from the rows for
     which ``held_out`` is not true.
@@ -262,33 +297,25 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, fre
         line break and grams with a space, so neither is a word."""
         frequent_words, bases, usual_grams, usual_costs = shared.value
         for batch in few_texts(batches):
-            texts = batch.column("text").to_pylist()
-            score, rare = np.zeros(len(texts)), [Counter() for _ in texts]
-            for found, owners in grams(texts):
-                place, there = looked_up(found, usual_grams)
-                if len(usual_grams):
-                    score += np.bincount(owners, np.where(there, usual_costs[place], 0.0), len(texts))
-                for owner, gram in zip(owners[~there].tolist(), found[~there].tolist(), strict=True):
-                    rare[owner][gram] += 1
-            rows = []
-            for text, key, cost, others in zip(texts, batch.column("text_key").to_pylist(), score.tolist(), rare, strict=True):
-                found_at, found_times, words, times = [], [], [f"\n{key}".encode()], [0]
-                every = tokens(text)
-                for word, n in Counter(every).items():
-                    if (at := frequent_words.get(word)) is not None:
-                        found_at.append(at)
-                        found_times.append(n)
-                    else:
-                        words.append(word)
-                        times.append(n)
-                words += [b" " + gram.to_bytes(8, "big") for gram in others]
-                times += others.values()
-                known = float(np.array(found_times, np.float64) @ bases[np.array(found_at, np.int64)])
-                rows.append((len(every), sum(found_times), known, cost, words, times))
-            kinds = {"n_tokens": pa.int64(), "seen": pa.int64(), "base": pa.float64(), "score": pa.float64(),
-                     "words": pa.list_(pa.binary()), "times": pa.list_(pa.int64())}
-            columns = zip(*rows, strict=True) if rows else [()] * len(kinds)
-            yield with_columns(batch.drop_columns(["text"]), **{n: pa.array(c, k) for (n, k), c in zip(kinds.items(), columns, strict=True)})
+            texts, n = batch.column("text").to_pylist(), batch.num_rows
+            every = [tokens(text) for text in texts]
+            sizes = np.array([len(words) for words in every])
+            flat, of_text = list(chain.from_iterable(every)), np.repeat(np.arange(n), sizes)
+            places = np.fromiter(map(frequent_words.get, flat, repeat(-1)), np.int64, len(flat))
+            known = places >= 0
+            other_words = Counter(zip(of_text[~known].tolist(), compress(flat, ~known), strict=True))
+            score, owners, others, times = gram_sums(texts, usual_grams, usual_costs)
+            names = pa.concat_arrays([
+                pa.array([f"\n{key}".encode() for key in batch.column("text_key").to_pylist()], pa.binary()),
+                pa.array([word for _, word in other_words], pa.binary()), gram_names(others)])
+            owners = np.concatenate([np.arange(n), np.array([owner for owner, _ in other_words], np.int64), owners])
+            times = np.concatenate([np.zeros(n, np.int64), np.array([*other_words.values()], np.int64), times])
+            order = np.argsort(owners, kind="stable")
+            ends = pa.array(np.r_[0, np.cumsum(np.bincount(owners, minlength=n))], pa.int32())
+            yield with_columns(
+                batch.drop_columns(["text"]), n_tokens=pa.array(sizes, pa.int64()), seen=pa.array(np.bincount(of_text[known], minlength=n), pa.int64()),
+                base=pa.array(np.bincount(of_text[known], bases[places[known]], n), pa.float64()), score=pa.array(score),
+                words=pa.ListArray.from_arrays(ends, names.take(pa.array(order))), times=pa.ListArray.from_arrays(ends, pa.array(times[order])))
 
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
     rows = keyed.mapInArrow(summed, schema_of(
