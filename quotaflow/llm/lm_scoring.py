@@ -83,15 +83,20 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def grams(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The grams of all bytes of ``texts``, and the place of the text that each
     belongs to, at most ``CHUNK`` at a time."""
-    blocks = [END * ORDER + b" ".join(tokens(text)[:-1]) + END for text in texts]
+    return token_grams([tokens(text) for text in texts])
+
+
+def token_grams(texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``grams`` of texts that are split into their tokens."""
+    blocks = [END * ORDER + b" ".join(words[:-1]) + END for words in texts]
     ends = np.cumsum([len(block) for block in blocks])
     starts = np.r_[0, ends[:-1]]
-    data = np.frombuffer(b"".join(blocks), np.uint8)
+    joined = b"".join(blocks)
+    data = np.frombuffer(joined, np.uint8)
+    onwards = np.ndarray(len(data), "<i8", joined + bytes(8), strides=(1,))  # at each place the eight bytes from there on
     for at in range(ORDER, len(data), CHUNK):
         to = min(at + CHUNK, len(data))
-        found = data[at:to].astype(np.int64)
-        for back in range(1, ORDER + 1):
-            found |= data[at - back:to - back].astype(np.int64) << 8 * (ORDER + 1 - back)
+        found = (onwards[at - ORDER:to - ORDER] & (1 << 8 * ORDER) - 1) << 8 | data[at:to]
         first, last = np.searchsorted(ends, [at, to - 1], side="right")
         inside = starts[first:last + 1]
         owners = np.repeat(np.arange(first, last + 1), np.diff(np.clip(np.r_[inside, to], at, to)))
@@ -237,24 +242,23 @@ def gram_costs(counts: DataFrame) -> DataFrame:
         costed, "gram long, count long, cost double")
 
 
-def gram_sums(texts: list[str | None], usual: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For each of at most ``TEXTS`` texts the sum of ``costs`` over its ``usual`` grams (in
+def gram_sums(texts: list[list[bytes]], usual: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each of at most ``TEXTS`` texts, as tokens, the sum of ``costs`` over its ``usual`` grams (in
     order); and all other grams: the place of their text, the gram and how often
     that text has it. Each different gram is looked up once, and in order: places in
     a large table that follow each other are found much faster."""
-    score, others, bits = np.zeros(len(texts)), [np.empty(0, np.int64)], 8 * (ORDER + 1)
-    for found, owners in grams(texts):
-        order = np.argsort(found)
-        found, owners = found[order], owners[order]
+    score, others, bits = np.zeros(len(texts)), [np.empty(0, np.int64)], len(texts).bit_length()
+    for found, owners in token_grams(texts):
+        both = np.sort(found << bits | owners)  # one number for gram and text sorts much faster than two
+        found, owners = both >> bits, both & (1 << bits) - 1
         starts = np.flatnonzero(np.r_[True, found[1:] != found[:-1]][:len(found)])
         times = np.diff(np.r_[starts, len(found)])
         place, there = looked_up(found[starts], usual)
         if len(usual):
             score += np.bincount(owners, np.repeat(np.where(there, costs[place], 0.0), times), len(texts))
-        rare = ~np.repeat(there, times)
-        others.append(owners[rare] << bits | found[rare])
+        others.append(both[~np.repeat(there, times)])
     keys, times = np.unique(np.concatenate(others), return_counts=True)
-    return score, keys >> bits, keys & (1 << bits) - 1, times
+    return score, keys & (1 << bits) - 1, keys >> bits, times
 
 
 def gram_names(found: np.ndarray) -> pa.Array:
@@ -304,7 +308,7 @@ def score_texts(docs: DataFrame, held_out: Column, frequent: int = FREQUENT, fre
             places = np.fromiter(map(frequent_words.get, flat, repeat(-1)), np.int64, len(flat))
             known = places >= 0
             other_words = Counter(zip(of_text[~known].tolist(), compress(flat, ~known), strict=True))
-            score, owners, others, times = gram_sums(texts, usual_grams, usual_costs)
+            score, owners, others, times = gram_sums(every, usual_grams, usual_costs)
             names = pa.concat_arrays([
                 pa.array([f"\n{key}".encode() for key in batch.column("text_key").to_pylist()], pa.binary()),
                 pa.array([word for _, word in other_words], pa.binary()), gram_names(others)])

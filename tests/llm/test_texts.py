@@ -6,7 +6,7 @@ import os
 import random
 import re
 import tracemalloc
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -543,3 +543,19 @@ def test_alignment_against_brute_force(spark, docs):
             assert (r.n_a, r.n_b, r.n_groups, r.n_links) == (n_a, n_b, len(groups), len(links))
             assert r.count_sum == sum(held[p] for p in links)
             assert r.n_best == sum(held[p] == best[p[0]] for p in links)
+
+
+def test_usual_grams_are_looked_up_once_each(monkeypatch):
+    asked = []
+    monkeypatch.setattr(lm_scoring, "looked_up", lambda keys, table, job=lm_scoring.looked_up: asked.extend(keys.tolist()) or job(keys, table))
+    texts = ["one two one two one two", "", "one two", "three"]
+    pairs = [(owner, gram) for found, owners in lm_scoring.grams(texts) for owner, gram in zip(owners.tolist(), found.tolist(), strict=True)]
+    usual = np.unique([gram for _, gram in pairs])[::2]
+    costs = -np.arange(1.0, len(usual) + 1)
+    score, owners, others, times = lm_scoring.gram_sums([lm_scoring.tokens(text) for text in texts], usual, costs)
+    assert asked == sorted({gram for _, gram in pairs})
+    known = dict(zip(usual.tolist(), costs.tolist(), strict=True))
+    assert score.tolist() == [sum(known.get(gram, 0) for owner, gram in pairs if owner == n) for n in range(len(texts))]
+    rest = Counter(pair for pair in pairs if pair[1] not in known)
+    assert dict(zip(zip(owners.tolist(), others.tolist(), strict=True), times.tolist(), strict=True)) == rest
+    assert lm_scoring.gram_names(others).to_pylist() == [b" " + gram.to_bytes(8, "big") for gram in others.tolist()]
